@@ -84,14 +84,16 @@ def document_frequency(tf: DataFrame) -> DataFrame:
     return tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
 
 
-def tfidf(tf: DataFrame) -> DataFrame:
+def tfidf(tf: DataFrame, n_docs: int | None = None) -> DataFrame:
     """Term frequency times inverse document frequency: ``[word, doc, tf, df, tfidf]``.
 
-    ``N`` is the number of documents with at least one word; ``idf`` is the
-    natural log of ``N / df``. ``N`` is one number, computed first and used
-    as a literal; ``df`` is aggregated per word and joined back on word.
+    ``n_docs`` is ``N``, the number of documents with at least one word
+    (counted from ``tf`` when not given); ``idf`` is the natural log of
+    ``N / df``. ``N`` is one number used as a literal; ``df`` is aggregated
+    per word and joined back on word.
     """
-    n_docs = tf.select("doc").distinct().count()
+    if n_docs is None:
+        n_docs = tf.select("doc").distinct().count()
     dfreq = document_frequency(tf)
     weight = F.col("tf") * F.log(F.lit(float(max(n_docs, 1))) / F.col("df"))
     return tf.join(dfreq, "word").select("word", "doc", "tf", "df", weight.cast("double").alias("tfidf"))

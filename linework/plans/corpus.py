@@ -72,7 +72,11 @@ def document_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, root: str) -> DataFrame:
     """``tf * ln(N / df)`` per word and file: ``[word, doc, tf, df, tfidf]``."""
-    return text.tfidf(term_frequency(spark, root))
+    # Documents with a word: copies share their path, so no per-id step is needed.
+    n_docs = (
+        corpus_lines(spark, root).filter(has_word("line")).select(doc_name("path").alias("doc")).distinct().count()
+    )
+    return text.tfidf(term_frequency(spark, root), n_docs)
 
 
 def top_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
@@ -349,7 +353,7 @@ FROM (SELECT path FROM corpus_files) f FULL JOIN s ON f.path = s.path
 
 LATE_ARRIVALS_SQL = """
 SELECT path, count(*) AS late_lines,
-       max(CAST(floor(epoch_us(arrived_at) - epoch_us(written_at)) // 1000000 AS BIGINT)) AS max_delay_seconds
+       max((epoch_us(arrived_at) - epoch_us(written_at)) // 1000000) AS max_delay_seconds
 FROM (SELECT DISTINCT line_id, path, written_at, arrived_at FROM corpus_lines)
 WHERE written_at IS NOT NULL AND epoch_us(arrived_at) - epoch_us(written_at) > 3600000000
 GROUP BY path

@@ -55,15 +55,15 @@ def site_key_summary(spark: SparkSession, root: str) -> DataFrame:
 # A line's words with a digit-leading flag; the key is the last flagged word.
 _SPLIT = r"""(
   SELECT line_id, w[k] AS key,
-         array_to_string(list_filter(w, x -> NOT regexp_matches(x, '^[0-9]')), ' ') AS name,
-         CASE WHEN len(list_filter(w[1:k - 1], x -> NOT regexp_matches(x, '^[0-9]'))) > 0
+         array_to_string(list_filter(w, lambda x: NOT regexp_matches(x, '^[0-9]')), ' ') AS name,
+         CASE WHEN len(list_filter(w[1:k - 1], lambda x: NOT regexp_matches(x, '^[0-9]'))) > 0
               THEN 'factory' ELSE 'address' END AS side
   FROM (SELECT line_id, w,
-               len(w) - list_position(list_reverse(list_transform(w, x -> regexp_matches(x, '^[0-9]'))), true) + 1 AS k
+               len(w) - list_position(list_reverse(list_transform(w, lambda x: regexp_matches(x, '^[0-9]'))), true) + 1 AS k
         FROM (SELECT line_id, regexp_extract_all(line, '[^ \t\n\r\f]+') AS w FROM site_lines
               WHERE NOT contains(line, 'factoryname') AND NOT contains(line, 'addressed')))
-  WHERE list_position(list_transform(w, x -> regexp_matches(x, '^[0-9]')), true) IS NOT NULL
-    AND list_position(list_transform(w, x -> regexp_matches(x, '^[0-9]')), true) > 0)"""
+  WHERE list_position(list_transform(w, lambda x: regexp_matches(x, '^[0-9]')), true) IS NOT NULL
+    AND list_position(list_transform(w, lambda x: regexp_matches(x, '^[0-9]')), true) > 0)"""
 
 SPLIT_RELATIONS_SQL = f"SELECT line_id, side, key, name FROM {_SPLIT}"
 
