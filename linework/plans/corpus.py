@@ -104,7 +104,8 @@ def word_search_all(spark: SparkSession, root: str, query: Sequence[str] | None
 def word_count_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences per UTC calendar day of writing and word: ``[day, word, n]``."""
     lines = unique_lines(spark, root, ("line_id", "line", "written_at"))
-    day = F.to_date(F.col("written_at")).alias("day")
+    # The UTC calendar day, whatever the session's time zone.
+    day = F.expr("date_from_unix_date(CAST(floor(unix_micros(written_at) / 86400000000) AS INT))").alias("day")
     exploded = lines.select(day, F.explode(words("line")).alias("word"))
     return exploded.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
 
@@ -296,7 +297,7 @@ GROUP BY doc HAVING count(*) = (SELECT count(*) FROM q)
 """
 
 WORD_COUNT_BY_DAY_SQL = f"""
-SELECT CAST(written_at AS DATE) AS day, word, count(*) AS n
+SELECT CAST(timezone('UTC', written_at) AS DATE) AS day, word, count(*) AS n
 FROM (SELECT written_at, unnest(regexp_extract_all(line, {_WORD_RE})) AS word FROM {_UNIQUE})
 GROUP BY day, word
 """
