@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 # The separator characters: space, tab, line feed, carriage return, form feed.
 SEPARATORS = " \t\n\r\f"
 
-# Java regular expression for one word (a run of non-separator characters).
+# Java regular expressions for one word (a run of non-separator characters)
+# and for one run of separators.
 WORD_PATTERN = r"[^ \t\n\r\f]+"
+SEPARATOR_RUN = r"[ \t\n\r\f]+"
 
 
 def _col(c) -> Column:
@@ -23,8 +25,13 @@ def _col(c) -> Column:
 
 
 def words(text) -> Column:
-    """Array of the words of ``text`` in order; null text gives null (no words)."""
-    return F.regexp_extract_all(_col(text), F.lit(WORD_PATTERN), 0)
+    """Array of the words of ``text`` in order; null text gives null (no words).
+
+    Splitting at separator runs leaves empty strings only where the text
+    starts or ends with a separator, and those are removed; this is the same
+    array as extracting every match of ``WORD_PATTERN``, in less time.
+    """
+    return F.array_remove(F.split(_col(text), SEPARATOR_RUN), "")
 
 
 def has_word(text) -> Column:
