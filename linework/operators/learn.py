@@ -66,20 +66,17 @@ def unit_vectors(tf: DataFrame, idf: bool = True, log_tf: bool = True) -> DataFr
 def kmeans(vectors: DataFrame, k: int, iterations: int = 10, seed: int = 7) -> DataFrame:
     """Spherical k-means on unit vectors ``[doc, word, w]``: ``[doc, cluster]``.
 
-    Start: the ``k`` documents with the smallest seeded hash. Each round
-    joins documents to centroids on ``word``, gives each document the
-    centroid with the largest dot product, and averages each cluster's
-    vectors into the new centroid (scaled to unit length). Rounds stop when
+    Start: farthest-point seeds (the first is the document with the smallest
+    seeded hash; each next one is the document least similar to the seeds
+    so far). Each round joins documents to centroids on ``word``, gives each
+    document the centroid with the largest dot product, and averages each
+    cluster's vectors into the new centroid (scaled to unit length). Rounds stop when
     no document moves or after ``iterations``; each round's assignment is
     checkpointed. Documents sharing no word with any centroid go to cluster 0.
     """
     vec = vectors.checkpoint(eager=True)
     docs = vec.select("doc").distinct()
-    pick = docs.select("doc", F.xxhash64("doc", F.lit(seed)).alias("h"))
-    seeds = pick.orderBy("h", "doc").limit(k).select(
-        "doc", (F.row_number().over(Window.orderBy("h", "doc")) - 1).alias("cluster")
-    )
-    centroids = vec.join(F.broadcast(seeds), "doc").select("cluster", "word", "w").checkpoint(eager=True)
+    centroids = _farthest_seeds(vec, docs, k, seed)
     assign = None
     for _ in range(max(1, iterations)):
         dots = vec.join(centroids.withColumnRenamed("w", "cw"), "word").groupBy("doc", "cluster").agg(
@@ -102,3 +99,29 @@ def kmeans(vectors: DataFrame, k: int, iterations: int = 10, seed: int = 7) -> D
             "cluster", "word", (F.col("w") / F.col("len")).alias("w")
         ).checkpoint(eager=True)
     return assign
+
+
+def _farthest_seeds(vec: DataFrame, docs: DataFrame, k: int, seed: int) -> DataFrame:
+    """``k`` seed centroids ``[cluster, word, w]``, each a document's own vector."""
+    hashed = docs.select("doc", F.xxhash64("doc", F.lit(seed)).alias("h")).checkpoint(eager=True)
+    first = hashed.orderBy("h", "doc").first()
+    if first is None:
+        return vec.sparkSession.createDataFrame([], "cluster int, word string, w double")
+    chosen = [first["doc"]]
+    while len(chosen) < k:
+        seeds = vec.filter(F.col("doc").isin(chosen)).select(F.col("doc").alias("s"), "word", F.col("w").alias("sw"))
+        sims = vec.join(seeds, "word").groupBy("doc", "s").agg(F.sum(F.col("w") * F.col("sw")).alias("dot"))
+        closest = sims.groupBy("doc").agg(F.max("dot").alias("dot"))
+        far = (
+            hashed.filter(~F.col("doc").isin(chosen))
+            .join(closest, "doc", "left")
+            .select("doc", "h", F.coalesce("dot", F.lit(0.0)).alias("dot"))
+            .orderBy("dot", "h", "doc")
+            .first()
+        )
+        if far is None:
+            break
+        chosen.append(far["doc"])
+    order = {d: i for i, d in enumerate(chosen)}
+    pick = vec.sparkSession.createDataFrame(list(order.items()), "doc string, cluster int")
+    return vec.join(F.broadcast(pick), "doc").select("cluster", "word", "w").checkpoint(eager=True)
