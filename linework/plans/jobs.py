@@ -131,3 +131,32 @@ def inverted_index_job(spark: SparkSession, root: str) -> DataFrame:
     out, _ = _out(spark, "inverted-index-job")
     run_inverted_index_job(spark, root, out)
     return read_kv_text(spark, out).select(F.col("key").alias("word"), F.col("value").alias("postings"))
+
+
+# ------------------------------------------------------------------ the sink on its own
+
+def kv_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per-name score averages through the tab-separated sink, read back as raw lines: ``[line]``."""
+    out, _ = _out(spark, "kv-text")
+    refuse_existing(spark, out)
+    kv_text_sink(scores.score_average(spark, root), out, "name", "average", order_by=["name"])
+    return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+def kv_text_lines_with_header(spark: SparkSession, root: str) -> DataFrame:
+    """Factory-address pairs through the sink with a title line, read back raw: ``[line]``."""
+    out, _ = _out(spark, "kv-text-header")
+    refuse_existing(spark, out)
+    pairs = sites.factory_addresses(spark, root)
+    kv_text_sink(pairs, out, "factoryname", "addressname", header=("factoryname", "addressname"))
+    return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+# ------------------------------------------------------------------ DuckDB statements of the results
+
+KV_TEXT_LINES_SQL = f"SELECT name || chr(9) || CAST(average AS VARCHAR) AS line FROM ({scores.SCORE_AVERAGE_SQL})"
+
+KV_TEXT_LINES_WITH_HEADER_SQL = f"""
+SELECT 'factoryname' || chr(9) || 'addressname' AS line
+UNION ALL SELECT factoryname || chr(9) || addressname FROM ({sites.FACTORY_ADDRESSES_SQL})
+"""

@@ -171,3 +171,8 @@ r(person, ancestor, depth) USING KEY (person, ancestor) AS (
   WHERE seen.person IS NULL)
 SELECT person, ancestor, CAST(min(depth) AS INTEGER) AS depth FROM r GROUP BY person, ancestor
 """
+
+
+def loaded_edges(spark: SparkSession, root: str) -> DataFrame:
+    """``[line_id, child, parent]`` through the loader, leaving malformed lines out."""
+    return ingest.load_edges(kin_lines(spark, root), keep=("line_id",), on_error="drop")

@@ -104,3 +104,11 @@ SELECT (SELECT count(*) FROM {_VALID}) AS valid,
        (SELECT max(value) FROM {_VALID}) AS max_value,
        (SELECT CAST(sum(value) AS BIGINT) FROM {_VALID}) AS total
 """
+
+
+def sorted_values(spark: SparkSession, root: str) -> DataFrame:
+    """The valid values in ascending order, duplicates kept: ``[value]`` (a range exchange)."""
+    return ordering.global_sort(valid_values(spark, root).select("value"), "value")
+
+
+SORTED_VALUES_SQL = f"SELECT value FROM {_VALID} ORDER BY value"

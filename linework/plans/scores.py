@@ -123,3 +123,8 @@ WHERE line <> '' AND (len(w) < 2 OR NOT regexp_full_match(w[2], '[+-]?[0-9]+') O
 """
 
 VALID_SCORES_SQL = f"SELECT line_id, name, score FROM {_VALID}"
+
+
+def loaded_scores(spark: SparkSession, root: str) -> DataFrame:
+    """``[line_id, name, score]`` through the loader, leaving malformed lines out."""
+    return ingest.load_scores(score_lines(spark, root), keep=("line_id",), on_error="drop")
