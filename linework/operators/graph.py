@@ -1,23 +1,23 @@
 """Iterative graph operators over a child -> parent edge table.
 
-Each runs rounds of joins until nothing changes. Every round's state is
-checkpointed to the shared checkpoint folder, which cuts the lineage (a lost
-executor recomputes one round, not all of them) and keeps plans small.
-The number of rounds is the longest shortest path (or, for components, a
-small multiple of its logarithm thanks to pointer jumping); no round count is
-capped, so results are always complete.
+Each runs rounds of joins until nothing changes. Every round's result is
+written as a Parquet table under the shared checkpoint folder and read back:
+that cuts the lineage (a lost executor recomputes one round, not all of
+them), computes each round once, and gives Catalyst real sizes to choose
+join strategies from. No round count is capped, so results are complete.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.session import checkpoint_root
+from linework.session import scratch_path
 
 
-def _freeze(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+def _save(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def distinct_edges(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
@@ -33,6 +33,10 @@ def people(edges: DataFrame) -> DataFrame:
     )
 
 
+def _levels(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.option("basePath", base).parquet(base)
+
+
 def ancestor_closure(edges: DataFrame) -> DataFrame:
     """Every (person, ancestor) pair joined by a path, with the fewest steps.
 
@@ -40,30 +44,27 @@ def ancestor_closure(edges: DataFrame) -> DataFrame:
     found in round ``d - 1`` by one edge and keeps the pairs not seen before,
     so each pair is found once, at its shortest depth. A person on a cycle is
     their own ancestor at the length of the shortest cycle through them.
-    Returns ``[person, ancestor, depth]``.
+    Each round is written as the folder ``depth=d`` of one table, so the
+    pairs seen so far are simply that table. Returns ``[person, ancestor, depth]``.
     """
-    checkpoint_root(edges.sparkSession)
-    e = _freeze(distinct_edges(edges))
+    spark = edges.sparkSession
+    base = scratch_path(spark, "closure")
+    e = _save(distinct_edges(edges), f"{base}/edges")
     step = e.select(F.col("child").alias("ancestor"), F.col("parent").alias("next"))
-    frontier = _freeze(e.select(F.col("child").alias("person"), F.col("parent").alias("ancestor"),
-                                F.lit(1).alias("depth")))
-    known = frontier
+    known = f"{base}/known"
+    frontier = _save(e.select(F.col("child").alias("person"), F.col("parent").alias("ancestor")), f"{known}/depth=1")
     depth = 1
-    while True:
+    while not frontier.isEmpty():
+        seen = _levels(spark, known).select("person", "ancestor")
         depth += 1
         grown = (
             frontier.join(step, "ancestor")
             .select("person", F.col("next").alias("ancestor"))
             .distinct()
-            .join(known.select("person", "ancestor"), ["person", "ancestor"], "left_anti")
-            .withColumn("depth", F.lit(depth))
+            .join(seen, ["person", "ancestor"], "left_anti")
         )
-        grown = _freeze(grown)
-        if grown.isEmpty():
-            break
-        known = _freeze(known.unionByName(grown))
-        frontier = grown
-    return known.select("person", "ancestor", F.col("depth").cast("int").alias("depth"))
+        frontier = _save(grown, f"{known}/depth={depth}")
+    return _levels(spark, known).select("person", "ancestor", F.col("depth").cast("int").alias("depth"))
 
 
 def generation_depth(edges: DataFrame) -> DataFrame:
@@ -73,29 +74,27 @@ def generation_depth(edges: DataFrame) -> DataFrame:
     walks from all roots down the edges at once; people who reach no root
     get null.
     """
-    checkpoint_root(edges.sparkSession)
-    e = _freeze(distinct_edges(edges))
-    everyone = _freeze(people(e))
+    spark = edges.sparkSession
+    base = scratch_path(spark, "generations")
+    e = _save(distinct_edges(edges), f"{base}/edges")
+    everyone = _save(people(e), f"{base}/people")
+    known = f"{base}/known"
     roots = everyone.join(e.select(F.col("child").alias("person")).distinct(), "person", "left_anti")
-    frontier = _freeze(roots.withColumn("depth", F.lit(0)))
-    known = frontier
-    depth = 0
+    frontier = _save(roots, f"{known}/depth=0")
     down = e.select(F.col("parent").alias("person"), F.col("child").alias("next"))
-    while True:
+    depth = 0
+    while not frontier.isEmpty():
+        seen = _levels(spark, known).select("person")
         depth += 1
         grown = (
             frontier.join(down, "person")
             .select(F.col("next").alias("person"))
             .distinct()
-            .join(known.select("person"), "person", "left_anti")
-            .withColumn("depth", F.lit(depth))
+            .join(seen, "person", "left_anti")
         )
-        grown = _freeze(grown)
-        if grown.isEmpty():
-            break
-        known = _freeze(known.unionByName(grown))
-        frontier = grown
-    return everyone.join(known, "person", "left").select("person", F.col("depth").cast("int").alias("depth"))
+        frontier = _save(grown, f"{known}/depth={depth}")
+    reached = _levels(spark, known).select("person", F.col("depth").cast("int").alias("depth"))
+    return everyone.join(reached, "person", "left").select("person", "depth")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -105,31 +104,35 @@ def components(edges: DataFrame) -> DataFrame:
     smallest label among itself and its neighbours, then the label of that
     label. Rounds stop when no label changes. Returns ``[person, family, size]``.
     """
-    checkpoint_root(edges.sparkSession)
-    e = distinct_edges(edges).filter(F.col("child") != F.col("parent"))
-    links = _freeze(
-        e.select(F.col("child").alias("a"), F.col("parent").alias("b"))
+    spark = edges.sparkSession
+    base = scratch_path(spark, "components")
+    e = distinct_edges(edges)
+    links = _save(
+        e.filter(F.col("child") != F.col("parent")).select(F.col("child").alias("a"), F.col("parent").alias("b"))
         .union(e.select(F.col("parent").alias("a"), F.col("child").alias("b")))
-        .distinct()
+        .filter(F.col("a") != F.col("b"))
+        .distinct(),
+        f"{base}/links",
     )
-    labels = _freeze(people(distinct_edges(edges)).select("person", F.col("person").alias("label")))
+    labels = _save(people(e).select("person", F.col("person").alias("label")), f"{base}/round=0")
+    rnd = 0
     while True:
-        offered = links.join(labels.withColumnRenamed("person", "a"), "a").select(
-            F.col("b").alias("person"), "label"
-        )
+        rnd += 1
+        offered = links.join(labels.withColumnRenamed("person", "a"), "a").select(F.col("b").alias("person"), "label")
         best = offered.unionByName(labels).groupBy("person").agg(F.min("label").alias("label"))
         hop = labels.select(F.col("person").alias("label"), F.col("label").alias("hop"))
         jumped = best.join(hop, "label", "left").select(
-            "person", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
+            "person", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
+            F.col("label").alias("_before_jump"),
         )
-        jumped = _freeze(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "person").filter(
-            F.col("label") != F.col("old")
+        old = labels.withColumnRenamed("label", "_old")
+        marked = jumped.join(old, "person").select(
+            "person", "label", (F.col("label") != F.col("_old")).alias("_changed")
         )
-        if changed.isEmpty():
-            labels = jumped
+        saved = _save(marked, f"{base}/round={rnd}")
+        labels = saved.select("person", "label")
+        if saved.filter(F.col("_changed")).isEmpty():
             break
-        labels = jumped
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("person", F.col("label").alias("family"), "size")
 

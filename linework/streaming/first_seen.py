@@ -1,58 +1,65 @@
 """Emit each distinct line value once, at its first arrival.
 
-A custom stateful operator: rows are grouped by line value, and the state of
-a value is just "already emitted". Within a micro-batch, the earliest row
-by (arrived_at, line_id) is the one emitted; later batches see the flag and
-emit nothing. Output is append-only, and the state is checkpointed, so a
-restart emits no value twice.
+The stream keeps, per line value, the earliest and latest
+``(arrived_at, line_id)`` seen so far (Spark's state store, in update mode).
+Lines arrive in ``(arrived_at, line_id)`` order, so a value's earliest row
+is final in the batch where the value first appears. Each batch therefore
+appends only the values whose earliest row is later than everything the
+earlier batches held (their high-water mark, kept per batch id next to the
+output). Every step is a built-in aggregate; a replayed batch overwrites
+its own folders, so a restart emits no value twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-OUTPUT_SCHEMA = "line string, first_line_id bigint, first_arrived_at timestamp"
-STATE_SCHEMA = "emitted boolean"
-
 
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    best = None
-    for pdf in batches:
-        top = pdf.sort_values(["arrived_at", "line_id"]).iloc[0]
-        if best is None or (top["arrived_at"], top["line_id"]) < (best["arrived_at"], best["line_id"]):
-            best = top
-    state.update((True,))
-    yield pd.DataFrame({
-        "line": [key[0]],
-        "first_line_id": [int(best["line_id"])],
-        "first_arrived_at": [best["arrived_at"]],
-    })
+from linework.sources.fs import path_exists
 
 
 def first_seen_stream(lines: DataFrame) -> DataFrame:
-    rows = lines.filter(F.col("line").isNotNull()).select("line", "line_id", "arrived_at")
-    return rows.groupBy("line").applyInPandasWithState(
-        _first_arrival, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    """Running ``[line, first, last]`` with ``first``/``last`` as ``(arrived_at, line_id)`` structs."""
+    key = F.struct("arrived_at", "line_id")
+    return lines.filter(F.col("line").isNotNull()).groupBy("line").agg(
+        F.min(key).alias("first"), F.max(key).alias("last")
     )
 
 
+def _append_new(out: str, marks: str, updates: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # The batch's changed values are written once and read back, so the
+        # stateful step runs once however many times they are used.
+        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        changed = spark.read.parquet(f"{updates}/batch_id={batch_id}")
+        mark = None
+        if path_exists(spark, marks):
+            before = spark.read.parquet(marks).filter(F.col("batch_id") < batch_id)
+            mark = before.agg(F.max("mark").alias("m")).first()["m"]
+        fresh = changed if mark is None else changed.filter(
+            (F.col("first.arrived_at") > F.lit(mark["arrived_at"]))
+            | ((F.col("first.arrived_at") == F.lit(mark["arrived_at"]))
+               & (F.col("first.line_id") > F.lit(mark["line_id"])))
+        )
+        fresh.select(
+            "line", F.col("first.line_id").alias("first_line_id"), F.col("first.arrived_at").alias("first_arrived_at")
+        ).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        changed.agg(F.max("last").alias("mark")).write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
+    return write
+
+
 def start_first_seen(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    w = first_seen_stream(lines).writeStream.outputMode("append").format("parquet")
-    w = w.option("path", out).option("checkpointLocation", checkpoint).queryName("first_seen_lines")
+    w = first_seen_stream(lines).writeStream.outputMode("update")
+    w = w.option("checkpointLocation", f"{checkpoint}/state").queryName("first_seen_lines")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    return w.foreachBatch(_append_new(out, f"{checkpoint}/marks", f"{checkpoint}/updates")).start()
 
 
 def first_seen(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out)
+    """``[line, first_line_id, first_arrived_at]``, one row per line value."""
+    return spark.read.parquet(out).select("line", "first_line_id", "first_arrived_at")
 
 
 # DuckDB statement of the final result: the earliest row of each line value.
