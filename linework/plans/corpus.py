@@ -194,7 +194,7 @@ def late_arrivals(spark: SparkSession, root: str, hours: float = 1.0) -> DataFra
         corpus_lines(spark, root)
         .select("line_id", "path", delay_us.alias("delay_us"))
         .filter(F.col("delay_us") > int(hours * 3600 * 1_000_000))
-        .dropDuplicates(["line_id"])
+        .distinct()
     )
     return late.groupBy("path").agg(
         F.count(F.lit(1)).alias("late_lines"),
@@ -231,7 +231,7 @@ def line_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: in
     are kept or dropped together and only the sample is shuffled.
     """
     lines = corpus_lines(spark, root).select("line_id", "path", "line").filter(F.col("line").isNotNull())
-    return sketches.bernoulli_by_key(lines, "line_id", fraction, seed).dropDuplicates(["line_id"])
+    return sketches.bernoulli_by_key(lines, "line_id", fraction, seed).distinct()
 
 
 # ------------------------------------------------------------------ DuckDB statements of the results

@@ -43,14 +43,14 @@ class TermIndex:
 
     def build(self, lines: DataFrame) -> None:
         """Version 1 from ``lines`` (``[line_id, path, line]``)."""
-        unique = lines.filter(F.col("line").isNotNull()).dropDuplicates(["line_id"])
+        unique = lines.filter(F.col("line").isNotNull()).distinct()
         self._write(1, _tf(unique), unique.select("line_id"))
 
     def merge(self, lines: DataFrame) -> None:
         """Add the lines not yet counted; existing (word, doc) rows grow, new ones appear."""
         fresh = (
             lines.filter(F.col("line").isNotNull())
-            .dropDuplicates(["line_id"])
+            .distinct()
             .join(self.ledger(), "line_id", "left_anti")
         )
         fresh = fresh.checkpoint(eager=True)

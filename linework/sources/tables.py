@@ -24,12 +24,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def unique_by_id(df: DataFrame, id_col: str = "line_id", *, skip_null: str | None = None) -> DataFrame:
     """Keep one row per ``id_col``.
 
-    Re-delivered copies are identical, so any survivor is the right one. When
-    ``skip_null`` names a column, rows where it is null are dropped first,
-    which lets the filter reach the scan and shrinks the shuffle.
-    Partial aggregation drops copies that meet in one task before the
-    exchange; the exchange is hash-partitioned on the id, so no key is hot.
+    Copies of a row share the id and every other value, so keeping one row
+    per id is the same as keeping distinct rows of the selected columns.
+    Rows are hash-partitioned on the id alone (copies are rare and far
+    apart, so a map-side combine would only build hash tables), and the
+    distinct rows are then found inside each partition with a hash
+    aggregation, where a per-id ``first()`` of a text column would need
+    sorting. When ``skip_null`` names a column, rows where it is null are
+    dropped first, which lets the filter reach the scan and shrinks the
+    shuffle.
     """
+    if id_col not in df.columns:
+        raise ValueError(f"{id_col} is not a column")
     if skip_null is not None:
         df = df.filter(F.col(skip_null).isNotNull())
-    return df.dropDuplicates([id_col])
+    return df.repartition(id_col).distinct()
