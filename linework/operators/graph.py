@@ -67,6 +67,38 @@ def ancestor_closure(edges: DataFrame) -> DataFrame:
     return _levels(spark, known).select("person", "ancestor", F.col("depth").cast("int").alias("depth"))
 
 
+def cyclic_core(edges: DataFrame) -> DataFrame:
+    """The distinct edges that can lie on a cycle: ``[child, parent]``.
+
+    A name with no remaining incoming or no remaining outgoing edge is on no
+    cycle, so its edges are dropped, round after round, until every
+    remaining name has both. Every cycle survives whole; in family records,
+    where cycles are errors, almost nothing else does.
+    """
+    spark = edges.sparkSession
+    base = scratch_path(spark, "core")
+    core = _save(distinct_edges(edges), f"{base}/round=0")
+    size = core.count()
+    rnd = 0
+    while size:
+        rnd += 1
+        ends = core.select(F.col("child").alias("name"), F.lit(1).alias("o"), F.lit(0).alias("i")).union(
+            core.select(F.col("parent").alias("name"), F.lit(0).alias("o"), F.lit(1).alias("i"))
+        )
+        both = ends.groupBy("name").agg(F.max("o").alias("o"), F.max("i").alias("i")).filter(
+            (F.col("o") == 1) & (F.col("i") == 1)
+        ).select("name")
+        kept = core.join(both.withColumnRenamed("name", "child"), "child", "left_semi").join(
+            both.withColumnRenamed("name", "parent"), "parent", "left_semi"
+        ).select("child", "parent")
+        kept = _save(kept, f"{base}/round={rnd}")
+        kept_size = kept.count()
+        if kept_size == size:
+            break
+        core, size = kept, kept_size
+    return core
+
+
 def generation_depth(edges: DataFrame) -> DataFrame:
     """Fewest child -> parent steps from each person to a root: ``[person, depth]``.
 

@@ -109,8 +109,12 @@ def descendant_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cycle_members(spark: SparkSession, root: str) -> DataFrame:
-    """People who are their own ancestors, with the shortest cycle: ``[person, cycle_length]``."""
-    closure = graph.ancestor_closure(edges(spark, root))
+    """People who are their own ancestors, with the shortest cycle: ``[person, cycle_length]``.
+
+    Every cycle lies inside the cyclic core, so the closure runs on the core
+    only, not on the whole family graph.
+    """
+    closure = graph.ancestor_closure(graph.cyclic_core(edges(spark, root)))
     return closure.filter(F.col("person") == F.col("ancestor")).select(
         "person", F.col("depth").alias("cycle_length")
     )

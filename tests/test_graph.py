@@ -81,3 +81,13 @@ def test_three_hop(spark):
     pairs = [("a", "b"), ("b", "c"), ("c", "d"), ("b", "c")]
     got = sorted(tuple(r) for r in graph.three_hop_join(_edges(spark, pairs)).collect())
     assert got == [("a", "d"), ("a", "d")]
+
+
+def test_cycle_members_from_the_core_match_bfs(spark):
+    from linework.plans import kin
+    for seed in (4, 5, 6):
+        pairs = _random_graph(seed, n=30, m=35) + [("s", "s"), ("u", "v"), ("v", "w"), ("w", "u"), ("q", "u")]
+        core = graph.cyclic_core(_edges(spark, pairs))
+        got = {(r["person"], r["depth"]) for r in graph.ancestor_closure(core).collect() if r["person"] == r["ancestor"]}
+        want = {(p, d) for (p, a), d in _bfs_closure(pairs).items() if p == a}
+        assert got == want
