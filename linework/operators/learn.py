@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.session import materialize
+
 
 # ------------------------------------------------------------------ nearest centroid
 
@@ -72,9 +74,9 @@ def kmeans(vectors: DataFrame, k: int, iterations: int = 10, seed: int = 7) -> D
     document the centroid with the largest dot product, and averages each
     cluster's vectors into the new centroid (scaled to unit length). Rounds stop when
     no document moves or after ``iterations``; each round's assignment is
-    checkpointed. Documents sharing no word with any centroid go to cluster 0.
+    written out. Documents sharing no word with any centroid go to cluster 0.
     """
-    vec = vectors.checkpoint(eager=True)
+    vec = materialize(vectors, "kmeans-vectors")
     docs = vec.select("doc").distinct()
     centroids = _farthest_seeds(vec, docs, k, seed)
     assign = None
@@ -84,7 +86,7 @@ def kmeans(vectors: DataFrame, k: int, iterations: int = 10, seed: int = 7) -> D
         )
         best = dots.groupBy("doc").agg(F.min_by("cluster", F.struct(-F.col("dot"), F.col("cluster"))).alias("cluster"))
         new_assign = docs.join(best, "doc", "left").select("doc", F.coalesce("cluster", F.lit(0)).alias("cluster"))
-        new_assign = new_assign.checkpoint(eager=True)
+        new_assign = materialize(new_assign, "kmeans-assign")
         if assign is not None:
             moved = new_assign.join(assign.withColumnRenamed("cluster", "old"), "doc").filter(
                 F.col("cluster") != F.col("old")
@@ -97,13 +99,14 @@ def kmeans(vectors: DataFrame, k: int, iterations: int = 10, seed: int = 7) -> D
         lengths = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("len"))
         centroids = sums.join(F.broadcast(lengths), "cluster").select(
             "cluster", "word", (F.col("w") / F.col("len")).alias("w")
-        ).checkpoint(eager=True)
+        )
+        centroids = materialize(centroids, "kmeans-centroids")
     return assign
 
 
 def _farthest_seeds(vec: DataFrame, docs: DataFrame, k: int, seed: int) -> DataFrame:
     """``k`` seed centroids ``[cluster, word, w]``, each a document's own vector."""
-    hashed = docs.select("doc", F.xxhash64("doc", F.lit(seed)).alias("h")).checkpoint(eager=True)
+    hashed = materialize(docs.select("doc", F.xxhash64("doc", F.lit(seed)).alias("h")), "kmeans-docs")
     first = hashed.orderBy("h", "doc").first()
     if first is None:
         return vec.sparkSession.createDataFrame([], "cluster int, word string, w double")
@@ -124,4 +127,4 @@ def _farthest_seeds(vec: DataFrame, docs: DataFrame, k: int, seed: int) -> DataF
         chosen.append(far["doc"])
     order = {d: i for i, d in enumerate(chosen)}
     pick = vec.sparkSession.createDataFrame(list(order.items()), "doc string, cluster int")
-    return vec.join(F.broadcast(pick), "doc").select("cluster", "word", "w").checkpoint(eager=True)
+    return materialize(vec.join(F.broadcast(pick), "doc").select("cluster", "word", "w"), "kmeans-seeds")

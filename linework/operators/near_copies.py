@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from linework.functions.text import has_word, words
 from linework.operators import graph
+from linework.session import materialize
 
 
 def shingles(lines: DataFrame, doc: str = "doc", text: str = "line", width: int = 3) -> DataFrame:
@@ -66,7 +67,7 @@ def near_copy_groups(sig: DataFrame, bands: int, rows: int) -> DataFrame:
 def near_copies(sh: DataFrame, bands: int = 16, rows: int = 4, min_similarity: float = 0.5,
                 seed: int = 11) -> DataFrame:
     """``[doc, copy_of, similarity]``: files that are near copies of their group's smallest file."""
-    sig = signatures(sh, bands * rows, seed).checkpoint(eager=True)
+    sig = materialize(signatures(sh, bands * rows, seed), "minhash")
     groups = near_copy_groups(sig, bands, rows)
     a = groups.join(sig, "doc")
     b = sig.select(F.col("doc").alias("copy_of"), F.col("sig").alias("sig_b"))

@@ -5,7 +5,7 @@ Here the numbering is built from per-value counts instead:
 
 1. count each distinct value (partial aggregation first, so a value held by
    a third of all rows costs one row per task);
-2. range-partition the distinct values into buckets and checkpoint them, so
+2. range-partition the distinct values into buckets and write them out, so
    the bucket of a value is fixed even if later stages are recomputed;
 3. total each bucket (few rows), turn the totals into offsets, and add a
    running sum inside each bucket.
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linework.session import checkpoint_root
+from linework.session import checkpoint_root, materialize
 
 CHUNK_ROWS = 1 << 16
 
@@ -42,7 +42,7 @@ def value_positions(df: DataFrame, value: str, buckets: int | None = None) -> Da
     b = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
     ranged = counts.repartitionByRange(b, value).withColumn("_bucket", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "value-buckets")
     totals = ranged.groupBy("_bucket").agg(F.sum("n").alias("_bn"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_bucket", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"))

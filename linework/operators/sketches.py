@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linework.session import materialize
+
 
 def approx_distinct(df: DataFrame, column: str, out: str, rsd: float = 0.01) -> DataFrame:
     """One row: the estimated number of distinct non-null ``column`` values."""
@@ -31,8 +33,8 @@ def heavy_hitters(counts: DataFrame, key: str, count: str, share: float) -> Data
     """Rows whose ``count`` is at least ``share`` of the total of ``count``.
 
     The total is computed first as one number; the counts table is
-    checkpointed so it is built once for both passes.
+    written once so it is built once for both passes.
     """
-    frozen = counts.checkpoint(eager=True)
+    frozen = materialize(counts, "heavy-counts")
     total = frozen.agg(F.sum(count)).first()[0] or 0
     return frozen.filter(F.col(count) >= F.lit(share * total)).select(key, count)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from linework.functions.text import doc_name
 from linework.operators import text
 from linework.plans.corpus import corpus_lines
-from linework.session import scratch_path
+from linework.session import materialize, scratch_path
 
 DEFAULT_CUTOFF = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 
@@ -53,7 +53,7 @@ class TermIndex:
             .distinct()
             .join(self.ledger(), "line_id", "left_anti")
         )
-        fresh = fresh.checkpoint(eager=True)
+        fresh = materialize(fresh, "term-index-batch")
         if fresh.isEmpty():
             return
         delta = _tf(fresh).withColumnRenamed("tf", "dtf")

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from linework.operators import learn, near_copies, text
 from linework.plans.corpus import corpus_files, unique_lines
 from linework.plans.corpus import corpus_lines as corpus_lines_all
-from linework.session import checkpoint_root
+from linework.session import checkpoint_root, materialize
 
 
 def file_term_frequency(spark: SparkSession, root: str) -> DataFrame:
     """``[doc, word, tf]`` per path, frozen once because training and scoring both read it."""
     checkpoint_root(spark)
     lines = unique_lines(spark, root, ("line_id", "path", "line")).withColumnRenamed("path", "doc")
-    return text.term_frequency(lines, "doc", "line").checkpoint(eager=True)
+    return materialize(text.term_frequency(lines, "doc", "line"), "file-tf")
 
 
 def file_topic_classifier(spark: SparkSession, root: str, min_docs: int = 2) -> DataFrame:
@@ -30,7 +30,7 @@ def file_topic_classifier(spark: SparkSession, root: str, min_docs: int = 2) ->
     sharing no word with any topic gets the most common training topic.
     """
     files = corpus_files(spark, root)
-    vectors = learn.unit_vectors(file_term_frequency(spark, root)).checkpoint(eager=True)
+    vectors = materialize(learn.unit_vectors(file_term_frequency(spark, root)), "file-vectors")
     labels = files.filter(F.col("topic").isNotNull()).select(F.col("path").alias("doc"), F.col("topic").alias("label"))
     labels = labels.join(vectors.select("doc").distinct(), "doc")
     top = labels.groupBy("label").count().orderBy(F.col("count").desc(), "label").first()

@@ -70,3 +70,15 @@ def local_path(path: str) -> str:
 
 def is_local_fs(path: str) -> bool:
     return path.startswith("file:") or path.startswith("/") or "://" not in path and os.path.isabs(path)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the rows once
+    (a reliable RDD checkpoint recomputes them to write the files), stores
+    them columnar, and gives Catalyst the table's real size for planning.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
