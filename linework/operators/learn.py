@@ -100,7 +100,6 @@ def kmeans(vectors: DataFrame, k: int, iterations: int = 10, seed: int = 7) -> D
         centroids = sums.join(F.broadcast(lengths), "cluster").select(
             "cluster", "word", (F.col("w") / F.col("len")).alias("w")
         )
-        centroids = materialize(centroids, "kmeans-centroids")
     return assign
 
 

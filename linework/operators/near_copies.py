@@ -42,9 +42,15 @@ def shingles(lines: DataFrame, doc: str = "doc", text: str = "line", width: int
 
 
 def signatures(sh: DataFrame, hashes: int, seed: int = 11) -> DataFrame:
-    """``[doc, sig]`` where ``sig[i]`` is the minimum of hash ``i`` over the file's shingles."""
-    mins = [F.min(F.xxhash64(F.col("shingle"), F.lit(seed + i))).alias(f"h{i}") for i in range(hashes)]
-    return sh.groupBy("doc").agg(*mins).select("doc", F.array(*[F.col(f"h{i}") for i in range(hashes)]).alias("sig"))
+    """``[doc, sig]`` where ``sig[i]`` is the minimum of hash ``i`` over the file's shingles.
+
+    Each shingle's text is hashed once; the ``hashes`` functions then hash
+    that 64-bit value with different seeds, which is far cheaper than
+    hashing the text again.
+    """
+    base = sh.select("doc", F.xxhash64("shingle", F.lit(seed)).alias("_h"))
+    mins = [F.min(F.xxhash64(F.col("_h"), F.lit(seed + 1 + i))).alias(f"h{i}") for i in range(hashes)]
+    return base.groupBy("doc").agg(*mins).select("doc", F.array(*[F.col(f"h{i}") for i in range(hashes)]).alias("sig"))
 
 
 def near_copy_groups(sig: DataFrame, bands: int, rows: int) -> DataFrame:
@@ -57,7 +63,9 @@ def near_copy_groups(sig: DataFrame, bands: int, rows: int) -> DataFrame:
     )
     heads = keyed.groupBy("band", "key").agg(F.min("doc").alias("head"), F.count(F.lit(1)).alias("size"))
     links = keyed.join(heads.filter(F.col("size") > 1), ["band", "key"]).filter(F.col("doc") != F.col("head"))
-    edges = links.select(F.col("doc").alias("child"), F.col("head").alias("parent")).distinct()
+    edges = materialize(links.select(F.col("doc").alias("child"), F.col("head").alias("parent")).distinct(), "minhash-links")
+    if edges.isEmpty():
+        return sig.sparkSession.createDataFrame([], "doc string, copy_of string")
     groups = graph.components(edges)
     return groups.filter(F.col("person") != F.col("family")).select(
         F.col("person").alias("doc"), F.col("family").alias("copy_of")
