@@ -55,13 +55,18 @@ def ancestor_closure(edges: DataFrame) -> DataFrame:
     frontier = _save(e.select(F.col("child").alias("person"), F.col("parent").alias("ancestor")), f"{known}/depth=1")
     depth = 1
     while not frontier.isEmpty():
-        seen = _levels(spark, known).select("person", "ancestor")
+        seen = _levels(spark, known).select("person", "ancestor", F.lit(True).alias("_seen"))
         depth += 1
+        reached = frontier.join(step, "ancestor").select(
+            "person", F.col("next").alias("ancestor"), F.lit(False).alias("_seen")
+        )
+        # One aggregation both drops repeats and pairs already seen.
         grown = (
-            frontier.join(step, "ancestor")
-            .select("person", F.col("next").alias("ancestor"))
-            .distinct()
-            .join(seen, ["person", "ancestor"], "left_anti")
+            reached.unionByName(seen)
+            .groupBy("person", "ancestor")
+            .agg(F.max("_seen").alias("_seen"))
+            .filter(~F.col("_seen"))
+            .select("person", "ancestor")
         )
         frontier = _save(grown, f"{known}/depth={depth}")
     return _levels(spark, known).select("person", "ancestor", F.col("depth").cast("int").alias("depth"))

@@ -359,3 +359,8 @@ FROM (SELECT DISTINCT line_id, path, written_at, arrived_at FROM corpus_lines)
 WHERE written_at IS NOT NULL AND epoch_us(arrived_at) - epoch_us(written_at) > 3600000000
 GROUP BY path
 """
+
+HEAVY_WORDS_SQL = f"""
+WITH c AS ({WORD_COUNT_SQL})
+SELECT word, n FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
+"""

@@ -180,3 +180,39 @@ SELECT person, ancestor, CAST(min(depth) AS INTEGER) AS depth FROM r GROUP BY pe
 def loaded_edges(spark: SparkSession, root: str) -> DataFrame:
     """``[line_id, child, parent]`` through the loader, leaving malformed lines out."""
     return ingest.load_edges(kin_lines(spark, root), keep=("line_id",), on_error="drop")
+
+_PEOPLE = f"(SELECT child AS person FROM {_EDGES} UNION SELECT parent FROM {_EDGES})"
+
+ANCESTOR_COUNTS_SQL = f"""
+SELECT p.person, CAST(count(c.ancestor) AS BIGINT) AS ancestors
+FROM {_PEOPLE} p LEFT JOIN ({ANCESTOR_CLOSURE_SQL}) c ON c.person = p.person GROUP BY p.person
+"""
+
+DESCENDANT_COUNTS_SQL = f"""
+SELECT p.person, CAST(count(c.person) AS BIGINT) AS descendants
+FROM {_PEOPLE} p LEFT JOIN ({ANCESTOR_CLOSURE_SQL}) c ON c.ancestor = p.person GROUP BY p.person
+"""
+
+CYCLE_MEMBERS_SQL = f"""
+SELECT person, depth AS cycle_length FROM ({ANCESTOR_CLOSURE_SQL}) WHERE person = ancestor
+"""
+
+GENERATION_DEPTH_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT child, parent FROM {_EDGES}),
+p AS (SELECT child AS person FROM e UNION SELECT parent FROM e),
+r(person, depth) USING KEY (person) AS (
+  SELECT person, 0 FROM p WHERE person NOT IN (SELECT child FROM e)
+  UNION
+  SELECT e.child, r.depth + 1 FROM r JOIN e ON e.parent = r.person
+  LEFT JOIN recurring.r AS seen ON seen.person = e.child
+  WHERE seen.person IS NULL)
+SELECT p.person, CAST(min(r.depth) AS INTEGER) AS depth FROM p LEFT JOIN r USING (person) GROUP BY p.person
+"""
+
+FAMILY_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT child, parent FROM {_EDGES}),
+u AS (SELECT child AS a, parent AS b FROM e UNION SELECT parent, child FROM e),
+p AS (SELECT a AS person FROM u),
+reach(a, b) AS (SELECT person, person FROM p UNION SELECT reach.a, u.b FROM reach JOIN u ON u.a = reach.b)
+SELECT a AS person, min(b) AS family, count(*) AS size FROM reach GROUP BY a
+"""
