@@ -34,13 +34,10 @@ def word_count(df: DataFrame, text: str = "line") -> DataFrame:
     return tokenize_lines(df, text).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def word_count_by(df: DataFrame, keys: Sequence, text: str = "line") -> DataFrame:
-    """Occurrences of each word per group: ``[*keys, word, n]``."""
-    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    names = [k if isinstance(k, str) else None for k in keys]
-    exploded = df.select(*key_cols, F.explode(words(text)).alias("word"))
-    group = [n if n else c for n, c in zip(names, key_cols)]
-    return exploded.groupBy(*group, "word").agg(F.count(F.lit(1)).alias("n"))
+def word_count_by(df: DataFrame, keys: Sequence[str], text: str = "line") -> DataFrame:
+    """Occurrences of each word per group of ``keys`` columns: ``[*keys, word, n]``."""
+    exploded = df.select(*keys, F.explode(words(text)).alias("word"))
+    return exploded.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def term_frequency(df: DataFrame, doc: str = "doc", text: str = "line") -> DataFrame:
