@@ -84,7 +84,6 @@ def test_three_hop(spark):
 
 
 def test_cycle_members_from_the_core_match_bfs(spark):
-    from linework.plans import kin
     for seed in (4, 5, 6):
         pairs = _random_graph(seed, n=30, m=35) + [("s", "s"), ("u", "v"), ("v", "w"), ("w", "u"), ("q", "u")]
         core = graph.cyclic_core(_edges(spark, pairs))

@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from linework.plans import jobs
 from linework.sources.sinks import kv_text_sink, read_kv_text

@@ -1,7 +1,6 @@
 """Word splitting, strict integers and the line loaders, on rows built here."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from linework.functions.text import words
 from linework.operators import ingest

@@ -5,7 +5,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from linework.streaming import first_seen, running
 

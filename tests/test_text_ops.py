@@ -1,9 +1,5 @@
 """Word operators on small rows built here, with hand-worked expectations."""
 
-from collections import Counter
-
-from pyspark.sql import functions as F
-
 from linework.operators import text
 
 
