@@ -107,3 +107,39 @@ def test_bernoulli_by_key_keeps_copies_together(spark):
     kept = sketches.bernoulli_by_key(df, "k", 0.1, seed=1)
     per_key = kept.groupBy("k").count().select("count").distinct().collect()
     assert [r["count"] for r in per_key] == [4]
+
+
+def test_integer_quantiles_within_rank_error(spark, data_dir):
+    from linework.plans import numbers
+    root = os.path.join(data_dir, "sf0.1")
+    vals = sorted(r["value"] for r in numbers.valid_values(spark, root).collect())
+    n = len(vals)
+    got = {r["p"]: r["value"] for r in numbers.integer_quantiles(spark, root).collect()}
+    prev = None
+    for p, v in sorted(got.items()):
+        target = -(-p * n // 1)
+        first = vals.index(v) + 1
+        last = first + vals.count(v) - 1
+        assert first - 0.01 * n <= target <= last + 0.01 * n
+        assert prev is None or v >= prev
+        prev = v
+
+
+def test_median_score_within_rank_error(spark, data_dir):
+    from collections import defaultdict
+
+    from linework.plans import scores
+    root = os.path.join(data_dir, "sf0.01")
+    per = defaultdict(list)
+    for r in scores.valid_scores(spark, root).collect():
+        per[r["name"]].append(r["score"])
+    got = {r["name"]: r["median"] for r in scores.median_score(spark, root).collect()}
+    assert set(got) == set(per)
+    for name, vals in per.items():
+        vals.sort()
+        c = len(vals)
+        target = -(-c // 2)
+        first = vals.index(got[name]) + 1
+        last = first + vals.count(got[name]) - 1
+        slack = max(1, 0.01 * c)
+        assert first - slack <= target <= last + slack
