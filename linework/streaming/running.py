@@ -41,9 +41,24 @@ def _start(df: DataFrame, out: str, checkpoint: str, mode: str, available_now: b
 
 # ------------------------------------------------------------------ word count
 
-def word_count_stream(lines: DataFrame) -> DataFrame:
-    """Running ``[word, n]``; each ``line_id`` counts once across batches and restarts."""
-    unique = lines.select("line_id", "line").dropDuplicates(["line_id"])
+def word_count_stream(lines: DataFrame, copy_horizon: str | None = "1 hour") -> DataFrame:
+    """Running ``[word, n]``; each ``line_id`` counts once across batches and restarts.
+
+    A re-delivered copy carries its original's values, ``arrived_at``
+    included, so in an arrival-ordered stream it turns up next to the
+    original. The per-id state is therefore kept only until the watermark
+    on ``arrived_at`` is ``copy_horizon`` past it, which bounds the state by
+    the arrivals of one horizon instead of every id ever seen. ``None``
+    keeps every id forever.
+    """
+    if copy_horizon is None:
+        unique = lines.select("line_id", "line").dropDuplicates(["line_id"])
+    else:
+        unique = (
+            lines.select("line_id", "line", "arrived_at")
+            .withWatermark("arrived_at", copy_horizon)
+            .dropDuplicatesWithinWatermark(["line_id"])
+        )
     return unique.select(F.explode(words("line")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -96,11 +111,18 @@ def on_time(lines: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     return lines.filter(F.col("written_at").isNotNull() & (delay <= max_delay_seconds * 1_000_000))
 
 
-def late(lines: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
+def late(lines: DataFrame, max_delay_seconds: int = 3600, copy_horizon: str = "1 hour") -> DataFrame:
+    """``[line_id, path, delay_seconds]`` for lines that are not on time, each id once.
+
+    As in the running word count, copies arrive with their original, so the
+    per-id state lasts one ``copy_horizon`` of arrivals.
+    """
     delay = F.unix_micros("arrived_at") - F.unix_micros("written_at")
-    return lines.filter(F.col("written_at").isNull() | (delay > max_delay_seconds * 1_000_000)).select(
-        "line_id", "path", (delay / 1_000_000).alias("delay_seconds")
-    ).dropDuplicates(["line_id"])
+    rows = lines.filter(F.col("written_at").isNull() | (delay > max_delay_seconds * 1_000_000)).select(
+        "line_id", "path", "arrived_at", (delay / 1_000_000).alias("delay_seconds")
+    )
+    unique = rows.withWatermark("arrived_at", copy_horizon).dropDuplicatesWithinWatermark(["line_id"])
+    return unique.select("line_id", "path", "delay_seconds")
 
 
 def hourly_stream(lines: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:

@@ -19,10 +19,11 @@ def _row(i, line, written_min, delay_min, path="/c/a.txt"):
     return (i, path, i * 10, line, w, a)
 
 
+# Files arrive in arrival order; line 2 is re-delivered in the second file.
 BATCHES = [
     [_row(1, "red fox", 0, 1), _row(2, "fox den", 5, 2), _row(3, None, 6, 1)],
-    [_row(2, "fox den", 5, 2), _row(4, "red", 30, 1), _row(5, "late line", 0, 180)],
-    [_row(6, "red fox", 70, 1), _row(7, "den", 200, 0), _row(8, "", 201, 0)],
+    [_row(2, "fox den", 5, 2), _row(4, "red", 30, 1)],
+    [_row(6, "red fox", 70, 1), _row(5, "late line", 0, 180), _row(7, "den", 200, 0), _row(8, "", 201, 0)],
 ]
 
 
