@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.session import scratch_path
+from linework.sources.fs import path_exists
 
 
 def _save(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is given, so an empty result reads back as an empty table.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def distinct_edges(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
@@ -33,43 +35,57 @@ def people(edges: DataFrame) -> DataFrame:
     )
 
 
-def _levels(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.option("basePath", base).parquet(base)
+def _levels(spark: SparkSession, base: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).option("basePath", base).parquet(base)
+
+
+_PAIRS = "person string, ancestor string, depth int"
+_REACHED = "person string, depth int"
 
 
 def ancestor_closure(edges: DataFrame) -> DataFrame:
     """Every (person, ancestor) pair joined by a path, with the fewest steps.
 
-    Breadth-first and semi-naive: round ``d`` extends only the pairs first
-    found in round ``d - 1`` by one edge and keeps the pairs not seen before,
-    so each pair is found once, at its shortest depth. A person on a cycle is
-    their own ancestor at the length of the shortest cycle through them.
-    Each round is written as the folder ``depth=d`` of one table, so the
-    pairs seen so far are simply that table. Returns ``[person, ancestor, depth]``.
+    Breadth-first and semi-naive, two levels per round: round ``k`` extends
+    the pairs first found at depth ``d = 2k - 1`` by one edge (depth
+    ``d + 1``) and those by another (depth ``d + 2``), and keeps, per pair,
+    the smallest depth among the pairs not seen before. A pair at depth
+    ``d + 2`` has a prefix at depth ``d + 1``, which the first step finds,
+    so nothing is missed, and each pair is kept once, at its shortest depth.
+    A person on a cycle is their own ancestor at the length of the shortest
+    cycle through them. Each round's pairs are appended to one table
+    partitioned by depth, so the pairs seen so far are that table.
+    Returns ``[person, ancestor, depth]``.
     """
     spark = edges.sparkSession
     base = scratch_path(spark, "closure")
     e = _save(distinct_edges(edges), f"{base}/edges")
     step = e.select(F.col("child").alias("ancestor"), F.col("parent").alias("next"))
     known = f"{base}/known"
-    frontier = _save(e.select(F.col("child").alias("person"), F.col("parent").alias("ancestor")), f"{known}/depth=1")
+    first = e.select(F.col("child").alias("person"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
+    first.write.partitionBy("depth").parquet(known)
     depth = 1
-    while not frontier.isEmpty():
-        seen = _levels(spark, known).select("person", "ancestor", F.lit(True).alias("_seen"))
-        depth += 1
-        reached = frontier.join(step, "ancestor").select(
-            "person", F.col("next").alias("ancestor"), F.lit(False).alias("_seen")
+    frontier = spark.read.parquet(f"{known}/depth=1") if path_exists(spark, f"{known}/depth=1") else None
+    while frontier is not None:
+        seen = _levels(spark, known, _PAIRS).select("person", "ancestor", F.lit(0).alias("depth"))
+        one = frontier.join(step, "ancestor").select("person", F.col("next").alias("ancestor"))
+        two = one.join(step.withColumnRenamed("ancestor", "mid"), one["ancestor"] == F.col("mid")).select(
+            "person", F.col("next").alias("ancestor")
         )
-        # One aggregation both drops repeats and pairs already seen.
+        candidates = one.withColumn("depth", F.lit(depth + 1)).unionByName(two.withColumn("depth", F.lit(depth + 2)))
+        # One aggregation drops repeats and pairs already seen (depth 0 marks them).
         grown = (
-            reached.unionByName(seen)
+            candidates.unionByName(seen)
             .groupBy("person", "ancestor")
-            .agg(F.max("_seen").alias("_seen"))
-            .filter(~F.col("_seen"))
-            .select("person", "ancestor")
+            .agg(F.min("depth").alias("depth"))
+            .filter(F.col("depth") > 0)
         )
-        frontier = _save(grown, f"{known}/depth={depth}")
-    return _levels(spark, known).select("person", "ancestor", F.col("depth").cast("int").alias("depth"))
+        grown.write.mode("append").partitionBy("depth").parquet(known)
+        depth += 2
+        # Only non-empty depths get a folder, so a missing one ends the walk.
+        deepest = f"{known}/depth={depth}"
+        frontier = spark.read.parquet(deepest) if path_exists(spark, deepest) else None
+    return _levels(spark, known, _PAIRS).select("person", "ancestor", F.col("depth").cast("int").alias("depth"))
 
 
 def cyclic_core(edges: DataFrame) -> DataFrame:
@@ -121,7 +137,7 @@ def generation_depth(edges: DataFrame) -> DataFrame:
     down = e.select(F.col("parent").alias("person"), F.col("child").alias("next"))
     depth = 0
     while not frontier.isEmpty():
-        seen = _levels(spark, known).select("person")
+        seen = _levels(spark, known, _REACHED).select("person")
         depth += 1
         grown = (
             frontier.join(down, "person")
@@ -130,7 +146,7 @@ def generation_depth(edges: DataFrame) -> DataFrame:
             .join(seen, "person", "left_anti")
         )
         frontier = _save(grown, f"{known}/depth={depth}")
-    reached = _levels(spark, known).select("person", F.col("depth").cast("int").alias("depth"))
+    reached = _levels(spark, known, _REACHED).select("person", F.col("depth").cast("int").alias("depth"))
     return everyone.join(reached, "person", "left").select("person", "depth")
 
 

@@ -90,3 +90,7 @@ def test_cycle_members_from_the_core_match_bfs(spark):
         got = {(r["person"], r["depth"]) for r in graph.ancestor_closure(core).collect() if r["person"] == r["ancestor"]}
         want = {(p, d) for (p, a), d in _bfs_closure(pairs).items() if p == a}
         assert got == want
+
+
+def test_closure_of_no_edges(spark):
+    assert graph.ancestor_closure(_edges(spark, [])).collect() == []
