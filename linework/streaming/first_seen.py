@@ -61,9 +61,3 @@ def first_seen(spark: SparkSession, out: str) -> DataFrame:
     """``[line, first_line_id, first_arrived_at]``, one row per line value."""
     return spark.read.parquet(out).select("line", "first_line_id", "first_arrived_at")
 
-
-# DuckDB statement of the final result: the earliest row of each line value.
-FIRST_SEEN_LINES_SQL = """
-SELECT line, arg_min(line_id, (arrived_at, line_id)) AS first_line_id, timezone('UTC', min(arrived_at)) AS first_arrived_at
-FROM corpus_lines WHERE line IS NOT NULL GROUP BY line
-"""

@@ -154,21 +154,3 @@ def start_hourly(lines: DataFrame, out: str, late_out: str, checkpoint: str, ava
 def current_hourly(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).groupBy("window_start", "word").agg(F.max("n").alias("n"))
 
-
-# ------------------------------------------------------------------ DuckDB statements of the final results
-
-RUNNING_SCORE_AVERAGE_SQL = r"""
-SELECT name, count(*) AS lines, CAST(sum(score) // count(*) AS INTEGER) AS average
-FROM (SELECT w[1] AS name, TRY_CAST(w[2] AS INTEGER) AS score
-      FROM (SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS w FROM score_lines)
-      WHERE len(w) >= 2 AND regexp_full_match(w[2], '[+-]?[0-9]+') AND TRY_CAST(w[2] AS INTEGER) IS NOT NULL)
-GROUP BY name
-"""
-
-HOURLY_WORD_COUNTS_SQL = r"""
-SELECT date_trunc('hour', timezone('UTC', written_at)) AS window_start, word, count(*) AS n
-FROM (SELECT written_at, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word
-      FROM (SELECT DISTINCT line_id, line, written_at, arrived_at FROM corpus_lines)
-      WHERE written_at IS NOT NULL AND epoch_us(arrived_at) - epoch_us(written_at) <= 3600000000)
-GROUP BY window_start, word
-"""
