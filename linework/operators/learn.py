@@ -104,26 +104,30 @@ def kmeans(vectors: DataFrame, k: int, iterations: int = 10, seed: int = 7) -> D
 
 
 def _farthest_seeds(vec: DataFrame, docs: DataFrame, k: int, seed: int) -> DataFrame:
-    """``k`` seed centroids ``[cluster, word, w]``, each a document's own vector."""
-    hashed = materialize(docs.select("doc", F.xxhash64("doc", F.lit(seed)).alias("h")), "kmeans-docs")
-    first = hashed.orderBy("h", "doc").first()
+    """``k`` seed centroids ``[cluster, word, w]``, each a document's own vector.
+
+    Each round compares every document with the newest seed only and keeps
+    its largest similarity to any seed so far, written once per round.
+    """
+    spark = vec.sparkSession
+    closest = materialize(docs.select("doc", F.xxhash64("doc", F.lit(seed)).alias("h"), F.lit(-1.0).alias("dot")),
+                          "kmeans-docs")
+    first = closest.orderBy("h", "doc").first()
     if first is None:
-        return vec.sparkSession.createDataFrame([], "cluster int, word string, w double")
+        return spark.createDataFrame([], "cluster int, word string, w double")
     chosen = [first["doc"]]
     while len(chosen) < k:
-        seeds = vec.filter(F.col("doc").isin(chosen)).select(F.col("doc").alias("s"), "word", F.col("w").alias("sw"))
-        sims = vec.join(seeds, "word").groupBy("doc", "s").agg(F.sum(F.col("w") * F.col("sw")).alias("dot"))
-        closest = sims.groupBy("doc").agg(F.max("dot").alias("dot"))
-        far = (
-            hashed.filter(~F.col("doc").isin(chosen))
-            .join(closest, "doc", "left")
-            .select("doc", "h", F.coalesce("dot", F.lit(0.0)).alias("dot"))
-            .orderBy("dot", "h", "doc")
-            .first()
+        newest = vec.filter(F.col("doc") == chosen[-1]).select("word", F.col("w").alias("sw"))
+        sims = vec.join(newest, "word").groupBy("doc").agg(F.sum(F.col("w") * F.col("sw")).alias("new"))
+        closest = materialize(
+            closest.join(sims, "doc", "left").select(
+                "doc", "h", F.greatest("dot", F.coalesce("new", F.lit(0.0))).alias("dot")
+            ),
+            "kmeans-closest",
         )
+        far = closest.filter(~F.col("doc").isin(chosen)).orderBy("dot", "h", "doc").first()
         if far is None:
             break
         chosen.append(far["doc"])
-    order = {d: i for i, d in enumerate(chosen)}
-    pick = vec.sparkSession.createDataFrame(list(order.items()), "doc string, cluster int")
+    pick = spark.createDataFrame([(d, i) for i, d in enumerate(chosen)], "doc string, cluster int")
     return materialize(vec.join(F.broadcast(pick), "doc").select("cluster", "word", "w"), "kmeans-seeds")
