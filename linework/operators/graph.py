@@ -124,8 +124,8 @@ def generation_depth(edges: DataFrame) -> DataFrame:
     """Fewest child -> parent steps from each person to a root: ``[person, depth]``.
 
     Roots are names never seen as a child (depth 0). A breadth-first search
-    walks from all roots down the edges at once; people who reach no root
-    get null.
+    walks from all roots down the edges at once, two levels per round as in
+    :func:`ancestor_closure`; people who reach no root get null.
     """
     spark = edges.sparkSession
     base = scratch_path(spark, "generations")
@@ -133,19 +133,26 @@ def generation_depth(edges: DataFrame) -> DataFrame:
     everyone = _save(people(e), f"{base}/people")
     known = f"{base}/known"
     roots = everyone.join(e.select(F.col("child").alias("person")).distinct(), "person", "left_anti")
-    frontier = _save(roots, f"{known}/depth=0")
+    roots.withColumn("depth", F.lit(0)).write.partitionBy("depth").parquet(known)
     down = e.select(F.col("parent").alias("person"), F.col("child").alias("next"))
     depth = 0
-    while not frontier.isEmpty():
-        seen = _levels(spark, known, _REACHED).select("person")
-        depth += 1
+    level = f"{known}/depth=0"
+    frontier = spark.read.parquet(level) if path_exists(spark, level) else None
+    while frontier is not None:
+        seen = _levels(spark, known, _REACHED).select("person", F.lit(-1).alias("depth"))
+        one = frontier.join(down, "person").select(F.col("next").alias("person"))
+        two = one.join(down, "person").select(F.col("next").alias("person"))
+        candidates = one.withColumn("depth", F.lit(depth + 1)).unionByName(two.withColumn("depth", F.lit(depth + 2)))
         grown = (
-            frontier.join(down, "person")
-            .select(F.col("next").alias("person"))
-            .distinct()
-            .join(seen, "person", "left_anti")
+            candidates.unionByName(seen)
+            .groupBy("person")
+            .agg(F.min("depth").alias("depth"))
+            .filter(F.col("depth") > 0)
         )
-        frontier = _save(grown, f"{known}/depth={depth}")
+        grown.write.mode("append").partitionBy("depth").parquet(known)
+        depth += 2
+        level = f"{known}/depth={depth}"
+        frontier = spark.read.parquet(level) if path_exists(spark, level) else None
     reached = _levels(spark, known, _REACHED).select("person", F.col("depth").cast("int").alias("depth"))
     return everyone.join(reached, "person", "left").select("person", "depth")
 
