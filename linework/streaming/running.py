@@ -111,17 +111,20 @@ def on_time(lines: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     return lines.filter(F.col("written_at").isNotNull() & (delay <= max_delay_seconds * 1_000_000))
 
 
-def late(lines: DataFrame, max_delay_seconds: int = 3600, copy_horizon: str = "1 hour") -> DataFrame:
+def late(lines: DataFrame, max_delay_seconds: int = 3600, copy_horizon: str | None = "1 hour") -> DataFrame:
     """``[line_id, path, delay_seconds]`` for lines that are not on time, each id once.
 
     As in the running word count, copies arrive with their original, so the
-    per-id state lasts one ``copy_horizon`` of arrivals.
+    per-id state lasts one ``copy_horizon`` of arrivals (``None`` keeps it all).
     """
     delay = F.unix_micros("arrived_at") - F.unix_micros("written_at")
     rows = lines.filter(F.col("written_at").isNull() | (delay > max_delay_seconds * 1_000_000)).select(
         "line_id", "path", "arrived_at", (delay / 1_000_000).alias("delay_seconds")
     )
-    unique = rows.withWatermark("arrived_at", copy_horizon).dropDuplicatesWithinWatermark(["line_id"])
+    if copy_horizon is None:
+        unique = rows.dropDuplicates(["line_id"])
+    else:
+        unique = rows.withWatermark("arrived_at", copy_horizon).dropDuplicatesWithinWatermark(["line_id"])
     return unique.select("line_id", "path", "delay_seconds")
 
 
