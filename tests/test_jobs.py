@@ -106,3 +106,20 @@ def test_jobs_end_to_end(spark):
     assert _read_parts(out("ii")) == "Red\tb.txt:1;\nfox\ta.txt:1;\nfox,\tb.txt:1;\nred\ta.txt:2;\n"
     with pytest.raises(FileExistsError):
         jobs.run_word_count_job(spark, root, out("wc"))
+
+
+def test_ordered_sink_across_many_part_files(spark):
+    import random
+    rnd = random.Random(9)
+    keys = ["".join(rnd.choice("abcXYZé\t ") for _ in range(rnd.randint(0, 6))) for _ in range(3000)]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, v bigint").repartition(7)
+    out = os.path.join(tempfile.mkdtemp(), "o")
+    # Keep the sort's partitions apart so the order spans several part files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        kv_text_sink(df, out, "k", "v", order_by=["k"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(glob.glob(os.path.join(out, "part-*"))) > 1
+    got = [line.rsplit("\t", 1)[0] for line in _read_parts(out).split("\n")[:-1]]
+    assert got == sorted(keys, key=lambda s: s.encode("utf-8"))
