@@ -70,3 +70,21 @@ def test_search_all(spark):
                                "word string, doc string, tf bigint")
     assert sorted(tuple(r) for r in text.search_all(tf, ["fox", "den", "fox"]).collect()) == [("a", 3)]
     assert sorted(tuple(r) for r in text.search_all(tf, ["fox"]).collect()) == [("a", 2), ("b", 5)]
+
+
+def _py_words(s):
+    import re
+    return [w for w in re.split("[ \t\n\r\f]+", s) if w]
+
+
+def test_word_count_matches_python_and_ignores_partitioning(spark):
+    import random
+    from collections import Counter
+    rnd = random.Random(11)
+    alphabet = ["a", "B", "é", "\u000b", " ", "​", ":", " ", "\t", "\f", "  "]
+    lines = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(400)]
+    df = spark.createDataFrame([(s,) for s in lines] + [(None,)], "line string")
+    want = Counter(w for s in lines for w in _py_words(s))
+    for parts in (1, 5):
+        got = {r["word"]: r["n"] for r in text.word_count(df.repartition(parts)).collect()}
+        assert got == dict(want)
