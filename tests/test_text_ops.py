@@ -88,3 +88,13 @@ def test_word_count_matches_python_and_ignores_partitioning(spark):
     for parts in (1, 5):
         got = {r["word"]: r["n"] for r in text.word_count(df.repartition(parts)).collect()}
         assert got == dict(want)
+
+
+def test_union_distinct_laws(spark):
+    from linework.operators.relational import distinct_lines, union_distinct
+    a = spark.createDataFrame([(s,) for s in ["x", "x", "", "y ", "Y"]], "line string")
+    b = spark.createDataFrame([(s,) for s in ["y ", "z", ""]], "line string")
+    ab = sorted(r["line"] for r in union_distinct(a, b).collect())
+    assert ab == sorted(r["line"] for r in union_distinct(b, a).collect()) == ["", "Y", "x", "y ", "z"]
+    assert ab == sorted(r["line"] for r in union_distinct(distinct_lines(a), distinct_lines(b)).collect())
+    assert ab == sorted(r["line"] for r in distinct_lines(union_distinct(a, b)).collect())
