@@ -84,3 +84,15 @@ def test_query_matches_statement(spark, tables, name):
     got = Counter(tuple(_norm(x) for x in r) for r in fn(spark, root).collect())
     want = Counter(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
     assert got == want
+
+
+def test_score_rank_has_no_gaps(spark, data_dir):
+    rows = scores.score_rank(spark, os.path.join(data_dir, "sf0.01")).collect()
+    ranks = sorted({r["rank"] for r in rows})
+    assert ranks == list(range(1, len(ranks) + 1))
+    by_avg = {}
+    for r in rows:
+        by_avg.setdefault(r["average"], set()).add(r["rank"])
+    assert all(len(v) == 1 for v in by_avg.values())
+    top = max(by_avg)
+    assert by_avg[top] == {1}
