@@ -7,6 +7,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from linework.plans import corpus, kin, lines, numbers, scores, sites
 
@@ -96,3 +97,18 @@ def test_score_rank_has_no_gaps(spark, data_dir):
     assert all(len(v) == 1 for v in by_avg.values())
     top = max(by_avg)
     assert by_avg[top] == {1}
+
+
+def test_corpus_report_laws(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    summary = corpus.file_summary(spark, root).collect()
+    assert all(r["null_lines"] + r["blank_lines"] <= r["lines"] for r in summary)
+    lines = {r["path"]: r["lines"] for r in summary}
+    assert all(r["late_lines"] <= lines[r["path"]] for r in corpus.late_arrivals(spark, root).collect())
+    occ = corpus.line_occurrences(spark, root).collect()
+    assert all(1 <= r["files"] <= r["n"] for r in occ)
+    assert sum(r["n"] for r in occ) == corpus.unique_lines(spark, root).count()
+    tf = corpus.term_frequency(spark, root)
+    wc = {r["word"]: r["n"] for r in corpus.word_count(spark, root).collect()}
+    sums = {r["word"]: r["s"] for r in tf.groupBy("word").agg(F.sum("tf").alias("s")).collect()}
+    assert sums == wc
