@@ -10,7 +10,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import bpe, exact_dedup, simhash, source_mix, token_histogram
+from linework.llm import (
+    bpe,
+    exact_dedup,
+    language_mix,
+    license_scan,
+    page_template,
+    quality,
+    simhash,
+    source_mix,
+    token_histogram,
+)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -56,3 +66,64 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """``[doc_id, fingerprint, component_id]``: documents linked within 2 of 64 fingerprint bits."""
     found = simhash.near_copies(documents(spark, root), shingle_words=3, max_distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """``[doc_id, held_out, lang_pred, score, mixture]``.
+
+    A fifth of the documents, chosen by a checksum of their id, is kept out of training.
+    """
+    docs = documents(spark, root)
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    model = language_mix.fit_languages(docs, training=~held_out)
+    found = language_mix.language_mixtures(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "mixture")
+
+
+#: Phrases that name a license by themselves.
+LICENSE_PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
+
+
+def licenses(spark: SparkSession, root: str) -> DataFrame:
+    """``[doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score]``.
+
+    ``n_base`` counts the places of license phrases, ``labels`` adds the licenses whose
+    notices were found, and ``score`` is the best containment.
+    """
+    found = license_scan.scan_licenses(documents(spark, root), LICENSE_PHRASES)
+    all_found = F.concat("places", "notices")
+
+    def joined(places):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(F.col("places.start")).alias("first_word"),
+        F.array_max(F.col("places.start")).alias("last_word"),
+        joined(F.col("places")).alias("base_labels"),
+        joined(all_found).alias("labels"),
+        F.coalesce(F.array_max(F.transform(all_found, lambda p: p["containment"])), F.lit(0.0)).alias("score"),
+    )
+
+
+#: Documents that score less are rejected: four to one against them.
+MIN_QUALITY = 0.2
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """``[doc_id, score, text_score, page_score, kept]``: every document's quality."""
+    docs = documents(spark, root)
+    model = quality.fit_quality(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    return quality.score_quality(docs, model).withColumn("kept", F.col("score") >= MIN_QUALITY)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """``[page_id, url, text, n_chars]``: the article of every page."""
+    found = page_template.extract_articles(spark.read.parquet(f"{root}/pages.parquet"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
