@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 WORDS = r" ?[{0}]+|'(?:[stmd]|re|ve|ll)| ?[{1}]+| ?[^{2}{0}{1}]+|[{2}]+(?![^{2}])|[{2}]+"
 #: Up to this code point a text is cut by the faster of two equal patterns.
 LATIN_END = 0x24F
-#: Entries that a task keeps of each table before it starts a new one.
-MAX_CACHED = 500_000
+#: Encoded words and compared pairs that a worker keeps before it starts anew, some 150 MB.
+MAX_WORDS, MAX_PAIRS = 500_000, 200_000
 
 
 def _cutters() -> tuple[Callable, Callable, Callable]:
@@ -63,7 +63,7 @@ class _Words(dict):
         self._encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_CACHED:
+        if len(self) >= MAX_WORDS:
             self.clear()
         self[word] = ids = self._encode(word)
         return ids
@@ -125,7 +125,7 @@ class BytePairs:
         """Whether merging the bytes of both tokens together would give these two tokens."""
         known = self.compatible.get((left, right))
         if known is None:
-            if len(self.compatible) >= MAX_CACHED:
+            if len(self.compatible) >= MAX_PAIRS:
                 self.compatible.clear()
             known = self.compatible[left, right] = self._fits(left, right)
         return known

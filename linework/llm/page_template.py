@@ -80,7 +80,8 @@ class _Page(HTMLParser):
                 self.open.pop()
         named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v.lower())}
         self.open.append((tag, tag in ASIDE or tag not in ("html", "body", "article", "main") and not named.isdisjoint(ASIDE_NAMES)))
-        self.tags["<" + "/".join(n for n, _ in self.open if n in BLOCKS)] += 1
+        if tag in BLOCKS:
+            self.tags["<" + "/".join(n for n, _ in self.open if n in BLOCKS)] += 1
 
     def _end_paragraph(self) -> None:
         """A block cannot stand inside a paragraph, so it ends one that was left open."""

@@ -114,7 +114,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2)
         .join(named.withColumnRenamed("fingerprint", "b"), "b").withColumnRenamed("first_id", "parent")
         .select("child", "parent")
     )
-    joined = components(edges).select(F.col("person").alias("first_id"), F.col("family").alias("component_id"))
+    joined = components(materialize(edges, "near-copy-links")).select(F.col("person").alias("first_id"), F.col("family").alias("component_id"))
     of_mark = marks.join(joined, "first_id", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
     )

@@ -46,7 +46,7 @@ def share_out(sizes: Sequence[int], weights: Sequence[float], max_repeats: float
     What a full source cannot take is shared among the others by weight, until
     none is above its limit. Sources of weight 0 get nothing.
     """
-    limits = [max_repeats * n for n in sizes]
+    limits = [float(max_repeats * n) for n in sizes]
     targets = [0.0] * len(sizes)
     open_, left = {i for i, w in enumerate(weights) if w > 0}, float(sum(sizes))
     while open_ and left > 0:
