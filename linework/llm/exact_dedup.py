@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linework.llm.drop_rows import without
 from linework.session import materialize
 
 PREFIX_CHARS = 256
@@ -58,6 +59,8 @@ def mark_copies(docs: DataFrame, carry: Sequence[Column] = (), max_keys: int = M
         .groupBy("full_hash")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     )
+    # Stored, so that Spark can split the rows of one frequent text over tasks when it joins.
+    groups = materialize(groups, "text-groups")
     alone = rows.filter(F.col("full_hash").isNull()).withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
     )
@@ -71,19 +74,17 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     The row with the largest ``doc_id`` stays; of rows that repeat both
     ``doc_id`` and text, any one.
     """
-    text_hash = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    marked = mark_copies(docs).filter("full_hash is not null").select("doc_id", "full_hash", "kept")
-    marked = materialize(
-        marked.groupBy(F.col("doc_id").alias("_id"), F.col("full_hash").alias("_hash"), "kept").count(), "marked-copies"
-    )
-
-    def of(some: DataFrame):
-        return docs["doc_id"].eqNullSafe(some["_id"]) & (text_hash == some["_hash"])
-
-    dropped = marked.filter("not kept").select("_id", "_hash")
-    delivered_again = marked.filter("kept and `count` > 1").select("_id", "_hash")
+    text_hash = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    carried = F.xxhash64(F.coalesce("text", F.lit(""))).alias("_hash")
+    marked = mark_copies(docs, carry=[carried]).filter("group_size > 1")
+    # A row is told by its id together with its text, as ids may repeat.
+    marked = marked.groupBy(F.col("doc_id").alias("_id"), "_hash", "kept").agg(F.count(F.lit(1)).alias("_n"))
+    marked = materialize(marked.filter("not kept or _n > 1"), "marked-copies")
+    listed = marked.select("_id", "_hash")
+    same = docs["doc_id"].eqNullSafe(listed["_id"]) & (text_hash == listed["_hash"])
+    left = without(docs, listed, same)
+    delivered_again = marked.filter("kept").select("_id", "_hash")
     if delivered_again.isEmpty():
-        return docs.join(dropped, of(dropped), "left_anti")
-    several = marked.filter("not kept or `count` > 1").select("_id", "_hash")
-    once = docs.join(delivered_again, of(delivered_again), "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(several, of(several), "left_anti").unionByName(once)
+        return left
+    again = docs["doc_id"].eqNullSafe(delivered_again["_id"]) & (text_hash == delivered_again["_hash"])
+    return left.unionByName(docs.join(delivered_again, again, "left_semi").dropDuplicates(["doc_id", "text"]))

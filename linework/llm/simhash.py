@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linework.llm.drop_rows import without
 from linework.operators.graph import components
 from linework.session import materialize
 
@@ -128,4 +129,4 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """
     gone = near_copies(docs, shingle_words, max_distance).filter("doc_id != component_id")
     gone = materialize(gone.select(F.col("doc_id").alias("_id")).distinct(), "near-copies")
-    return docs.join(gone, docs["doc_id"] == gone["_id"], "left_anti")
+    return without(docs, gone, docs["doc_id"] == gone["_id"])
