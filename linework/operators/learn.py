@@ -16,16 +16,9 @@ from linework.session import materialize
 
 # ------------------------------------------------------------------ nearest centroid
 
-def centroid_train(vectors: DataFrame, labels: DataFrame, min_docs: int = 2) -> DataFrame:
-    """Unit-length label centroids from unit vectors: ``[label, word, cw]``.
-
-    Words found in fewer than ``min_docs`` training documents are left out:
-    they describe one file, not a label, and a mislabelled file's rare words
-    would otherwise pull its wrong label's centroid.
-    """
-    train = vectors.join(labels, "doc")
-    common = train.groupBy("word").agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") >= min_docs)
-    sums = train.join(common.select("word"), "word").groupBy("label", "word").agg(F.sum("w").alias("w"))
+def centroid_train(vectors: DataFrame, labels: DataFrame) -> DataFrame:
+    """Unit-length label centroids from unit vectors: ``[label, word, cw]``."""
+    sums = vectors.join(labels, "doc").groupBy("label", "word").agg(F.sum("w").alias("w"))
     lengths = sums.groupBy("label").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("len"))
     return sums.join(F.broadcast(lengths), "label").select("label", "word", (F.col("w") / F.col("len")).alias("cw"))
 
@@ -48,14 +41,15 @@ def unit_vectors(tf: DataFrame, idf: bool = True, log_tf: bool = True) -> DataFr
     """TF-IDF weights scaled to unit length per document: ``[doc, word, w]``.
 
     With ``log_tf`` the term weight is ``ln(1 + tf)``, so a word repeated in
-    one file does not outweigh many different words.
+    one file does not outweigh many different words. A word of every file still
+    weighs a little, so a file that has no other keeps a vector.
     """
     term = F.log1p(F.col("tf")) if log_tf else F.col("tf").cast("double")
     if idf:
         n_docs = tf.select("doc").distinct().count()
         df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
         weighted = tf.join(df, "word").withColumn(
-            "w", term * F.log(F.lit(float(n_docs + 1)) / (F.col("df") + F.lit(1.0)))
+            "w", term * F.log(F.lit(float(n_docs + 2)) / (F.col("df") + F.lit(1.0)))
         )
     else:
         weighted = tf.withColumn("w", term)

@@ -9,9 +9,9 @@ Jaccard similarity of their shingle sets.
 
 Files whose signatures agree on every position of some band land in the same
 bucket. Each bucket links its members to its smallest member (a star, never
-all pairs), and the links are closed into groups with connected components.
-Every file of a group is reported against the group's smallest file, with
-the share of agreeing signature positions as the estimated similarity.
+all pairs), and each file is reported against the linked file it most
+resembles, with the share of agreeing signature positions as the estimated
+similarity. In a chain of near copies each file is thus paired with a neighbour.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.functions.text import has_word, words
-from linework.operators import graph
 from linework.session import materialize
 
 
@@ -53,34 +52,30 @@ def signatures(sh: DataFrame, hashes: int, seed: int = 11) -> DataFrame:
     return base.groupBy("doc").agg(*mins).select("doc", F.array(*[F.col(f"h{i}") for i in range(hashes)]).alias("sig"))
 
 
-def near_copy_groups(sig: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``[doc, copy_of]`` for files that share a band bucket with another file."""
+def bucket_links(sig: DataFrame, bands: int, rows: int) -> DataFrame:
+    """``[doc, copy_of]``: each file with the smallest file of every band bucket it shares."""
     keyed = sig.select(
         "doc",
         F.posexplode(F.array(*[
             F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)
         ])).alias("band", "key"),
     )
-    heads = keyed.groupBy("band", "key").agg(F.min("doc").alias("head"), F.count(F.lit(1)).alias("size"))
-    links = keyed.join(heads.filter(F.col("size") > 1), ["band", "key"]).filter(F.col("doc") != F.col("head"))
-    edges = materialize(links.select(F.col("doc").alias("child"), F.col("head").alias("parent")).distinct(), "minhash-links")
-    if edges.isEmpty():
-        return sig.sparkSession.createDataFrame([], "doc string, copy_of string")
-    groups = graph.components(edges)
-    return groups.filter(F.col("person") != F.col("family")).select(
-        F.col("person").alias("doc"), F.col("family").alias("copy_of")
-    )
+    heads = keyed.groupBy("band", "key").agg(F.min("doc").alias("copy_of"), F.count(F.lit(1)).alias("size"))
+    links = keyed.join(heads.filter(F.col("size") > 1), ["band", "key"]).filter(F.col("doc") != F.col("copy_of"))
+    return links.select("doc", "copy_of").distinct()
 
 
 def near_copies(sh: DataFrame, bands: int = 16, rows: int = 4, min_similarity: float = 0.5,
                 seed: int = 11) -> DataFrame:
-    """``[doc, copy_of, similarity]``: files that are near copies of their group's smallest file."""
+    """``[doc, copy_of, similarity]``: files that are near copies of another, with the one they most resemble."""
     sig = materialize(signatures(sh, bands * rows, seed), "minhash")
-    groups = near_copy_groups(sig, bands, rows)
-    a = groups.join(sig, "doc")
+    a = bucket_links(sig, bands, rows).join(sig, "doc")
     b = sig.select(F.col("doc").alias("copy_of"), F.col("sig").alias("sig_b"))
     agree = F.aggregate(
         F.zip_with("sig", "sig_b", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda acc, v: acc + v
     )
     scored = a.join(b, "copy_of").select("doc", "copy_of", (agree / F.lit(float(bands * rows))).alias("similarity"))
-    return scored.filter(F.col("similarity") >= min_similarity)
+    best = scored.filter(F.col("similarity") >= min_similarity).groupBy("doc").agg(
+        F.min_by(F.struct("copy_of", "similarity"), F.struct(-F.col("similarity"), "copy_of")).alias("best")
+    )
+    return best.select("doc", "best.copy_of", "best.similarity")

@@ -10,10 +10,10 @@ Here the numbering is built from per-value counts instead:
 3. total each bucket (few rows), turn the totals into offsets, and add a
    running sum inside each bucket.
 
-Numbering the rows themselves expands each value's ``[first_row,
-last_row]`` range in chunks of bounded size, spread by a range exchange on
-the chunk start, so a hot value's rows are generated by many tasks, and the
-part files come out in row order without sorting the rows.
+The rows themselves are generated from each value's ``[first_row, last_row]``.
+As all numbers are known, a range is cut where a partition's share of them ends, and
+every piece is sent to the partition of its numbers. Partitions are even however often
+a value occurs, and the part files come out in row order without sorting the rows.
 """
 
 from __future__ import annotations
@@ -26,11 +26,6 @@ from linework.session import checkpoint_root, materialize
 CHUNK_ROWS = 1 << 16
 
 
-def global_sort(df: DataFrame, *keys) -> DataFrame:
-    """Total ascending order by ``keys`` (strings by UTF-8 bytes), duplicates kept."""
-    return df.orderBy(*keys)
-
-
 def value_positions(df: DataFrame, value: str, buckets: int | None = None) -> DataFrame:
     """Per distinct value, its count and row range in the ascending numbering.
 
@@ -60,26 +55,27 @@ def value_positions(df: DataFrame, value: str, buckets: int | None = None) -> Da
 
 def expand_positions(pos: DataFrame, value: str, out: str = "row_num", chunk: int = CHUNK_ROWS,
                      partitions: int | None = None) -> DataFrame:
-    """Turn ``[value, n, first_row, ...]`` into one row per number: ``[out, value]``.
+    """Turn ``[value, n, first_row, last_row]`` into one row per number: ``[out, value]``.
 
     The result's partitions are in number order and sorted inside, so a text
-    write of it is in number order.
+    write of it is in number order. Numbers are generated ``chunk`` at a time.
     """
     spark = pos.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n = F.col("n")
+    pos = materialize(pos.select(value, "first_row", "last_row"), "value-positions")
+    share = -(-(pos.agg(F.max("last_row")).first()[0] or 1) // p)
     pieces = pos.select(
-        value, "first_row", "n",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(n - 1) div {int(chunk)}"))).alias("_c"),
-    )
-    starts = pieces.select(
-        value,
-        (F.col("first_row") + F.col("_c") * chunk).alias("_start"),
-        F.least(F.lit(chunk).cast("bigint"), n - F.col("_c") * chunk).alias("_len"),
+        value, "first_row", "last_row",
+        F.explode(F.expr(f"sequence((first_row - 1) div {share}, (last_row - 1) div {share})")).alias("_p"),
+    ).select(
+        value, F.col("_p").cast("int").alias("_p"),
+        F.greatest("first_row", F.col("_p") * share + 1).alias("_start"),
+        F.least("last_row", (F.col("_p") + 1) * share).alias("_end"),
     )
-    spread = starts.repartitionByRange(p, "_start").sortWithinPartitions("_start")
-    numbers = F.sequence(F.col("_start"), F.col("_start") + F.col("_len") - 1)
-    return spread.select(F.explode(numbers).alias(out), value)
+    spread = pieces.repartitionById(p, "_p").sortWithinPartitions("_start")
+    chunks = spread.select(value, "_end", F.explode(F.sequence("_start", "_end", F.lit(chunk).cast("bigint"))).alias("_c"))
+    numbers = F.sequence(F.col("_c"), F.least(F.col("_c") + chunk - 1, "_end"))
+    return chunks.select(F.explode(numbers).alias(out), value)
 
 
 def sort_and_number(df: DataFrame, value: str, out: str = "row_num") -> DataFrame:
@@ -89,3 +85,12 @@ def sort_and_number(df: DataFrame, value: str, out: str = "row_num") -> DataFram
     are only the value, so tied rows are identical.
     """
     return expand_positions(value_positions(df.select(value), value), value, out=out)
+
+
+def global_sort(df: DataFrame, value: str) -> DataFrame:
+    """All values in ascending order (strings by UTF-8 bytes), duplicates kept: ``[value]``.
+
+    Unlike ``orderBy``, which keeps equal values together, a frequent value is spread
+    over as many partitions as its rows fill.
+    """
+    return sort_and_number(df, value).select(value)

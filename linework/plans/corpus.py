@@ -165,7 +165,7 @@ def sort_lines(spark: SparkSession, root: str) -> DataFrame:
 def file_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per file: lines, null and blank lines, words and UTF-8 bytes."""
     lines = unique_lines(spark, root, ("line_id", "path", "line"), skip_null_lines=False)
-    n_words = F.coalesce(F.size(words("line")), F.lit(0))
+    n_words = F.when(F.col("line").isNull(), 0).otherwise(F.size(words("line")))
     stats = lines.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("line").isNull(), 1)).alias("null_lines"),

@@ -23,7 +23,7 @@ def file_term_frequency(spark: SparkSession, root: str) -> DataFrame:
     return materialize(text.term_frequency(lines, "doc", "line"), "file-tf")
 
 
-def file_topic_classifier(spark: SparkSession, root: str, min_docs: int = 2) -> DataFrame:
+def file_topic_classifier(spark: SparkSession, root: str) -> DataFrame:
     """A predicted topic for every unlabelled file with words: ``[path, topic]``.
 
     Nearest centroid on unit TF-IDF vectors with log term weights; a file
@@ -36,7 +36,7 @@ def file_topic_classifier(spark: SparkSession, root: str, min_docs: int = 2) ->
     top = labels.groupBy("label").count().orderBy(F.col("count").desc(), "label").first()
     if top is None:
         return spark.createDataFrame([], "path string, topic string")
-    centroids = learn.centroid_train(vectors, labels, min_docs)
+    centroids = learn.centroid_train(vectors, labels)
     unlabelled = files.filter(F.col("topic").isNull()).select(F.col("path").alias("doc"))
     todo = vectors.join(unlabelled, "doc", "left_semi")
     pred = learn.centroid_predict(todo, centroids, top["label"])
@@ -52,7 +52,7 @@ def file_clusters(spark: SparkSession, root: str, k: int = 6, iterations: int =
 
 def near_duplicate_files(spark: SparkSession, root: str, width: int = 3, bands: int = 16, rows: int = 4,
                          min_similarity: float = 0.5) -> DataFrame:
-    """Files that are near copies, each against the smallest file of its group.
+    """Files that are near copies, each against the file it most resembles.
 
     Returns ``[doc, copy_of, similarity]`` (paths; similarity estimates the
     Jaccard similarity of their word-shingle sets). Copies of a line change

@@ -41,7 +41,8 @@ def kv_text_sink(
         out = out.orderBy(*order_by).select("value")
     if header is not None:
         spark = df.sparkSession
-        title = spark.createDataFrame([(f"{header[0]}\t{header[1]}",)], "value string").coalesce(1)
+        # Two partitions, the second empty: Spark may join one-partition sides of a union in one file.
+        title = spark.range(0, 2, 1, 2).filter("id = 0").select(F.lit(f"{header[0]}\t{header[1]}").alias("value"))
         out = title.union(out)
     out.write.mode("errorifexists").text(path)
 

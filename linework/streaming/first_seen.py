@@ -1,13 +1,11 @@
-"""Emit each distinct line value once, at its first arrival.
-
-The stream keeps, per line value, the earliest and latest
-``(arrived_at, line_id)`` seen so far (Spark's state store, in update mode).
-Lines arrive in ``(arrived_at, line_id)`` order, so a value's earliest row
-is final in the batch where the value first appears. Each batch therefore
-appends only the values whose earliest row is later than everything the
-earlier batches held (their high-water mark, kept per batch id next to the
-output). Every step is a built-in aggregate; a replayed batch overwrites
-its own folders, so a restart emits no value twice.
+"""Emit each distinct line value once, when it first arrives.
+
+The stream keeps one small state row per line value: its earliest
+``(arrived_at, line_id)`` and the first and last micro-batch that held it, told by
+the batch's timestamp, which a replayed batch gets again. A value is new in the batch
+that is both its first and its last, whatever order lines arrive in. Results are
+written per batch id, so a replayed batch overwrites its own folder and a restart
+emits no value twice.
 """
 
 from __future__ import annotations
@@ -16,48 +14,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linework.sources.fs import path_exists
-
 
 def first_seen_stream(lines: DataFrame) -> DataFrame:
-    """Running ``[line, first, last]`` with ``first``/``last`` as ``(arrived_at, line_id)`` structs."""
-    key = F.struct("arrived_at", "line_id")
-    return lines.filter(F.col("line").isNotNull()).groupBy("line").agg(
-        F.min(key).alias("first"), F.max(key).alias("last")
+    """Running ``[line, first, first_batch, last_batch]``, ``first`` as an ``(arrived_at, line_id)`` struct."""
+    return lines.filter(F.col("line").isNotNull()).withColumn("batch", F.current_timestamp()).groupBy("line").agg(
+        F.min(F.struct("arrived_at", "line_id")).alias("first"),
+        F.min("batch").alias("first_batch"),
+        F.max("batch").alias("last_batch"),
     )
 
 
-def _append_new(out: str, marks: str, updates: str):
+def _append_new(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The batch's changed values are written once and read back, so the
-        # stateful step runs once however many times they are used.
-        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
-        changed = spark.read.parquet(f"{updates}/batch_id={batch_id}")
-        mark = None
-        if path_exists(spark, marks):
-            before = spark.read.parquet(marks).filter(F.col("batch_id") < batch_id)
-            mark = before.agg(F.max("mark").alias("m")).first()["m"]
-        fresh = changed if mark is None else changed.filter(
-            (F.col("first.arrived_at") > F.lit(mark["arrived_at"]))
-            | ((F.col("first.arrived_at") == F.lit(mark["arrived_at"]))
-               & (F.col("first.line_id") > F.lit(mark["line_id"])))
-        )
-        fresh.select(
+        batch.filter("first_batch = last_batch").select(
             "line", F.col("first.line_id").alias("first_line_id"), F.col("first.arrived_at").alias("first_arrived_at")
         ).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        changed.agg(F.max("last").alias("mark")).write.mode("overwrite").parquet(f"{marks}/batch_id={batch_id}")
+
     return write
 
 
 def start_first_seen(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     w = first_seen_stream(lines).writeStream.outputMode("update")
-    w = w.option("checkpointLocation", f"{checkpoint}/state").queryName("first_seen_lines")
+    w = w.option("checkpointLocation", checkpoint).queryName("first_seen_lines")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.foreachBatch(_append_new(out, f"{checkpoint}/marks", f"{checkpoint}/updates")).start()
+    return w.foreachBatch(_append_new(out)).start()
 
 
 def first_seen(spark: SparkSession, out: str) -> DataFrame:
     """``[line, first_line_id, first_arrived_at]``, one row per line value."""
     return spark.read.parquet(out).select("line", "first_line_id", "first_arrived_at")
-

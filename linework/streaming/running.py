@@ -41,24 +41,14 @@ def _start(df: DataFrame, out: str, checkpoint: str, mode: str, available_now: b
 
 # ------------------------------------------------------------------ word count
 
-def word_count_stream(lines: DataFrame, copy_horizon: str | None = "1 hour") -> DataFrame:
+def word_count_stream(lines: DataFrame) -> DataFrame:
     """Running ``[word, n]``; each ``line_id`` counts once across batches and restarts.
 
-    A re-delivered copy carries its original's values, ``arrived_at``
-    included, so in an arrival-ordered stream it turns up next to the
-    original. The per-id state is therefore kept only until the watermark
-    on ``arrived_at`` is ``copy_horizon`` past it, which bounds the state by
-    the arrivals of one horizon instead of every id ever seen. ``None``
-    keeps every id forever.
+    Every id seen stays in the state store, so a line counts however late it
+    arrives and a copy never counts again. For long streams keep the state on disk
+    (``spark.sql.streaming.stateStore.providerClass`` set to the RocksDB provider).
     """
-    if copy_horizon is None:
-        unique = lines.select("line_id", "line").dropDuplicates(["line_id"])
-    else:
-        unique = (
-            lines.select("line_id", "line", "arrived_at")
-            .withWatermark("arrived_at", copy_horizon)
-            .dropDuplicatesWithinWatermark(["line_id"])
-        )
+    unique = lines.select("line_id", "line").dropDuplicates(["line_id"])
     return unique.select(F.explode(words("line")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -111,37 +101,27 @@ def on_time(lines: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     return lines.filter(F.col("written_at").isNotNull() & (delay <= max_delay_seconds * 1_000_000))
 
 
-def late(lines: DataFrame, max_delay_seconds: int = 3600, copy_horizon: str | None = "1 hour") -> DataFrame:
-    """``[line_id, path, delay_seconds]`` for lines that are not on time, each id once.
-
-    As in the running word count, copies arrive with their original, so the
-    per-id state lasts one ``copy_horizon`` of arrivals (``None`` keeps it all).
-    """
+def late(lines: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
+    """``[line_id, path, delay_seconds]`` for lines that are not on time, each id once."""
     delay = F.unix_micros("arrived_at") - F.unix_micros("written_at")
-    rows = lines.filter(F.col("written_at").isNull() | (delay > max_delay_seconds * 1_000_000)).select(
-        "line_id", "path", "arrived_at", (delay / 1_000_000).alias("delay_seconds")
-    )
-    if copy_horizon is None:
-        unique = rows.dropDuplicates(["line_id"])
-    else:
-        unique = rows.withWatermark("arrived_at", copy_horizon).dropDuplicatesWithinWatermark(["line_id"])
-    return unique.select("line_id", "path", "delay_seconds")
+    rows = lines.filter(F.col("written_at").isNull() | (delay > max_delay_seconds * 1_000_000))
+    return rows.dropDuplicates(["line_id"]).select("line_id", "path", (delay / 1_000_000).alias("delay_seconds"))
 
 
-def hourly_stream(lines: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
-    """Running ``[window_start, word, n]`` over on-time lines, by hour of writing.
+def hourly_stream(lines: DataFrame, max_delay_seconds: int = 3600, disorder_seconds: int = 3600) -> DataFrame:
+    """Running ``[window, word, n]`` over on-time lines, by hour of writing.
 
-    An on-time line is written at most ``max_delay_seconds`` before it
-    arrives, and lines arrive in order, so a watermark of that delay on the
-    writing time never passes a line still to come: hours behind it are
-    closed and their state dropped. Copies share their writing time, so the
-    per-id step keeps state only until the watermark passes it.
+    An on-time line is written at most ``max_delay_seconds`` before it arrives, and
+    files may bring lines up to ``disorder_seconds`` out of arrival order. The
+    watermark on the writing time stays behind both, so it never passes a line still
+    to come; hours behind it are closed and leave the state, as do their line ids.
     """
-    ok = on_time(lines, max_delay_seconds).withWatermark("written_at", f"{max_delay_seconds} seconds")
+    behind = max_delay_seconds + disorder_seconds + 1
+    ok = on_time(lines, max_delay_seconds).withWatermark("written_at", f"{behind} seconds")
     unique = ok.dropDuplicates(["line_id", "written_at"])
-    exploded = unique.select(F.window("written_at", "1 hour").start.alias("window_start"),
-                             F.explode(words("line")).alias("word"))
-    return exploded.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n"))
+    # Only the window itself carries the watermark that lets closed hours go.
+    exploded = unique.select(F.window("written_at", "1 hour").alias("window"), F.explode(words("line")).alias("word"))
+    return exploded.groupBy("window", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def start_hourly(lines: DataFrame, out: str, late_out: str, checkpoint: str, available_now: bool = True,
@@ -155,5 +135,6 @@ def start_hourly(lines: DataFrame, out: str, late_out: str, checkpoint: str, ava
 
 
 def current_hourly(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).groupBy("window_start", "word").agg(F.max("n").alias("n"))
+    counts = spark.read.parquet(out).select(F.col("window.start").alias("window_start"), "word", "n")
+    return counts.groupBy("window_start", "word").agg(F.max("n").alias("n"))
 

@@ -123,3 +123,13 @@ def test_ordered_sink_across_many_part_files(spark):
     assert len(glob.glob(os.path.join(out, "part-*"))) > 1
     got = [line.rsplit("\t", 1)[0] for line in _read_parts(out).split("\n")[:-1]]
     assert got == sorted(keys, key=lambda s: s.encode("utf-8"))
+
+
+def test_title_line_stays_apart_from_data(spark, tmp_path):
+    from linework.sources.sinks import kv_text_sink, read_kv_text
+
+    for name, rows in {"one": [("k", "v"), ("a", "b")], "none": [], "like": [("a", "b"), ("a", "b")]}.items():
+        df = spark.createDataFrame(rows, "k string, v string").coalesce(1)
+        kv_text_sink(df, f"{tmp_path}/{name}", "k", "v", header=("a", "b"))
+        assert sorted(map(tuple, read_kv_text(spark, f"{tmp_path}/{name}", skip_header=True).collect())) == sorted(rows)
+        assert spark.read.text(f"{tmp_path}/{name}").count() == len(rows) + 1

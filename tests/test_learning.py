@@ -143,3 +143,19 @@ def test_median_score_within_rank_error(spark, data_dir):
         last = first + vals.count(got[name]) - 1
         slack = max(1, 0.01 * c)
         assert first - slack <= target <= last + slack
+
+
+def test_every_file_of_a_chain_is_paired_with_a_neighbour(spark):
+    words = [f"w{i}" for i in range(260)]
+    rows = [(f"d{k}", " ".join(words[k * 12 : k * 12 + 200])) for k in range(5)] + [("e", "quite another text")]
+    df = spark.createDataFrame(rows, "doc string, line string")
+    got = {r["doc"]: r for r in near_copies.near_copies(near_copies.shingles(df)).collect()}
+    assert set(got) == {"d1", "d2", "d3", "d4"}
+    assert all(r["similarity"] >= 0.5 for r in got.values())
+
+
+def test_file_of_common_words_only_keeps_a_vector(spark):
+    tf = spark.createDataFrame([("a", "the", 2), ("b", "the", 1), ("b", "sea", 1)], "doc string, word string, tf long")
+    vectors = learn.unit_vectors(tf)
+    assert {r["doc"] for r in vectors.collect()} == {"a", "b"}
+    assert learn.kmeans(vectors, 2).count() == 2

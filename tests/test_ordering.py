@@ -52,3 +52,12 @@ def test_positions_are_exact(spark, vals):
     for v in set(vals):
         first = s.index(v) + 1
         assert got[v] == (s.count(v), first, first + s.count(v) - 1)
+
+
+def test_frequent_value_is_spread_evenly_and_stays_in_order(spark):
+    vals = [7] * 20_000 + list(range(20_000))
+    df = spark.createDataFrame([(v,) for v in vals], "value int").repartition(5)
+    for rows in (ordering.sort_and_number(df, "value"), ordering.global_sort(df, "value")):
+        parts = rows.rdd.map(lambda r: r["value"]).glom().collect()
+        assert [v for part in parts for v in part] == sorted(vals)
+        assert max(map(len, parts)) <= 1.05 * len(vals) / len(parts)

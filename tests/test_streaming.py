@@ -91,3 +91,39 @@ def test_running_score_average(spark):
     got = sorted(tuple(r) for r in running.current_score_average(spark, out).collect())
     assert got == [("ana", 2, 87), ("bo", 2, -3)]
     assert [r["line_id"] for r in spark.read.parquet(rej).collect()] == [3]
+
+
+def test_lines_out_of_arrival_order_are_counted_and_seen(spark):
+    base = tempfile.mkdtemp()
+    src = os.path.join(base, "src")
+    _write(spark, src, [_row(1, "new year", 600, 0)])
+    start = {
+        "wc": lambda s, b: running.start_word_count(s, f"{b}/out", f"{b}/ck"),
+        "fs": lambda s, b: first_seen.start_first_seen(s, f"{b}/out", f"{b}/ck"),
+    }
+    for batch in ([], [_row(2, "old news", 5, 1), _row(3, "new year", 6, 1)]):
+        if batch:
+            _write(spark, src, batch)
+        for name, run in start.items():
+            _run(run(running.read_line_stream(spark, src, SCHEMA), os.path.join(base, name)))
+    assert dict(tuple(r) for r in running.current_word_count(spark, f"{base}/wc/out").collect()) == {
+        "new": 2, "year": 2, "old": 1, "news": 1}
+    assert sorted((r["line"], r["first_line_id"]) for r in first_seen.first_seen(spark, f"{base}/fs/out").collect()) == [
+        ("new year", 1), ("old news", 2)]
+
+
+def test_line_exactly_one_hour_late_counts_and_closed_hours_leave_the_state(spark):
+    base = tempfile.mkdtemp()
+    src, out, late, ck = (os.path.join(base, x) for x in ("src", "out", "late", "ck"))
+    batches = [[_row(10 * h, f"hour{h}", 60 * h, 0)] for h in range(8)] + [[_row(99, "boundary", 60 * 7 - 60, 60)]]
+    state = []
+    for batch in batches:
+        _write(spark, src, batch)
+        counts, side = running.start_hourly(running.read_line_stream(spark, src, SCHEMA), out, late, ck)
+        _run(counts)
+        _run(side)
+        state.append(sum(o["numRowsTotal"] for o in counts.lastProgress["stateOperators"]))
+    got = {r["word"]: r["n"] for r in running.current_hourly(spark, out).collect()}
+    assert got == {f"hour{h}": 1 for h in range(8)} | {"boundary": 1}
+    assert max(state) < 2 * len(batches) - 4
+    assert spark.read.parquet(late).isEmpty()
