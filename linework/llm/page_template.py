@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,8 +114,8 @@ def _parsed(html: str | None) -> _Page:
     return page
 
 
-def article_text(html: str | None, template: frozenset[str] = frozenset()) -> str:
-    """The article's blocks, parted by an empty line; ``template`` holds texts that are not its own.
+def article_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
+    """The article's blocks, parted by an empty line; ``template`` holds marks of texts that are not its own.
 
     Without an article element all blocks count that are not set aside. A template never
     takes all of an article: then its texts stay.
@@ -122,51 +123,53 @@ def article_text(html: str | None, template: frozenset[str] = frozenset()) -> st
     blocks = [b for b in _parsed(html).blocks if not b[1]]
     if any(b[0] for b in blocks):
         blocks = [b for b in blocks if b[0]]
-    own = [text for *_, text in blocks if text not in template]
+    own = [text for *_, text in blocks if not template or _mark(text) not in template]
     return "\n\n".join(own or [text for *_, text in blocks])
 
 
+def _mark(token: str) -> int:
+    """A token as a signed 64-bit number."""
+    return xxhash.xxh64_intdigest(token.encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
 def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row for each different token of a page: markup by its path, texts as they are."""
     for batch in batches:
         rows = []
-        for host, page_hash, html in zip(batch["host"], batch["page_hash"], batch["html"], strict=True):
-            page = _parsed(html)
-            texts = [text for _, aside, _, text in page.blocks if not aside]
+        for host, page, html in zip(batch["host"], batch["page"], batch["html"], strict=True):
+            parsed = _parsed(html)
+            texts = [text for _, aside, _, text in parsed.blocks if not aside]
             place = {text: at for at, text in reversed([*enumerate(texts)])}
-            rows += [(host, page_hash, tag, n, -1) for tag, n in page.tags.items()]
-            rows += [(host, page_hash, text, n, place[text]) for text, n in Counter(texts).items()]
-        yield pd.DataFrame(rows, columns=["host", "page_hash", "token", "n", "place"])
+            rows += [(host, page, _mark(tag), n, -1) for tag, n in parsed.tags.items()]
+            rows += [(host, page, _mark(text), n, place[text]) for text, n in Counter(texts).items()]
+        yield pd.DataFrame(rows, columns=["host", "page", "token", "n", "place"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``[host, texts]``: the fixed texts of each host's template, for hosts that have any.
+    """``[host, texts]``: marks of the fixed texts of each host's template, for hosts that have any.
 
     ``pages`` holds ``host`` and ``html``. Pages delivered twice count once, and hosts
     with fewer than ``MIN_PAGES`` different pages have no template.
     """
-    different = pages.filter("host is not null and html is not null").withColumn("page_hash", F.xxhash64("html"))
-    seen = different.groupBy("host").agg(F.approx_count_distinct("page_hash").alias("n_pages")).filter(f"n_pages >= {MIN_PAGES}")
-    different = different.join(seen.select("host"), "host", "left_semi")
-    tokens = different.mapInPandas(_tokens, "host string, page_hash long, token string, n int, place int")
-    tokens = tokens.withColumn("token_hash", F.xxhash64("token"))
+    named = pages.filter("host is not null and html is not null").withColumn("page", F.xxhash64("html"))
+    hosts = named.groupBy("host").agg(F.approx_count_distinct("page").alias("n_pages")).filter(f"n_pages >= {MIN_PAGES}")
+    tokens = named.select("host", "page", "html").mapInPandas(_tokens, "host string, page long, token long, n int, place int")
     # The same page delivered again adds its hash again, for all of its tokens alike.
-    vector = F.sum(F.xxhash64("page_hash", "n").cast("decimal(38,0)"))
-    classes = tokens.groupBy("host", "token_hash").agg(
-        vector.alias("vector"),
+    classes = tokens.groupBy("host", "token").agg(
+        F.sum(F.shiftright(F.xxhash64("page", "n"), 24)).alias("vector"),
+        F.count(F.lit(1)).alias("on_pages"),
         F.max("n").alias("most"),
         F.min("place").alias("first_place"),
         F.max("place").alias("last_place"),
-        F.max(F.when(F.col("place") >= 0, F.col("token"))).alias("text"),
     )
-    classes = materialize(classes.filter("most = 1"), "token-classes")
-    frame = classes.filter(F.col("token_hash") == F.xxhash64(F.lit("<html"))).select("host", "vector")
+    classes = materialize(classes.filter(f"most = 1 and on_pages >= {MIN_PAGES}"), "token-classes")
+    frame = classes.filter(F.col("token") == _mark("<html")).join(hosts, "host").select("host", "vector", "on_pages")
     # Texts of the frame's class stand once on every page. If one always stands before
     # another, both its first and its last place on any page come first.
-    fixed = classes.filter("text is not null").join(frame, ["host", "vector"])
+    fixed = classes.filter("first_place >= 0").join(frame, ["host", "vector", "on_pages"])
     in_order = Window.partitionBy("host").orderBy("first_place", "last_place")
     valid = fixed.withColumn("before", F.lag("last_place").over(in_order)).filter("before is null or before <= last_place")
-    return valid.groupBy("host").agg(F.collect_set("text").alias("texts"))
+    return valid.groupBy("host").agg(F.collect_set("token").alias("texts"))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

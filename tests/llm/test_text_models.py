@@ -122,4 +122,4 @@ def test_page_text_without_template(spark):
 
 
 def test_template_never_takes_the_whole_article():
-    assert page_template.article_text("<article><p>Same</p></article>", frozenset(["Same"])) == "Same"
+    assert page_template.article_text("<article><p>Same</p></article>", frozenset([page_template._mark("Same")])) == "Same"
