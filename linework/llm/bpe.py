@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 WORDS = r" ?[{0}]+|'(?:[stmd]|re|ve|ll)| ?[{1}]+| ?[^{2}{0}{1}]+|[{2}]+(?![^{2}])|[{2}]+"
 #: Up to this code point a text is cut by the faster of two equal patterns.
 LATIN_END = 0x24F
-#: Encoded words and compared pairs that a worker keeps before it starts anew, some 150 MB.
-MAX_WORDS, MAX_PAIRS = 500_000, 200_000
+#: Encoded words and compared pairs that a worker keeps before it starts anew, some 80 MB.
+MAX_WORDS, MAX_PAIRS = 300_000, 100_000
 
 
 def _cutters() -> tuple[Callable, Callable, Callable]:
