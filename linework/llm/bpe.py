@@ -20,7 +20,7 @@ from struct import pack
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 WORDS = r" ?[{0}]+|'(?:[stmd]|re|ve|ll)| ?[{1}]+| ?[^{2}{0}{1}]+|[{2}]+(?![^{2}])|[{2}]+"
 #: Up to this code point a text is cut by the faster of two equal patterns.
 LATIN_END = 0x24F
-#: Encoded words and compared pairs that a worker keeps before it starts anew, some 80 MB.
-MAX_WORDS, MAX_PAIRS = 300_000, 100_000
+#: Encoded words and compared pairs that a worker keeps before it starts anew, some 50 MB.
+MAX_WORDS, MAX_PAIRS = 150_000, 100_000
+#: Texts that are unpacked at once, so that a batch of long texts is held only once.
+SLICE = 256
 
 
 def _cutters() -> tuple[Callable, Callable, Callable]:
@@ -204,6 +206,14 @@ def _load(spec: str) -> BytePairs:
     return BytePairs(spec)
 
 
+def _of_each(values: pa.Array, change: Callable, kind: pa.DataType) -> pa.Array:
+    """``change`` applied to every value, null included."""
+    parts = [
+        pa.array([change(v.as_py()) for v in values.slice(at, SLICE)], kind) for at in range(0, len(values), SLICE)
+    ]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 class Tokenizer:
     """Column functions for one vocabulary file, read by the driver and sent to the tasks."""
 
@@ -217,18 +227,18 @@ class Tokenizer:
         """
         spec = self._spec
 
-        @F.pandas_udf("binary")
-        def encode(texts: pd.Series) -> pd.Series:
-            return texts.map(_load(spec.value).encode)
+        @F.arrow_udf("binary")
+        def encode(texts: pa.Array) -> pa.Array:
+            return _of_each(texts, _load(spec.value).encode, pa.binary())
 
         return encode(text)
 
     def decode(self, ids: Column) -> Column:
         spec = self._spec
 
-        @F.pandas_udf("string")
-        def decode(packed: pd.Series) -> pd.Series:
-            return packed.map(_load(spec.value).decode)
+        @F.arrow_udf("string")
+        def decode(packed: pa.Array) -> pa.Array:
+            return _of_each(packed, _load(spec.value).decode, pa.string())
 
         return decode(ids)
 
@@ -236,10 +246,10 @@ class Tokenizer:
         """Number of tokens of a text, without handing the ids back."""
         spec = self._spec
 
-        @F.pandas_udf("long")
-        def count(texts: pd.Series) -> pd.Series:
+        @F.arrow_udf("long")
+        def count(texts: pa.Array) -> pa.Array:
             encode = _load(spec.value).encode
-            return texts.map(lambda t: len(encode(t)) // 4).astype("int64")
+            return _of_each(texts, lambda t: len(encode(t)) // 4, pa.int64())
 
         return count(text)
 

@@ -16,10 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CONTENT, SOURCES, LANGUAGES = 256, 32, 16
+#: Documents whose texts and features are held at once while they are scored.
+SLICE = 256
 _KINDS = np.zeros((256, 6))
 for _byte in range(256):
     _sign = chr(_byte)
@@ -94,6 +97,11 @@ class QualityModel:
         odds = [v @ w for v, w in zip(x, self.views, strict=True)]
         return _sigmoid(_stacked(odds) @ self.combined), _sigmoid(odds[0]), _sigmoid(odds[1])
 
+    def rate(self, docs: pa.RecordBatch) -> np.ndarray:
+        """Common, text and page score, a row each, of documents with ``text``, ``source`` and ``lang``."""
+        parts = [self.scores(_views(docs.slice(at, SLICE).to_pandas())) for at in range(0, len(docs), SLICE)]
+        return np.concatenate([np.zeros((3, 0)), *parts], axis=1)
+
 
 def _stacked(odds: list[np.ndarray]) -> np.ndarray:
     return np.column_stack([*(np.clip(o, -15, 15) for o in odds), np.ones(len(odds[0]))])
@@ -168,21 +176,22 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Nulls count as empty; other columns are ignored.
     """
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["doc_id", "score", "text_score", "page_score"]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both, text, page = model.scores(_views(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": both, "text_score": text, "page_score": page})
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, model.rate(batch))], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = docs.select("doc_id", "text", "source", "lang")
-    return columns.mapInPandas(score, f"doc_id {kind}, score double, text_score double, page_score double")
+    return columns.mapInArrow(score, f"doc_id {kind}, score double, text_score double, page_score double")
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.2) -> DataFrame:
     """Rows of ``docs`` that score at least ``min_score``, all columns as they were."""
 
-    @F.pandas_udf("double")
-    def score(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(_views(pd.DataFrame({"text": text, "source": source, "lang": lang})))[0])
+    @F.arrow_udf("double")
+    def score(text: pa.Array, source: pa.Array, lang: pa.Array) -> pa.Array:
+        return pa.array(model.rate(pa.RecordBatch.from_arrays([text, source, lang], ["text", "source", "lang"]))[0])
 
     return docs.filter(score(docs["text"], docs["source"], docs["lang"]) >= min_score)
