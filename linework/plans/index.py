@@ -4,47 +4,81 @@ The target table ``[word, doc, tf]`` is kept together with a ledger of the
 ``line_id`` values it already counts. A merge counts only the new lines
 whose id is not in the ledger, adds their counts to the target as an
 upsert by ``(word, doc)`` (a full outer join on the key, so existing rows
-grow and new pairs are inserted), and writes a new version of both. A
-repeated merge of the same lines finds every id in the ledger and changes
-nothing.
+grow and new pairs are inserted). A repeated merge of the same lines finds
+every id in the ledger and changes nothing.
+
+The target is cut into buckets by a hash of the file name, because new lines
+touch few files but most words. A merge writes only the touched buckets and
+appends to the ledger, then writes the list of folders that make up the new
+version. That list comes last, so a merge that breaks off changes nothing, and
+any process that opens the folder goes on from the newest complete version.
+One process may write at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.text import doc_name
 from linework.operators import text
 from linework.plans.corpus import corpus_lines
 from linework.session import materialize, scratch_path
+from linework.sources.fs import names_in, path_exists
 
 DEFAULT_CUTOFF = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+TERMS, IDS = "word string, doc string, tf bigint", "line_id bigint"
+#: The bucket under which a version lists the folders of its ledger.
+LEDGER = -1
 
 
 class TermIndex:
-    """A versioned term-frequency table and its ledger of counted line ids."""
+    """A versioned term-frequency table and its ledger of counted line ids.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``buckets`` counts for a new index and must stay the same for an existing one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 32):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.version = 0
+        self.buckets = buckets
+        self.version = self._newest()
+        #: ``(bucket, path)`` of every folder that belongs to the version.
+        self.parts: list[tuple[int, str]] = []
+        if self.version:
+            listed = spark.read.schema("bucket int, part string").json(self._list_path(self.version))
+            self.parts = [(r["bucket"], r["part"]) for r in listed.collect()]
+
+    def _list_path(self, version: int) -> str:
+        return f"{self.folder}/versions/{version:06d}"
+
+    def _newest(self) -> int:
+        found = sorted(map(int, names_in(self.spark, f"{self.folder}/versions")), reverse=True)
+        return next((v for v in found if path_exists(self.spark, f"{self._list_path(v)}/_SUCCESS")), 0)
 
-    def _paths(self, version: int) -> tuple[str, str]:
-        return f"{self.folder}/v{version:06d}/tf", f"{self.folder}/v{version:06d}/ids"
+    def _read(self, parts: list[str], schema: str) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p}" for p in parts))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("doc"), F.lit(self.buckets)).cast("int")
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self._paths(self.version)[0])
+        return self._read([p for b, p in self.parts if b != LEDGER], TERMS)
 
     def ledger(self) -> DataFrame:
-        return self.spark.read.parquet(self._paths(self.version)[1])
+        return self._read([p for b, p in self.parts if b == LEDGER], IDS)
 
     def build(self, lines: DataFrame) -> None:
-        """Version 1 from ``lines`` (``[line_id, path, line]``)."""
+        """The first version, from ``lines`` (``[line_id, path, line]``)."""
+        if self.version:
+            raise FileExistsError(f"there is an index already: {self.folder}")
         unique = lines.filter(F.col("line").isNotNull()).distinct()
-        self._write(1, _tf(unique), unique.select("line_id"))
+        self._write(_tf(unique), unique, [])
 
     def merge(self, lines: DataFrame) -> None:
         """Add the lines not yet counted; existing (word, doc) rows grow, new ones appear."""
@@ -56,17 +90,26 @@ class TermIndex:
         fresh = materialize(fresh, "term-index-batch")
         if fresh.isEmpty():
             return
+        touched = {r[0] for r in fresh.select(doc_name("path").alias("doc")).select(self._bucket()).distinct().collect()}
+        old = self._read([p for b, p in self.parts if b in touched], TERMS)
         delta = _tf(fresh).withColumnRenamed("tf", "dtf")
-        merged = self.table().join(delta, ["word", "doc"], "full").select(
+        merged = old.join(delta, ["word", "doc"], "full").select(
             "word", "doc", (F.coalesce("tf", F.lit(0)) + F.coalesce("dtf", F.lit(0))).cast("bigint").alias("tf")
         )
-        self._write(self.version + 1, merged, self.ledger().unionByName(fresh.select("line_id")))
-
-    def _write(self, version: int, tf: DataFrame, ids: DataFrame) -> None:
-        tf_path, ids_path = self._paths(version)
-        tf.write.mode("errorifexists").parquet(tf_path)
-        ids.write.mode("errorifexists").parquet(ids_path)
-        self.version = version
+        self._write(merged, fresh, [(b, p) for b, p in self.parts if b not in touched])
+
+    def _write(self, tf: DataFrame, counted: DataFrame, kept: list[tuple[int, str]]) -> None:
+        terms, ids = f"terms-{uuid.uuid4().hex}", f"ids-{uuid.uuid4().hex}"
+        # Rebalancing gives a bucket one file, or several if it is large.
+        bucketed = tf.withColumn("bucket", self._bucket()).hint("rebalance", F.col("bucket"))
+        bucketed.write.partitionBy("bucket").parquet(f"{self.folder}/{terms}")
+        counted.select("line_id").write.parquet(f"{self.folder}/{ids}")
+        written = [n for n in names_in(self.spark, f"{self.folder}/{terms}") if n.startswith("bucket=")]
+        parts = [*kept, *((int(n.split("=")[1]), f"{terms}/{n}") for n in written), (LEDGER, ids)]
+        # A broken list may hold the next number already.
+        version = max([0, *map(int, names_in(self.spark, f"{self.folder}/versions"))]) + 1
+        self.spark.createDataFrame(parts, "bucket int, part string").coalesce(1).write.json(self._list_path(version))
+        self.version, self.parts = version, parts
 
 
 def _tf(lines: DataFrame) -> DataFrame:

@@ -29,3 +29,19 @@ def test_merge_equals_rebuild_and_is_idempotent(spark):
     everything = spark.createDataFrame(before + after, SCHEMA).filter("line is not null").distinct()
     rebuilt = text.term_frequency(everything.select(doc_name("path").alias("doc"), "line"), "doc", "line")
     assert _rows(rebuilt) == first
+
+
+def test_another_process_goes_on_from_the_newest_complete_version(spark, tmp_path):
+    folder = str(tmp_path / "idx")
+    first = TermIndex(spark, folder)
+    first.build(spark.createDataFrame([(1, "/c/a.txt", "red fox"), (2, "/c/b.txt", "fox")], SCHEMA))
+    (tmp_path / "idx" / "versions" / "000002").mkdir()  # a merge that broke off
+    opened = TermIndex(spark, folder)
+    assert opened.version == 1
+    opened.merge(spark.createDataFrame([(3, "/c/a.txt", "red"), (1, "/c/a.txt", "red fox")], SCHEMA))
+    again = TermIndex(spark, folder)
+    assert again.version == 3
+    assert _rows(again.table()) == [("fox", "a.txt", 1), ("fox", "b.txt", 1), ("red", "a.txt", 2)]
+    assert _rows(again.ledger()) == [(1,), (2,), (3,)]
+    untouched = {p for b, p in first.parts if b != -1} & {p for b, p in again.parts}
+    assert len(untouched) == 1
