@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.session import materialize
+
 #: Lengths summed in one group; the groups' own totals are then few.
 BLOCK = 4096
 
 
 def length_histogram(docs: DataFrame, lengths) -> DataFrame:
-    """``[tokens, n_docs]``: documents of each encoded length."""
-    return docs.select(lengths.alias("tokens")).groupBy("tokens").agg(F.count(F.lit(1)).alias("n_docs"))
+    """``[tokens, n_docs]``: documents of each encoded length, stored so that texts are encoded once."""
+    counted = docs.select(lengths.alias("tokens")).groupBy("tokens").agg(F.count(F.lit(1)).alias("n_docs"))
+    return materialize(counted, "length-histogram")
 
 
 def context_totals(histogram: DataFrame) -> DataFrame:
