@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linework.functions.dates import utc_day
 from linework.functions.text import doc_name, has_word, words
 from linework.operators import ordering, sketches, text
 from linework.sources.tables import read_table, unique_by_id
@@ -104,9 +105,7 @@ def word_search_all(spark: SparkSession, root: str, query: Sequence[str] | None
 def word_count_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences per UTC calendar day of writing and word: ``[day, word, n]``."""
     lines = unique_lines(spark, root, ("line_id", "line", "written_at"))
-    # The UTC calendar day, whatever the session's time zone.
-    day = F.expr("date_from_unix_date(CAST(floor(unix_micros(written_at) / 86400000000) AS INT))").alias("day")
-    exploded = lines.select(day, F.explode(words("line")).alias("word"))
+    exploded = lines.select(utc_day("written_at").alias("day"), F.explode(words("line")).alias("word"))
     return exploded.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -115,6 +114,19 @@ def bigram_count(spark: SparkSession, root: str) -> DataFrame:
     return text.bigrams(unique_lines(spark, root))
 
 
+def line_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of each file by length band: ``[path, min_bytes, lines]``.
+
+    Bands start at 0, 1, 2, 4, 8, ... bytes. Very short or very long bands point to
+    truncated or binary files.
+    """
+    size = F.octet_length("line")
+    band = F.when(size == 0, F.lit(0)).otherwise(F.call_function("shiftleft", F.lit(1), F.length(F.bin(size)) - 1)).cast("bigint")
+    # Only the band moves to where copies of a line meet, not the text.
+    lines = corpus_lines(spark, root).filter("line is not null").select("line_id", "path", band.alias("min_bytes"))
+    return unique_by_id(lines).groupBy("path", "min_bytes").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def words_per_lang(spark: SparkSession, root: str) -> DataFrame:
     """Per language code: files, word occurrences and distinct words."""
     files = corpus_files(spark, root).select("path", "lang")
@@ -237,25 +249,25 @@ def line_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: in
 # ------------------------------------------------------------------ DuckDB statements of the results
 # Each states, over views named like the tables, what a query above returns.
 
-_UNIQUE = "(SELECT DISTINCT line_id, path, line, written_at FROM corpus_lines WHERE line IS NOT NULL)"
-_WORD_RE = r"'[^ \t\n\r\f]+'"
+UNIQUE_LINES_SQL = "(SELECT DISTINCT line_id, path, byte_offset, line, written_at FROM corpus_lines WHERE line IS NOT NULL)"
+WORD_SQL = r"'[^ \t\n\r\f]+'"
 
 WORD_COUNT_SQL = f"""
 SELECT word, count(*) AS n
-FROM (SELECT unnest(regexp_extract_all(line, {_WORD_RE})) AS word FROM {_UNIQUE})
+FROM (SELECT unnest(regexp_extract_all(line, {WORD_SQL})) AS word FROM {UNIQUE_LINES_SQL})
 GROUP BY word
 """
 
 TOKENIZE_LINES_SQL = f"""
 SELECT line_id, CAST(unnest(generate_series(1, len(w))) AS INTEGER) AS pos, unnest(w) AS word
-FROM (SELECT line_id, regexp_extract_all(line, {_WORD_RE}) AS w FROM {_UNIQUE})
+FROM (SELECT line_id, regexp_extract_all(line, {WORD_SQL}) AS w FROM {UNIQUE_LINES_SQL})
 WHERE len(w) > 0
 """
 
 TERM_FREQUENCY_SQL = f"""
 SELECT word, doc, count(*) AS tf
-FROM (SELECT regexp_extract(path, '[^/]*$') AS doc, unnest(regexp_extract_all(line, {_WORD_RE})) AS word
-      FROM {_UNIQUE})
+FROM (SELECT regexp_extract(path, '[^/]*$') AS doc, unnest(regexp_extract_all(line, {WORD_SQL})) AS word
+      FROM {UNIQUE_LINES_SQL})
 GROUP BY word, doc
 """
 
@@ -266,7 +278,7 @@ FROM ({TERM_FREQUENCY_SQL}) GROUP BY word
 
 DOCUMENT_FREQUENCY_SQL = f"""
 SELECT word, count(DISTINCT path) AS df
-FROM (SELECT path, unnest(regexp_extract_all(line, {_WORD_RE})) AS word FROM {_UNIQUE})
+FROM (SELECT path, unnest(regexp_extract_all(line, {WORD_SQL})) AS word FROM {UNIQUE_LINES_SQL})
 GROUP BY word
 """
 
@@ -278,6 +290,11 @@ SELECT tf.word, tf.doc, tf.tf, d.df, tf.tf * ln(n.n / d.df) AS tfidf
 FROM tf JOIN d USING (word), n
 """
 
+LINE_LENGTH_HISTOGRAM_SQL = f"""
+SELECT path, CASE WHEN b = 0 THEN 0 ELSE CAST(2 ** floor(log2(b)) AS BIGINT) END AS min_bytes, count(*) AS lines
+FROM (SELECT path, octet_length(encode(line)) AS b FROM {UNIQUE_LINES_SQL}) GROUP BY ALL
+"""
+
 TOP_WORDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
 FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 100
@@ -298,20 +315,20 @@ GROUP BY doc HAVING count(*) = (SELECT count(*) FROM q)
 
 WORD_COUNT_BY_DAY_SQL = f"""
 SELECT CAST(timezone('UTC', written_at) AS DATE) AS day, word, count(*) AS n
-FROM (SELECT written_at, unnest(regexp_extract_all(line, {_WORD_RE})) AS word FROM {_UNIQUE})
+FROM (SELECT written_at, unnest(regexp_extract_all(line, {WORD_SQL})) AS word FROM {UNIQUE_LINES_SQL})
 GROUP BY day, word
 """
 
 BIGRAM_COUNT_SQL = f"""
 SELECT w[i] AS first, w[i + 1] AS second, count(*) AS n
 FROM (SELECT w, unnest(generate_series(1, len(w) - 1)) AS i
-      FROM (SELECT regexp_extract_all(line, {_WORD_RE}) AS w FROM {_UNIQUE}) WHERE len(w) >= 2)
+      FROM (SELECT regexp_extract_all(line, {WORD_SQL}) AS w FROM {UNIQUE_LINES_SQL}) WHERE len(w) >= 2)
 GROUP BY first, second
 """
 
 WORDS_PER_LANG_SQL = f"""
-WITH t AS (SELECT f.lang, unnest(regexp_extract_all(u.line, {_WORD_RE})) AS word
-           FROM {_UNIQUE} u JOIN corpus_files f USING (path)),
+WITH t AS (SELECT f.lang, unnest(regexp_extract_all(u.line, {WORD_SQL})) AS word
+           FROM {UNIQUE_LINES_SQL} u JOIN corpus_files f USING (path)),
      s AS (SELECT lang, count(*) AS words, count(DISTINCT word) AS distinct_words FROM t GROUP BY lang)
 SELECT f.lang, count(*) AS files, coalesce(max(s.words), 0) AS words,
        coalesce(max(s.distinct_words), 0) AS distinct_words
@@ -320,7 +337,7 @@ FROM corpus_files f LEFT JOIN s USING (lang) GROUP BY f.lang
 
 TOPIC_KEYWORDS_SQL = f"""
 WITH c AS (SELECT f.topic, word, count(*) AS n
-           FROM (SELECT path, unnest(regexp_extract_all(line, {_WORD_RE})) AS word FROM {_UNIQUE}) u
+           FROM (SELECT path, unnest(regexp_extract_all(line, {WORD_SQL})) AS word FROM {UNIQUE_LINES_SQL}) u
            JOIN corpus_files f USING (path) WHERE f.topic IS NOT NULL GROUP BY f.topic, word)
 SELECT topic, rank, word, n FROM (
   SELECT topic, CAST(row_number() OVER (PARTITION BY topic ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
@@ -330,11 +347,11 @@ SELECT topic, rank, word, n FROM (
 DISTINCT_LINES_SQL = "SELECT DISTINCT line FROM corpus_lines WHERE line IS NOT NULL"
 
 LINE_OCCURRENCES_SQL = f"""
-SELECT line, count(*) AS n, count(DISTINCT path) AS files FROM {_UNIQUE} GROUP BY line
+SELECT line, count(*) AS n, count(DISTINCT path) AS files FROM {UNIQUE_LINES_SQL} GROUP BY line
 """
 
 SORT_LINES_SQL = f"""
-SELECT row_number() OVER (ORDER BY line) AS pos, line FROM {_UNIQUE}
+SELECT row_number() OVER (ORDER BY line) AS pos, line FROM {UNIQUE_LINES_SQL}
 """
 
 FILE_SUMMARY_SQL = r"""

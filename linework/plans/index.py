@@ -12,7 +12,7 @@ touch few files but most words. A merge writes only the touched buckets and
 appends to the ledger, then writes the list of folders that make up the new
 version. That list comes last, so a merge that breaks off changes nothing, and
 any process that opens the folder goes on from the newest complete version.
-One process may write at a time.
+Files that left the corpus are taken out the same way. One process may write at a time.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from linework.functions.text import doc_name
 from linework.operators import text
-from linework.plans.corpus import corpus_lines
+from linework.plans.corpus import UNIQUE_LINES_SQL, WORD_SQL, corpus_lines
 from linework.session import materialize, scratch_path
 from linework.sources.fs import names_in, path_exists
 
@@ -38,11 +38,13 @@ LEDGER = -1
 class TermIndex:
     """A versioned term-frequency table and its ledger of counted line ids.
 
-    ``buckets`` counts for a new index and must stay the same for an existing one.
+    Files go by the last part of their path, or by the whole path if ``by_path``. This
+    and ``buckets`` must stay the same for an existing index.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 32):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 32, by_path: bool = False):
         self.spark = spark
+        self.doc = F.col("path") if by_path else doc_name("path")
         self.folder = folder.rstrip("/")
         self.buckets = buckets
         self.version = self._newest()
@@ -78,7 +80,7 @@ class TermIndex:
         if self.version:
             raise FileExistsError(f"there is an index already: {self.folder}")
         unique = lines.filter(F.col("line").isNotNull()).distinct()
-        self._write(_tf(unique), unique, [])
+        self._write(self._count(unique), unique, [])
 
     def merge(self, lines: DataFrame) -> None:
         """Add the lines not yet counted; existing (word, doc) rows grow, new ones appear."""
@@ -90,32 +92,47 @@ class TermIndex:
         fresh = materialize(fresh, "term-index-batch")
         if fresh.isEmpty():
             return
-        touched = {r[0] for r in fresh.select(doc_name("path").alias("doc")).select(self._bucket()).distinct().collect()}
+        touched = {r[0] for r in fresh.select(self.doc.alias("doc")).select(self._bucket()).distinct().collect()}
         old = self._read([p for b, p in self.parts if b in touched], TERMS)
-        delta = _tf(fresh).withColumnRenamed("tf", "dtf")
+        delta = self._count(fresh).withColumnRenamed("tf", "dtf")
         merged = old.join(delta, ["word", "doc"], "full").select(
             "word", "doc", (F.coalesce("tf", F.lit(0)) + F.coalesce("dtf", F.lit(0))).cast("bigint").alias("tf")
         )
         self._write(merged, fresh, [(b, p) for b, p in self.parts if b not in touched])
 
-    def _write(self, tf: DataFrame, counted: DataFrame, kept: list[tuple[int, str]]) -> None:
+    def remove(self, docs: DataFrame) -> None:
+        """Take out all rows of the files in ``docs`` (``[doc]``); a repeated call changes nothing.
+
+        The ledger keeps their lines, so a late copy does not bring a file back.
+        """
+        gone = materialize(docs.select("doc").distinct(), "removed-files")
+        held = self.table().join(gone, "doc", "left_semi")
+        touched = {r[0] for r in held.select(self._bucket()).distinct().collect()}
+        if touched:
+            old = self._read([p for b, p in self.parts if b in touched], TERMS)
+            self._write(old.join(gone, "doc", "left_anti"), None, [(b, p) for b, p in self.parts if b not in touched])
+
+    def _count(self, lines: DataFrame) -> DataFrame:
+        return text.term_frequency(lines.select(self.doc.alias("doc"), "line"), "doc", "line")
+
+    def _write(self, tf: DataFrame, counted: DataFrame | None, kept: list[tuple[int, str]]) -> None:
         terms, ids = f"terms-{uuid.uuid4().hex}", f"ids-{uuid.uuid4().hex}"
-        # Rebalancing gives a bucket one file, or several if it is large.
+        # Rebalancing gives a bucket one file, or several if it is large. Sorted words let
+        # a lookup skip most of a file.
         bucketed = tf.withColumn("bucket", self._bucket()).hint("rebalance", F.col("bucket"))
+        bucketed = bucketed.sortWithinPartitions("bucket", "word")
         bucketed.write.partitionBy("bucket").parquet(f"{self.folder}/{terms}")
-        counted.select("line_id").write.parquet(f"{self.folder}/{ids}")
         written = [n for n in names_in(self.spark, f"{self.folder}/{terms}") if n.startswith("bucket=")]
-        parts = [*kept, *((int(n.split("=")[1]), f"{terms}/{n}") for n in written), (LEDGER, ids)]
+        parts = [*kept, *((int(n.split("=")[1]), f"{terms}/{n}") for n in written)]
+        if counted is not None:
+            counted.select("line_id").write.parquet(f"{self.folder}/{ids}")
+            parts.append((LEDGER, ids))
         # A broken list may hold the next number already.
         version = max([0, *map(int, names_in(self.spark, f"{self.folder}/versions"))]) + 1
         self.spark.createDataFrame(parts, "bucket int, part string").coalesce(1).write.json(self._list_path(version))
         self.version, self.parts = version, parts
 
 
-def _tf(lines: DataFrame) -> DataFrame:
-    return text.term_frequency(lines.select(doc_name("path").alias("doc"), "line"), "doc", "line")
-
-
 def index_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                  folder: str | None = None) -> DataFrame:
     """Build the index from lines arrived before ``cutoff``, merge the rest: ``[word, doc, tf]``."""
@@ -125,3 +142,23 @@ def index_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_C
     idx.build(lines.filter(F.col("arrived_at") < c).drop("arrived_at"))
     idx.merge(lines.filter(F.col("arrived_at") >= c).drop("arrived_at"))
     return idx.table()
+
+
+def index_expiry_job(spark: SparkSession, root: str, before: dt.datetime = DEFAULT_CUTOFF,
+                     folder: str | None = None) -> DataFrame:
+    """Take files whose last line arrived before ``before`` out of the stored index: ``[word, path, tf]``."""
+    lines = corpus_lines(spark, root)
+    idx = TermIndex(spark, folder or scratch_path(spark, "path-index"), by_path=True)
+    if not idx.version:
+        idx.build(lines.select("line_id", "path", "line"))
+    last = lines.groupBy(F.col("path").alias("doc")).agg(F.max("arrived_at").alias("last"))
+    idx.remove(last.filter(F.col("last") < F.lit(before).cast("timestamp")))
+    return idx.table().select("word", F.col("doc").alias("path"), "tf")
+
+
+INDEX_EXPIRY_SQL = f"""
+SELECT word, path, count(*) AS tf
+FROM (SELECT path, unnest(regexp_extract_all(line, {WORD_SQL})) AS word FROM {UNIQUE_LINES_SQL})
+WHERE path IN (SELECT path FROM corpus_lines GROUP BY path HAVING max(arrived_at) >= TIMESTAMPTZ '2026-02-01 00:00:00+00')
+GROUP BY word, path
+"""

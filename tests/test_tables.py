@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from linework.plans import corpus, kin, lines, numbers, scores, sites
+from linework.plans import corpus, index, kin, line_store, lines, names, numbers, scores, search, sites
 
 CASES = {
     "tokenize_lines": (corpus.tokenize_lines, corpus.TOKENIZE_LINES_SQL),
@@ -55,6 +55,14 @@ CASES = {
     "site_key_summary": (sites.site_key_summary, sites.SITE_KEY_SUMMARY_SQL),
     "union_distinct": (lines.union_distinct, lines.UNION_DISTINCT_SQL),
     "drop_header_rows": (lines.drop_header_rows, lines.DROP_HEADER_ROWS_SQL),
+    "line_length_histogram": (corpus.line_length_histogram, corpus.LINE_LENGTH_HISTOGRAM_SQL),
+    "posting_lookup": (search.posting_lookup, search.POSTING_LOOKUP_SQL),
+    "boolean_search": (search.boolean_search, search.BOOLEAN_SEARCH_SQL),
+    "ranked_search": (search.ranked_search, search.RANKED_SEARCH_SQL),
+    "phrase_search": (search.phrase_search, search.PHRASE_SEARCH_SQL),
+    "name_spelling_map": (names.name_spelling_map, names.NAME_SPELLING_MAP_SQL),
+    "corpus_table_job": (line_store.corpus_table_job, line_store.CORPUS_TABLE_SQL),
+    "index_expiry_job": (index.index_expiry_job, index.INDEX_EXPIRY_SQL),
 }
 
 TABLES = ("corpus_files", "corpus_lines", "number_lines", "score_lines", "kin_lines", "site_lines")
