@@ -1,12 +1,16 @@
 """Main text of web pages, by deducing each site's page template.
 
-Pages of one host share a template. Its tokens, markup and fixed texts alike, occur
-equally often on each page, so tokens with the same occurrence vector over the host's
-pages form an equivalence class. Vectors are compared by an order-free sum of hashes, one
-row per token, so a host with a third of all pages is counted in many tasks. The class of
-the page frame is the outermost template; a class is valid inside it if its tokens keep
-their order on every page. The texts of valid classes are template; what stands between
-template tokens are slots, and the slots inside the article are the page's text.
+Pages of one host share a template. Tokens that occur equally often on each of its pages
+have the same occurrence vector and form an equivalence class. Vectors are compared by an
+order-free sum of hashes, one row per token, so a host with a third of all pages is counted
+in many tasks. The class of the page frame is the outermost template: its texts stand once
+on every page and part the page into slots. The other classes are nested in those slots:
+lines of one type of page, lines that a front page lacks, or lines that stand twice.
+
+A class is valid if its texts keep their order, and a nested text where it fills the same
+slot of enough pages that are otherwise different. An article that a site publishes many
+times over repeats its texts too; on such pages they outweigh what is the page's own, so
+these pages do not count.
 """
 
 from __future__ import annotations
@@ -57,7 +61,7 @@ class _Page(HTMLParser):
         self.open: list[tuple[str, bool]] = []
         self.blocks: list[tuple[bool, bool, str, str]] = []
         self.text: list[str] = []
-        self.tags: Counter[str] = Counter()
+        self.framed = False
 
     def cut(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -81,8 +85,7 @@ class _Page(HTMLParser):
                 self.open.pop()
         named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v.lower())}
         self.open.append((tag, tag in ASIDE or tag not in ("html", "body", "article", "main") and not named.isdisjoint(ASIDE_NAMES)))
-        if tag in BLOCKS:
-            self.tags["<" + "/".join(n for n, _ in self.open if n in BLOCKS)] += 1
+        self.framed |= tag == "html"
 
     def _end_paragraph(self) -> None:
         """A block cannot stand inside a paragraph, so it ends one that was left open."""
@@ -132,44 +135,60 @@ def _mark(token: str) -> int:
     return xxhash.xxh64_intdigest(token.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
+#: The token of the page frame.
+_FRAME = _mark("<html")
+
+
 def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for each different token of a page: markup by its path, texts as they are."""
+    """A row for the frame and for each different text of a page, with its first place and all its characters."""
     for batch in batches:
         rows = []
         for host, page, html in zip(batch["host"], batch["page"], batch["html"], strict=True):
             parsed = _parsed(html)
             texts = [text for _, aside, _, text in parsed.blocks if not aside]
             place = {text: at for at, text in reversed([*enumerate(texts)])}
-            rows += [(host, page, _mark(tag), n, -1) for tag, n in parsed.tags.items()]
-            rows += [(host, page, _mark(text), n, place[text]) for text, n in Counter(texts).items()]
-        yield pd.DataFrame(rows, columns=["host", "page", "token", "n", "place"])
+            if parsed.framed:
+                rows.append((host, page, _FRAME, 1, -1, 0))
+            rows += [(host, page, _mark(text), n, place[text], n * len(text)) for text, n in Counter(texts).items()]
+        yield pd.DataFrame(rows, columns=["host", "page", "token", "n", "place", "size"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``[host, texts]``: marks of the fixed texts of each host's template, for hosts that have any.
+    """``[host, page, texts]``: marks of the template's texts on each page that has any.
 
-    ``pages`` holds ``host`` and ``html``. Pages delivered twice count once, and hosts
-    with fewer than ``MIN_PAGES`` different pages have no template.
+    ``pages`` holds ``host``, ``page`` (a hash of the page) and ``html``. Pages delivered
+    twice count once, and a text is template only if ``MIN_PAGES`` different pages show it.
     """
-    named = pages.filter("host is not null and html is not null").withColumn("page", F.xxhash64("html"))
-    hosts = named.groupBy("host").agg(F.approx_count_distinct("page").alias("n_pages")).filter(f"n_pages >= {MIN_PAGES}")
-    tokens = named.select("host", "page", "html").mapInPandas(_tokens, "host string, page long, token long, n int, place int")
-    # The same page delivered again adds its hash again, for all of its tokens alike.
+    named = pages.filter("host is not null and html is not null").select("host", "page", "html")
+    kind = "host string, page long, token long, n int, place int, size long"
+    tokens = materialize(named.mapInPandas(_tokens, kind).distinct(), "page-tokens")
     classes = tokens.groupBy("host", "token").agg(
         F.sum(F.shiftright(F.xxhash64("page", "n"), 24)).alias("vector"),
         F.count(F.lit(1)).alias("on_pages"),
-        F.max("n").alias("most"),
         F.min("place").alias("first_place"),
         F.max("place").alias("last_place"),
     )
-    classes = materialize(classes.filter(f"most = 1 and on_pages >= {MIN_PAGES}"), "token-classes")
-    frame = classes.filter(F.col("token") == _mark("<html")).join(hosts, "host").select("host", "vector", "on_pages")
-    # Texts of the frame's class stand once on every page. If one always stands before
-    # another, both its first and its last place on any page come first.
-    fixed = classes.filter("first_place >= 0").join(frame, ["host", "vector", "on_pages"])
-    in_order = Window.partitionBy("host").orderBy("first_place", "last_place")
-    valid = fixed.withColumn("before", F.lag("last_place").over(in_order)).filter("before is null or before <= last_place")
-    return valid.groupBy("host").agg(F.collect_set("token").alias("texts"))
+    classes = materialize(classes.filter(f"on_pages >= {MIN_PAGES}"), "token-classes")
+    frame = classes.filter(F.col("token") == _FRAME).select("host", F.struct("vector", "on_pages").alias("frame"))
+    # If one text of a class always stands before another, both its first and its last
+    # place on any page come first.
+    in_order = Window.partitionBy("host", "vector", "on_pages").orderBy("first_place", "last_place")
+    valid = classes.filter("first_place >= 0").withColumn("before", F.lag("last_place").over(in_order))
+    valid = valid.filter("before is null or before <= last_place").join(frame, "host", "left")
+    in_frame = F.coalesce(F.col("frame") == F.struct("vector", "on_pages"), F.lit(False))
+
+    # Each page's texts, with the slot they stand in and the characters of its own and of nested texts.
+    texts = tokens.filter("place >= 0").join(valid.select("host", "token", in_frame.alias("in_frame")), ["host", "token"], "left")
+    page = Window.partitionBy("host", "page")
+    own = F.sum(F.when(F.col("in_frame").isNull(), F.col("size")).otherwise(0)).over(page)
+    nested = F.sum(F.when(~F.col("in_frame"), F.col("size")).otherwise(0)).over(page)
+    slot = F.sum(F.when(F.col("in_frame"), 1).otherwise(0)).over(page.orderBy("place"))
+    texts = texts.select("host", "page", "token", "in_frame", slot.alias("slot"), (own >= nested).alias("differs"))
+    texts = materialize(texts.filter("in_frame is not null"), "repeated-texts")
+    shown = texts.filter("not in_frame and differs").groupBy("host", "token", "slot").count().filter(f"count >= {MIN_PAGES}")
+    nested_texts = texts.filter("not in_frame").join(shown, ["host", "token", "slot"], "left_semi")
+    fixed = texts.filter("in_frame").select("host", "page", "token").union(nested_texts.select("host", "page", "token"))
+    return fixed.groupBy("host", "page").agg(F.collect_set("token").alias("texts"))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -182,8 +201,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     readable host is read without a template. Other columns are ignored.
     """
     rows = pages.select("page_id", "url", "html", F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)).alias("host"))
-    rows = rows.withColumn("host", F.when(F.col("host") != "", F.col("host")))
-    templates = materialize(site_templates(rows.select("host", "html")), "site-templates")
+    rows = rows.withColumn("host", F.when(F.col("host") != "", F.col("host"))).withColumn("page", F.xxhash64("html"))
+    templates = materialize(site_templates(rows), "site-templates")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -194,6 +213,6 @@ def extract_articles(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "texts").mapInPandas(
+    return rows.join(templates, ["host", "page"], "left").select("page_id", "url", "html", "texts").mapInPandas(
         extract, f"page_id {kind}, url string, text string"
     )

@@ -121,5 +121,28 @@ def test_page_text_without_template(spark):
     assert found[20].endswith("Share this story") and (found[21], found[22], found[23]) == ("", "", "a\n\nb")
 
 
+def test_texts_of_nested_templates_are_left_out(spark):
+    """A line that one page lacks, one that stands twice and one of a single type of page; all made up."""
+    story = "<html><body><article><p>Follow us</p><p>{own}</p>{lines}<p>Follow us</p></article></body></html>"
+    rows, want = [], {}
+    for i in range(24):
+        own = f"Story number {i} tells at some length what happened on day {i}"
+        lines = "<p>Share this story</p>" * (i > 0) + "<p>Recipe of the week</p>" * (i % 2)
+        rows.append((i, f"http://site.example/{i}", story.format(own=own, lines=lines)))
+        want[i] = own
+    # An article published ten times, each time with another last line, keeps its texts.
+    copied = ["The council met on Monday and spoke about the bridge", "It will be closed until the end of the year"]
+    for i in range(30, 40):
+        own = "</p><p>".join([*copied, f"Edition {i}"])
+        rows.append((i, f"http://site.example/{i}", story.format(own=own, lines="<p>Share this story</p>")))
+        want[i] = "\n\n".join([*copied, f"Edition {i}"])
+    # One page delivered again and again tells nothing about a template.
+    again = story.format(own="Only page", lines="<p>Second line</p>")
+    rows += [(i, "http://again.example/", again) for i in range(50, 60)]
+    want |= dict.fromkeys(range(50, 60), "Follow us\n\nOnly page\n\nSecond line\n\nFollow us")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_template.extract_articles(pages).collect()} == want
+
+
 def test_template_never_takes_the_whole_article():
     assert page_template.article_text("<article><p>Same</p></article>", frozenset([page_template._mark("Same")])) == "Same"
