@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 
 from linework.session import materialize
 
-#: Pages of a host, all different, from which a template can be told from chance.
-MIN_PAGES = 8
+#: Different pages of a host from which the texts on all of them are its template. Of three
+#: pages drawn from a host, 2 in 10,000 share a text of their articles by chance, of four none.
+MIN_PAGES = 4
+#: Different pages that must show a nested text; a host with many pages repeats more by chance.
+MIN_NESTED_PAGES = 8
 
 #: Elements that hold no text of their own.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -157,7 +160,8 @@ def site_templates(pages: DataFrame) -> DataFrame:
     """``[host, page, texts]``: marks of the template's texts on each page that has any.
 
     ``pages`` holds ``host``, ``page`` (a hash of the page) and ``html``. Pages delivered
-    twice count once, and a text is template only if ``MIN_PAGES`` different pages show it.
+    twice count once. A host needs ``MIN_PAGES`` different pages to have a template, and a
+    text that is not on all of them ``MIN_NESTED_PAGES``.
     """
     named = pages.filter("host is not null and html is not null").select("host", "page", "html")
     kind = "host string, page long, token long, n int, place int, size long"
@@ -176,16 +180,18 @@ def site_templates(pages: DataFrame) -> DataFrame:
     valid = classes.filter("first_place >= 0").withColumn("before", F.lag("last_place").over(in_order))
     valid = valid.filter("before is null or before <= last_place").join(frame, "host", "left")
     in_frame = F.coalesce(F.col("frame") == F.struct("vector", "on_pages"), F.lit(False))
+    valid = valid.select("host", "token", "on_pages", in_frame.alias("in_frame")).filter(f"in_frame or on_pages >= {MIN_NESTED_PAGES}")
 
     # Each page's texts, with the slot they stand in and the characters of its own and of nested texts.
-    texts = tokens.filter("place >= 0").join(valid.select("host", "token", in_frame.alias("in_frame")), ["host", "token"], "left")
+    texts = tokens.filter("place >= 0").join(valid.drop("on_pages"), ["host", "token"], "left")
     page = Window.partitionBy("host", "page")
     own = F.sum(F.when(F.col("in_frame").isNull(), F.col("size")).otherwise(0)).over(page)
     nested = F.sum(F.when(~F.col("in_frame"), F.col("size")).otherwise(0)).over(page)
     slot = F.sum(F.when(F.col("in_frame"), 1).otherwise(0)).over(page.orderBy("place"))
     texts = texts.select("host", "page", "token", "in_frame", slot.alias("slot"), (own >= nested).alias("differs"))
     texts = materialize(texts.filter("in_frame is not null"), "repeated-texts")
-    shown = texts.filter("not in_frame and differs").groupBy("host", "token", "slot").count().filter(f"count >= {MIN_PAGES}")
+    shown = texts.filter("not in_frame and differs").groupBy("host", "token", "slot").count()
+    shown = shown.filter(f"count >= {MIN_NESTED_PAGES}")
     nested_texts = texts.filter("not in_frame").join(shown, ["host", "token", "slot"], "left_semi")
     fixed = texts.filter("in_frame").select("host", "page", "token").union(nested_texts.select("host", "page", "token"))
     return fixed.groupBy("host", "page").agg(F.collect_set("token").alias("texts"))

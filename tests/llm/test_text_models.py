@@ -113,9 +113,10 @@ PAGE = """<html><head><title>t</title><script>var a="</p>";</script></head><body
 
 def test_page_text_without_template(spark):
     rows = [(i, f"http://site.example/{i}", PAGE.format(i)) for i in range(12)]
+    rows += [(i, "http://four.example/a", PAGE.format(i)) for i in range(30, 34)]
     rows += [(20, "http://small.example/a", PAGE.format(20)), (21, None, None), (22, "no address", ""), (23, "http://s.example", "<p>a<p>b")]
     found = {r.page_id: r.text for r in page_template.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    for i in range(12):
+    for i in [*range(12), *range(30, 34)]:
         # The line that stands on every page of the site belongs to its template.
         assert found[i] == f"Title {i}\n\nFirst & bold text {i}\n\nSecond {i}"
     assert found[20].endswith("Share this story") and (found[21], found[22], found[23]) == ("", "", "a\n\nb")
