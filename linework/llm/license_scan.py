@@ -1,20 +1,21 @@
 """License notices found by an exact set-similarity join with notice templates.
 
 The words of the templates are put in one global order, rarest in the corpus first.
-A block of text can hold enough of a template only if it holds one of the template's
-few rarest words (prefix filter) and has enough different words (length filter);
-while the two are compared in that order, the comparison ends as soon as the words
-still to come cannot make up for those missed (positional filter). What remains is
-compared in full, so every block that reaches the threshold is found.
-
-A template of ``n`` words is compared with blocks of ``2 n`` words that overlap by
-half, so each passage of its length lies whole in one block, however lines wrap.
+A passage can hold enough of a template only if it holds one of the template's few
+rarest words (prefix filter), so only the text around those is read. It must have
+enough different words (length filter); while the two are compared in that order, the
+comparison ends as soon as the words still to come cannot make up for those missed
+(positional filter).
+
+In what remains, a window of ``2 n`` words for a template of ``n`` moves on word by word,
+so a notice is found wherever it starts, however lines wrap and with words put in.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from bisect import bisect
+from collections import Counter, deque
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -76,30 +77,63 @@ class _Template:
         self.needed = math.ceil(share * len(self.order) - 1e-9)
         self.prefix = self.order[: len(self.order) - self.needed + 1]
 
-    def containment(self, block: set[bytes]) -> float:
-        """Share of the template's words in the block; 0 if it cannot reach the threshold."""
+    def may_be_in(self, block: set[bytes]) -> bool:
+        """Whether the block has enough of the template's words."""
         if len(block) < self.needed:
-            return 0.0
+            return False
         missed = 0
         for word in self.order:
             missed += word not in block
             if missed > len(self.order) - self.needed:
-                return 0.0
-        return 1 - missed / len(self.order)
+                return False
+        return True
+
+    def passages(self, text_words: Sequence[bytes], places: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+        """``(words held, first, last)`` for every last word of a passage that holds enough.
+
+        ``places`` are those of the prefix words, in text order. Of the passages with one
+        last word, the shortest that holds the most is given.
+        """
+        reach, own, done = 2 * self.length, set(self.order), 0
+        while done < len(places):
+            start = max(0, places[done] - reach + 1)
+            while done + 1 < len(places) and places[done + 1] - places[done] < 2 * reach:
+                done += 1
+            end = min(len(text_words), places[done] + reach)
+            done += 1
+            if not self.may_be_in(set(text_words[start:end])):
+                continue
+            inside: deque[int] = deque()
+            held: Counter[bytes] = Counter()
+            for at in range(start, end):
+                if text_words[at] not in own:
+                    continue
+                inside.append(at)
+                held[text_words[at]] += 1
+                while inside[0] <= at - reach or held[text_words[inside[0]]] > 1:
+                    gone = text_words[inside.popleft()]
+                    held[gone] -= 1
+                    if not held[gone]:
+                        del held[gone]
+                if len(held) >= self.needed:
+                    yield len(held), inside[0], at
 
 
 def _notices_in(text_words: list[bytes], by_word: Mapping[bytes, list[_Template]]) -> list[dict]:
-    tried, found = set(), []
+    places: dict[_Template, list[int]] = {}
     for at, word in enumerate(text_words):
         for template in by_word.get(word, ()):
-            n = template.length
-            for start in {max(0, at // n - 1) * n, at // n * n}:
-                if (id(template), start) in tried:
-                    continue
-                tried.add((id(template), start))
-                if share := template.containment(set(text_words[start : start + 2 * n])):
-                    end = min(start + 2 * n, len(text_words)) - 1
-                    found.append({"label": template.label, "start": start, "end": end, "containment": share})
+            places.setdefault(template, []).append(at)
+    found = []
+    for template, own_places in places.items():
+        # The fullest passages first, then the shortest; those that overlap one of them are the same notice.
+        taken: list[tuple[int, int]] = []
+        for held, start, end in sorted(template.passages(text_words, own_places), key=lambda p: (-p[0], p[2] - p[1], p[1])):
+            i = bisect(taken, (start, end))
+            if (i and taken[i - 1][1] >= start) or (i < len(taken) and taken[i][0] <= end):
+                continue
+            taken.insert(i, (start, end))
+            found.append({"label": template.label, "start": start, "end": end, "containment": held / len(template.order)})
     return found
 
 
@@ -126,8 +160,8 @@ def scan_licenses(
     """``[doc_id, n_words, places, notices]``, one row per document.
 
     ``places`` lists where the words of a phrase (phrase: label) stand one after
-    another; ``notices`` the blocks holding at least ``min_containment`` of the
-    different words of a template. Both give label, first and last word (from 0) and
+    another; ``notices`` the passages, up to twice as long as a template, that hold at least
+    ``min_containment`` of its different words; of overlapping ones the fullest. Both give label, first and last word (from 0) and
     containment, in text order. Null and empty texts have no words; other columns are
     ignored; an empty table gives an empty result.
     """

@@ -54,7 +54,7 @@ def test_quality_of_documents_without_label(spark, make_docs, odd, no_docs):
     assert quality.keep_good(no_docs, quality.fit_quality(no_docs, labels)).count() == 0
 
 
-def test_license_blocks_match_a_comparison_of_all_blocks(make_docs, odd, no_docs):
+def test_license_notices_match_a_comparison_of_all_windows(make_docs, odd, no_docs):
     rnd = random.Random(3)
     notice = "permission to use copy modify and distribute this fine software is granted"
     own = notice.split()
@@ -64,18 +64,25 @@ def test_license_blocks_match_a_comparison_of_all_blocks(make_docs, odd, no_docs
         at = rnd.randint(0, len(words))
         part = [w if rnd.random() > 0.12 else "changed" for w in own] if rnd.random() < 0.6 else []
         texts.append(" ".join(words[:at] + part + words[at:]))
-    want, n, tokens = set(), len(own), set(own)
-    for i, text in enumerate(texts):
-        words = text.split()
-        for start in range(0, len(words), n):
-            share = len(tokens & set(words[start : start + 2 * n])) / len(tokens)
-            if share >= 0.8:
-                want.add((i, start, round(share, 6)))
+    n, tokens = len(own), set(own)
+
+    def share(words):
+        return len(tokens & set(words)) / len(tokens)
+
     docs = make_docs([(i, t, "s", "en") for i, t in enumerate(texts)])
     found = license_scan.scan_licenses(docs, {"and this": "x"}, {"own": [notice]}, 0.8).collect()
-    assert {(r.doc_id, p["start"], round(p["containment"], 6)) for r in found for p in r.notices} == want
+    assert len(found) == len(texts) and 20 < sum(bool(r.notices) for r in found) < 130
     for r in found:
         words = texts[r.doc_id].split()
+        windows = {start: share(words[start : start + 2 * n]) for start in range(len(words))}
+        full = [start for start, part in windows.items() if part >= 0.8]
+        # Every window that holds enough meets a notice, and the fullest one is given.
+        assert all(any(p["start"] < start + 2 * n and start <= p["end"] for p in r.notices) for start in full)
+        assert max((p["containment"] for p in r.notices), default=0) == pytest.approx(max((windows[s] for s in full), default=0))
+        for p in r.notices:
+            assert p["end"] - p["start"] < 2 * n and p["containment"] >= 0.8
+            assert p["containment"] == pytest.approx(share(words[p["start"] : p["end"] + 1]))
+        assert all(a["end"] < b["start"] for a, b in zip(r.notices, r.notices[1:], strict=False))
         assert r.n_words == len(words)
         assert [p["start"] for p in r.places] == [i for i in range(len(words)) if words[i : i + 2] == ["and", "this"]]
     assert license_scan.scan_licenses(odd, {"one two": "x"}).count() == len(ODD)
@@ -88,6 +95,21 @@ def test_wrapped_notice_is_found(make_docs):
     assert {r.doc_id: {p["label"] for p in r.notices} for r in found.collect()} == {1: {"apache-2"}, 2: set()}
 
 
+def test_edited_notices_are_found_at_every_offset(make_docs):
+    # Notices with words put in, made up for the test.
+    edited = {
+        "mit": "Released under the terms of the MIT License",
+        "apache-2": "Licensed under the terms of the Apache License, Version 2.0",
+        "gpl-3": "licensed under the terms of the GNU General Public License, version 3",
+    }
+    rows = [(100 * k + i, "word " * i + text + " end" * 20, "s", "en") for k, text in enumerate(edited.values()) for i in range(20)]
+    found = license_scan.scan_licenses(make_docs(rows), {"cc by nc": "x"}).collect()
+    labels = list(edited)
+    assert {r.doc_id: [(p["label"], p["start"]) for p in r.notices] for r in found} == {
+        i: [(labels[i // 100], i % 100)] for i, *_ in rows
+    }
+
+
 def test_fingerprints_follow_order_and_edits(spark, odd, no_docs):
     rnd = random.Random(4)
     words = [f"w{rnd.randint(0, 300)}" for _ in range(400)]
