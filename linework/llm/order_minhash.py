@@ -3,7 +3,8 @@
 A text is the sequence of its k-mers, here runs of three words. Each k-mer is numbered by
 its occurrence, so a repeated passage is not the same as a single one. The hashes of these
 numbered k-mers fall into a fixed number of bins; the smallest two of each bin are put
-back in text order and hashed as a pair. Two texts agree in a bin if they share those k-mers
+back in text order and hashed as a pair. A bin with a single k-mer takes the next one from
+the bins after it, in a ring, so short texts keep their order too. Two texts agree in a bin if they share those k-mers
 in the same order, so likeness falls with edit distance, also for moved passages.
 
 A numbered k-mer is one long: 40 bits of hash above 24 bits of position. Sorting them groups
@@ -72,12 +73,11 @@ def with_fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
     def word(i):
         return F.get(F.col(w), i)
 
-    def next_in_bin(i, x):
-        y = F.get(F.col(few), i + 1)
-        return F.when(_bin(y) == _bin(x), y)
+    def next_in_ring(i):
+        return F.when(F.size(few) > 1, F.coalesce(F.get(F.col(few), i + 1), F.get(F.col(few), F.lit(0))))
 
     def pair(x, i):
-        y = next_in_bin(i, x)
+        y = next_in_ring(i)
         later = y.bitwiseAND(F.lit(_POSITION)) >= x.bitwiseAND(F.lit(_POSITION))
         tuple_hash = F.when(y.isNull() | later, F.xxhash64(_hash(x), _hash(y))).otherwise(F.xxhash64(_hash(y), _hash(x)))
         mark = F.shiftleft(_bin(x), 32 - BIN_BITS).bitwiseOR(F.shiftrightunsigned(tuple_hash, 32 + BIN_BITS))

@@ -127,6 +127,17 @@ def test_fingerprints_follow_order_and_edits(spark, odd, no_docs):
     assert order_minhash.with_fingerprint(no_docs, "text", "mark").count() == 0
 
 
+@pytest.mark.parametrize("n", [20, 30])
+def test_short_texts_with_swapped_halves_differ(spark, n):
+    rows = []
+    for i in range(100):
+        words = [f"w{i}x{j}" for j in range(n)]
+        rows.append((" ".join(words), " ".join(words[n // 2 :] + words[: n // 2])))
+    df = spark.createDataFrame(rows, "a string, b string")
+    df = order_minhash.with_fingerprint(order_minhash.with_fingerprint(df, "a", "fa"), "b", "fb")
+    assert 0.1 < df.select(F.avg(order_minhash.likeness(F.col("fa"), F.col("fb")))).first()[0] < 0.45
+
+
 PAGE = """<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><ul><li>Menu</li></ul></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>Title {0}</h1><p>First&nbsp;&amp;   <b>bold<br>text {0}
 <p>Second {0}</p><p>Share this story</p><aside>Aside</aside><form>Form</form>
