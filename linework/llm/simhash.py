@@ -48,15 +48,17 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``[doc_id, fingerprint]`` (the 64 bits as a signed long), one row per document."""
+    """``[doc_id, text_hash, fingerprint]`` (the 64 bits as a signed long), one row per document."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = np.fromiter((text_fingerprint(t.as_py(), shingle_words) for t in batch["text"]), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(marks.view(np.int64))], ["doc_id", "fingerprint"])
+            columns = [batch["doc_id"], batch["text_hash"], pa.array(marks.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "fingerprint"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(of_batches, f"doc_id {kind}, fingerprint long")
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return hashed.mapInArrow(of_batches, f"doc_id {kind}, text_hash long, fingerprint long")
 
 
 def _signed(value: int) -> int:
@@ -95,6 +97,24 @@ def links(marks: DataFrame, max_distance: int) -> DataFrame:
     return found.filter(F.bit_count(differing) <= max_distance).select("a", "b").distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """``[doc_id, text_hash, fingerprint, first]``; ``first`` is the group's smallest ``doc_id`` with its text's hash.
+
+    Fingerprints are linked, not ids, so an id that comes with two texts does not join their groups.
+    """
+    rows = materialize(fingerprints(docs, shingle_words), "fingerprints")
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))).alias("first")
+    marks = materialize(rows.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    pairs = links(marks.filter("first is not null"), max_distance)
+    edges = materialize(pairs.select(F.col("a").alias("child"), F.col("b").alias("parent")), "near-copy-links")
+    linked = components(edges).select(F.col("person").alias("fingerprint"), "family")
+    heads = linked.join(marks, "fingerprint").groupBy("family").agg(F.min("first").alias("head"))
+    of_mark = marks.join(linked.join(heads, "family"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("head", "first").alias("first")
+    )
+    return rows.join(of_mark, "fingerprint")
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``[doc_id, fingerprint, component_id]``, one row per document.
 
@@ -106,27 +126,16 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2)
     its fingerprint but links nothing itself. Copies share a fingerprint and are
     compared once. An empty table gives an empty result.
     """
-    rows = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    marks = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    named = marks.filter("first_id is not null")
-    pairs = links(named, max_distance)
-    edges = (
-        pairs.join(named.withColumnRenamed("fingerprint", "a"), "a").withColumnRenamed("first_id", "child")
-        .join(named.withColumnRenamed("fingerprint", "b"), "b").withColumnRenamed("first_id", "parent")
-        .select("child", "parent")
-    )
-    joined = components(materialize(edges, "near-copy-links")).select(F.col("person").alias("first_id"), F.col("family").alias("component_id"))
-    of_mark = marks.join(joined, "first_id", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
-    return rows.join(of_mark, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    found = _grouped(docs, shingle_words, max_distance)
+    return found.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near copies: the smallest ``doc_id``.
 
-    Rows without ``doc_id`` stay.
+    Rows without ``doc_id`` stay. Where a ``doc_id`` comes with several texts, each is judged by itself.
     """
-    gone = near_copies(docs, shingle_words, max_distance).filter("doc_id != component_id")
-    gone = materialize(gone.select(F.col("doc_id").alias("_id")).distinct(), "near-copies")
-    return without(docs, gone, docs["doc_id"] == gone["_id"])
+    found = _grouped(docs, shingle_words, max_distance)
+    gone = found.filter("doc_id is not null and (doc_id != first.doc_id or text_hash != first.text_hash)")
+    gone = materialize(gone.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct(), "near-copies")
+    return without(docs, gone, (docs["doc_id"] == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_hash"]))

@@ -101,6 +101,16 @@ def test_odd_rows_of_near_copies(odd, no_docs):
     assert simhash.near_copies(no_docs).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(make_docs):
+    rows = [(1, "one two three", "s", "en"), (5, "One two three", "s", "en"), (5, "quite another text", "s", "en")]
+    rows += [(7, "Quite another text", "s", "en"), (9, "the last of them", "s", "en"), (9, "The last of them", "s", "en")]
+    docs = make_docs(rows)
+    found = {(r.doc_id, r.component_id) for r in simhash.near_copies(docs).collect()}
+    assert found == {(1, 1), (5, 1), (5, 5), (7, 5), (9, 9)}
+    left = sorted((r.doc_id, r.text.lower()) for r in simhash.drop_near_copies(docs).collect())
+    assert left == [(1, "one two three"), (5, "quite another text"), (9, "the last of them")]
+
+
 def test_digest_is_of_the_whole_text(make_docs):
     text = "same start " * 100
     found = exact_dedup.mark_copies(make_docs([(1, text, "s", "en"), (2, text, "s", "en")])).first()
