@@ -7,17 +7,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.llm import (
     bpe,
     exact_dedup,
+    filter_audit,
     language_mix,
     license_scan,
     page_template,
     quality,
     simhash,
+    source_audit,
     source_mix,
     token_histogram,
 )
@@ -127,3 +129,27 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """``[page_id, url, text, n_chars]``: the article of every page."""
     found = page_template.extract_articles(spark.read.parquet(f"{root}/pages.parquet"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def source_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """``[lang, source, part, item, value, rank]``: how far sources are apart, and by which terms."""
+    return source_audit.source_divergence(documents(spark, root), min_docs=10, top_terms=10)
+
+
+def unfit_texts() -> list[Column]:
+    """Texts to remove: under 100 words; under 80% different words; over 10% capitals; signs of code or tables."""
+    text = F.col("text")
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    capitals = F.char_length(F.regexp_replace(text, "[^A-Z]+", ""))
+    return [
+        F.size(words) < 100,
+        F.size(F.array_distinct(words)) * 100 < F.size(words) * 80,
+        capitals * 100 > F.char_length(text) * 10,
+        text.rlike("[#$%&*|]"),
+    ]
+
+
+def filter_report(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove in each order: A to D as above, and E, repeated texts."""
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    return filter_audit.filter_interactions(documents(spark, root), labels, "ABCDE", unfit_texts())
