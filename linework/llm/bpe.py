@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 from struct import pack
@@ -22,8 +22,9 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: How byte-level BPE cuts a text before encoding: runs of letters, numbers or other signs
 #: with the space before them, contractions, white space. {0}: letters, {1}: numbers.
@@ -242,6 +243,32 @@ class Tokenizer:
 
         return decode(ids)
 
+    def encode_rows(self, docs: DataFrame, keep: Sequence[str], decode: bool = False) -> DataFrame:
+        """``[<keep>, ids]`` of every row's ``text``, and with ``decode`` the text that its ids ``decoded`` to.
+
+        Like :meth:`encode`, but rows leave a worker a few at a time, so that neither it nor
+        the executor holds the ids of a whole batch of texts.
+        """
+        spec = self._spec
+        new = [("ids", "binary"), ("decoded", "string")][: 1 + decode]
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pairs = _load(spec.value)
+            names = [*keep, *(name for name, _ in new)]
+            for batch in batches:
+                for at in range(0, len(batch), SLICE):
+                    *kept, texts = batch.slice(at, SLICE).columns
+                    ids = [pairs.encode(t) for t in texts.to_pylist()]
+                    found = [pa.array(ids, pa.binary())]
+                    if decode:
+                        found.append(pa.array(map(pairs.decode, ids), pa.string()))
+                    yield pa.RecordBatch.from_arrays([*kept, *found], names)
+
+        schema = StructType([docs.schema[c] for c in keep])
+        for name, kind in new:
+            schema = schema.add(name, kind)
+        return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(encode, schema)
+
     def count(self, text: Column) -> Column:
         """Number of tokens of a text, without handing the ids back."""
         spec = self._spec

@@ -48,13 +48,12 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_digests(spark: SparkSession, root: str) -> DataFrame:
     """``[doc_id, n_tokens, ids_sha256, decoded_sha256]``: every text encoded and decoded again."""
-    tokenizer = byte_tokenizer(spark)
-    encoded = documents(spark, root).select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    encoded = byte_tokenizer(spark).encode_rows(documents(spark, root), keep=["doc_id"], decode=True)
     return encoded.select(
         "doc_id",
         bpe.token_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

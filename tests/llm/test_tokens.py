@@ -1,7 +1,9 @@
 """BPE against the tokenizers library, and token totals against plain sums."""
 
+import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Reference
 
-from linework.llm import bpe, token_histogram
+from linework.llm import bpe, queries, token_histogram
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -55,6 +57,23 @@ def test_columns_on_odd_rows(spark, odd, no_docs, pair):
     for r in rows.withColumn("back", tokenizer.decode(F.col("ids"))).collect():
         assert r.back == (r.text or "") and r.n == len(r.ids) // 4
     assert no_docs.select(ids).count() == 0
+    kept = tokenizer.encode_rows(odd, keep=["doc_id", "size"], decode=True)
+    assert kept.columns == ["doc_id", "size", "ids", "decoded"]
+    want = [(r.doc_id, 1, bytes(pair[0].encode(r.text)), r.text or "") for r in odd.select("doc_id", "text").collect()]
+    assert Counter((r.doc_id, r["size"], bytes(r.ids), r.decoded) for r in kept.collect()) == Counter(want)
+    assert tokenizer.encode_rows(no_docs, keep=["doc_id"]).count() == 0
+
+
+def test_stored_documents_encode_and_decode(spark, data_dir, pair):
+    root = os.path.join(data_dir, "sf0.001")
+    found = {r.doc_id: tuple(r)[1:] for r in queries.encoded_digests(spark, root).collect()}
+    docs = queries.documents(spark, root).select("doc_id", "text").collect()
+    assert len(docs) == len(found)
+    for r in docs:
+        ids = pair[1].encode(r.text or "", add_special_tokens=False).ids
+        text = pair[1].decode(ids, skip_special_tokens=False)
+        digests = [hashlib.sha256(b).hexdigest() for b in (np.array(ids, "<u4").tobytes(), text.encode())]
+        assert found[r.doc_id] == (len(ids), *digests)
 
 
 def test_totals_for_every_limit(spark, monkeypatch):
