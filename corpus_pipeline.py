@@ -37,7 +37,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``[doc_id, source, lang, n_tokens, ids]``, ids packed as unsigned 32-bit integers."""
-    encoded = docs.select("doc_id", "source", "lang", queries.byte_tokenizer(spark).encode(F.col("text")).alias("ids"))
+    encoded = queries.byte_tokenizer(spark).encode_rows(docs, keep=["doc_id", "source", "lang"])
     return encoded.select("doc_id", "source", "lang", bpe.token_count(F.col("ids")).alias("n_tokens"), "ids")
 
 
