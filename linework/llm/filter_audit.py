@@ -34,7 +34,7 @@ def repeated_texts(docs: DataFrame) -> DataFrame:
     # One row stands for all copies of a text, so a text in a third of all documents is found once.
     first = rows.join(shared.select("hash"), "hash").groupBy("hash", "text").agg(F.min("doc_id").alias("smaller_id"))
     first = materialize(first, "first-copies")
-    later = rows.join(shared, "hash").filter("doc_id > first_id")
+    later = rows.join(shared, (rows["hash"] == shared["hash"]) & (rows["doc_id"] > shared["first_id"]), "left_semi")
     same = (later["hash"] == first["hash"]) & (later["text"] == first["text"]) & (first["smaller_id"] < later["doc_id"])
     return later.join(first, same, "left_semi").select(*_KEY)
 
