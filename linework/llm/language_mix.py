@@ -9,12 +9,12 @@ likelihood after a penalty for each further language is chosen.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ BUCKETS = 1 << 16
 ROUNDS = 15
 #: Documents are estimated together until they hold so many different words.
 SLICE_WORDS = 200_000
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 
 
 def _trigrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
