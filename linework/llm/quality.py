@@ -3,9 +3,10 @@
 One classifier sees only a text's content (hashed letter trigrams and how often words
 return), the other only the page's own data (source, language, length) and layout (line
 lengths and the shares of capitals, digits, signs and spaces). Both start from a bounded
-sample of labelled documents. In each round every classifier labels the documents of an
-unlabelled sample of which it is most certain, and hands them to the other one. Labelled
-documents kept aside then calibrate the two views together, and all documents are scored.
+sample of labelled documents. Every other document is a candidate in one of the rounds: each
+classifier scores the round's documents where they are stored, labels those of which it is
+most certain, and hands a bounded number of them to the other one. Labelled documents kept
+aside then calibrate the two views together, and all documents are scored.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linework.session import materialize
+
 CONTENT, SOURCES, LANGUAGES = 256, 32, 16
 #: Documents whose texts and features are held at once while they are scored.
 SLICE = 256
@@ -107,32 +111,9 @@ def _stacked(odds: list[np.ndarray]) -> np.ndarray:
     return np.column_stack([*(np.clip(o, -15, 15) for o in odds), np.ones(len(odds[0]))])
 
 
-def co_train(x: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray], rounds: int, share: float) -> QualityModel:
-    """Train on ``y`` (1 good, 0 poor); each round hands over ``share`` of the pool from either view to the other."""
-    if len(y) < 10 or min(y.sum(), len(y) - y.sum()) < 3:
-        return QualityModel()
-    aside = np.arange(len(y)) % 4 == 0
-    taught = [([v[~aside]], [y[~aside]]) for v in x]
-    free = [np.ones(len(pool[0]), dtype=bool) for _ in x]
-    good = y.mean()
-    weights = [_logistic(v[~aside], y[~aside]) for v in x]
-    for _ in range(rounds):
-        for me, other in ((0, 1), (1, 0)):
-            odds = pool[me] @ weights[me]
-            order = np.argsort(odds, kind="stable")
-            order = order[free[other][order]]
-            n = int(share * len(odds))
-            poorest, best = order[: round(n * (1 - good))], order[len(order) - round(n * good) :]
-            for rows, label in ((poorest[odds[poorest] < 0], 0.0), (best[odds[best] > 0], 1.0)):
-                taught[other][0].append(pool[other][rows])
-                taught[other][1].append(np.full(len(rows), label))
-                free[other][rows] = False
-        weights = [_logistic(np.concatenate(a), np.concatenate(b)) for a, b in taught]
-    odds = [v[aside] @ w for v, w in zip(x, weights, strict=True)]
-    return QualityModel(weights, _logistic(_stacked(odds), y[aside], balanced=False))
-
-
 def _features(rows: DataFrame) -> pd.DataFrame:
+    """Both views of a bounded number of documents, with their ``quality``."""
+
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             content, page = _views(batch)
@@ -140,34 +121,79 @@ def _features(rows: DataFrame) -> pd.DataFrame:
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     found = rows.mapInPandas(of_batches, f"doc_id {kind}, quality double, content array<double>, page array<double>")
-    return found.toArrow().to_pandas().sort_values("doc_id", kind="stable")
+    return found.toArrow().to_pandas().sort_values(["doc_id", "quality"], kind="stable")
+
+
+def _certain(docs: DataFrame, weights: list[np.ndarray], good: float, share: float, most: int) -> DataFrame:
+    """``[_id, quality]``: documents that either view is most certain of; 2 is added to the page view's labels.
+
+    Each view gives at most ``most`` different texts, drawn evenly from the ``share`` of
+    documents at both ends of its scores, good and poor ones in their usual proportion.
+    """
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), SLICE):
+                part = batch.slice(at, SLICE)
+                odds = [pa.array(v @ w) for v, w in zip(_views(part.to_pandas()), weights, strict=True)]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["draw"], *odds], ["doc_id", "draw", "view0", "view1"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", "text", "source", "lang", F.xxhash64(F.lit("taught"), "text").alias("draw"))
+    odds = materialize(rows.mapInArrow(of_batches, f"doc_id {kind}, draw long, view0 double, view1 double"), "view-odds")
+    ends = [share * (1 - good), 1 - share * good]
+    limits = odds.agg(*[F.percentile_approx(f"view{i}", ends, 10_000) for i in (0, 1)]).first()
+    chosen = []
+    for i, (low, high) in enumerate(x or (0.0, 0.0) for x in limits):
+        view = F.col(f"view{i}")
+        for label, sure, part in ((0, (view <= low) & (view < 0), 1 - good), (1, (view >= high) & (view > 0), good)):
+            texts = odds.filter(sure).groupBy("draw").agg(F.min("doc_id").alias("_id"))
+            chosen.append(texts.orderBy("draw").limit(round(most * part)).select("_id", F.lit(2.0 * i + label).alias("quality")))
+    return reduce(DataFrame.unionByName, chosen)
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 4000, max_pool: int = 4000, rounds: int = 4, share: float = 0.05
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 4000, rounds: int = 4, share: float = 0.05, max_taught: int = 200
 ) -> QualityModel:
-    """Co-train on about ``max_labelled`` labelled and ``max_pool`` other documents, chosen by a hash of their id.
+    """Co-train on about ``max_labelled`` labelled documents, chosen by a hash of their id, and on all others.
+
+    Each of the others is a candidate in one of the ``rounds``; a view hands on at most
+    ``max_taught`` of them a round, out of the ``share`` that it is most certain of.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 poor). Rows with a null in
-    either are left out; of several labels of a document the highest counts. With fewer
-    than three documents of either class nothing can be learned and all documents pass.
+    either are left out; of several labels of a document the highest counts. With too few
+    documents of either class nothing can be learned and all documents pass.
     """
-    labels = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(
+    labels = labels.filter("doc_id is not null and quality is not null").groupBy(F.col("doc_id").alias("_id")).agg(
         F.max("quality").cast("double").alias("quality")
     )
     steps = 1 << 30
-    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col("doc_id")), F.lit(steps))
-    known = labels.filter(draw < int(steps * min(1, max_labelled / max(1, labels.count())))).withColumnRenamed("doc_id", "_id")
+    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col("_id")), F.lit(steps))
+    known = materialize(labels.filter(draw < int(steps * min(1, max_labelled / max(1, labels.count())))), "known-labels")
     columns = docs.select("doc_id", "text", "source", "lang")
-    marked = columns.join(F.broadcast(known), F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    in_pool = draw < int(steps * min(1, max_pool / max(1, docs.count())))
-    sample = _features(marked.filter(F.col("quality").isNotNull() | in_pool))
-    if sample.empty:
+
+    def views(listed: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+        found = _features(columns.join(F.broadcast(listed), F.col("doc_id") == F.col("_id")).drop("_id"))
+        return [np.array([*found[k]]) for k in ("content", "page")], found["quality"].to_numpy()
+
+    x, y = views(known)
+    if len(y) < 10 or min(y.sum(), len(y) - y.sum()) < 3:
         return QualityModel()
-    views = [np.array([*sample[k]]) for k in ("content", "page")]
-    has_label = sample["quality"].notna().to_numpy()
-    y = sample["quality"].to_numpy()[has_label]
-    return co_train([v[has_label] for v in views], y, [v[~has_label] for v in views], rounds, share)
+    aside, good = np.arange(len(y)) % 4 == 0, float(y.mean())
+    taught = [([v[~aside]], [y[~aside]]) for v in x]
+    weights = [_logistic(v[~aside], y[~aside]) for v in x]
+    others = columns.join(F.broadcast(known.select("_id")), F.col("doc_id") == F.col("_id"), "left_anti")
+    for i in range(rounds):
+        candidates = others.filter(F.pmod(F.xxhash64(F.lit("round"), F.col("doc_id")), F.lit(rounds)) == i)
+        found, labelled = views(materialize(_certain(candidates, weights, good, share, max_taught), "taught"))
+        for me, other in ((0, 1), (1, 0)):
+            mine = labelled // 2 == me
+            if mine.any():
+                taught[other][0].append(found[other][mine])
+                taught[other][1].append(labelled[mine] % 2)
+        weights = [_logistic(np.concatenate(a), np.concatenate(b)) for a, b in taught]
+    odds = [v[aside] @ w for v, w in zip(x, weights, strict=True)]
+    return QualityModel(weights, _logistic(_stacked(odds), y[aside], balanced=False))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
