@@ -1,16 +1,18 @@
 """Main text of web pages, by deducing each site's page template.
 
-Pages of one host share a template. Tokens that occur equally often on each of its pages
-have the same occurrence vector and form an equivalence class. Vectors are compared by an
-order-free sum of hashes, one row per token, so a host with a third of all pages is counted
-in many tasks. The class of the page frame is the outermost template: its texts stand once
-on every page and part the page into slots. The other classes are nested in those slots:
-lines of one type of page, lines that a front page lacks, or lines that stand twice.
-
-A class is valid if its texts keep their order, and a nested text where it fills the same
-slot of enough pages that are otherwise different. An article that a site publishes many
-times over repeats its texts too; on such pages they outweigh what is the page's own, so
-these pages do not count.
+Pages of one host share a template. Elements and texts that occur equally often on each of
+its pages have the same occurrence vector and form an equivalence class. A class is valid if
+it holds elements that enclose others and stand once on each of several different pages.
+Valid classes nest as their elements do: those of the page frame are on all pages of the
+host, those of one type of page on some. Texts of a valid class are the template's own.
+
+What differs between pages fills the template's slots. The article's slot is the innermost
+element of the template that still holds nearly all of it, headings included; everything in
+it is extracted but for what its markup sets aside, such as menus or reader comments. Where
+too few pages are known, the page's own ``article`` element is the slot.
+
+Vectors are compared by an order-free sum of hashes, one row per token, so a host with a
+third of all pages is counted in many tasks. Each page is parsed once.
 """
 
 from __future__ import annotations
@@ -18,20 +20,20 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linework.session import materialize
 
-#: Different pages of a host from which the texts on all of them are its template. Of three
-#: pages drawn from a host, 2 in 10,000 share a text of their articles by chance, of four none.
+#: Different pages of a host that must show an element before it counts as template.
 MIN_PAGES = 4
-#: Different pages that must show a nested text; a host with many pages repeats more by chance.
-MIN_NESTED_PAGES = 8
+#: Share of the text that differs between pages, and of such headings, that the article's slot holds.
+SLOT_SHARE = 0.9
 
 #: Elements that hold no text of their own.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,24 +55,61 @@ ASIDE_NAMES = frozenset(
 )
 #: An open element that the start of another one ends: each cannot hold its like.
 CLOSED_BY_LIKE = frozenset("p li dt dd tr td th option".split())
+#: Words that say where or how an element stands; the word before them tells what it is.
+PLACING = frozenset(
+    "area bar block bottom box button buttons column container content form group inner item items left links list "
+    "outer panel right row section top wrap wrapper".split()
+)
+#: Elements that can be a slot.
+HOLDERS = frozenset("article body div html main section table tbody td tr".split())
 _NAME = re.compile(r"[a-z]+")
 
 
+def _set_aside(names: str) -> bool:
+    """Whether a class, id or role names something beside the article: ``cookie-notice``, not ``notice-of-meeting``."""
+    for name in names.lower().split():
+        words = _NAME.findall(name)
+        while len(words) > 1 and words[-1] in PLACING:
+            words.pop()
+        if words and words[-1] in ASIDE_NAMES:
+            return True
+    return False
+
+
+@lru_cache(maxsize=10_000)
+def _mark(token: str) -> int:
+    """A token as a signed 64-bit number."""
+    return xxhash.xxh64_intdigest(token.encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
 class _Page(HTMLParser):
-    """Cuts a page into blocks: ``(in the article, aside, path of elements, text)``."""
+    """Cuts a page into the blocks of text that its markup does not set aside.
+
+    ``blocks`` holds ``(text, is a heading, in an article element, marks of the elements
+    around it)``; ``holders`` counts the elements that can be a slot, by mark.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
-        self.blocks: list[tuple[bool, bool, str, str]] = []
+        #: Open elements: name, set aside, path from the root.
+        self.open: list[tuple[str, bool, str]] = []
+        self.blocks: list[tuple[str, bool, bool, list[int]]] = []
+        self.holders: Counter[int] = Counter()
         self.text: list[str] = []
-        self.framed = False
+
+    def _in_article(self) -> bool:
+        return any(tag in ("article", "main") for tag, *_ in self.open)
 
     def cut(self) -> None:
-        if text := " ".join("".join(self.text).split()):
-            names = [n for n, _ in self.open]
-            in_article = "article" in names or "main" in names
-            self.blocks.append((in_article, any(a for _, a in self.open), "/".join(names), text))
+        if (text := " ".join("".join(self.text).split())) and not any(aside for _, aside, _ in self.open):
+            within = []
+            for tag, _, path in self.open:
+                if tag in HOLDERS:
+                    within.append(_mark(path))
+                if tag in ("article", "main"):
+                    break  # an article is one slot, whatever parts it has
+            heading = any(tag in ("h1", "h2", "h3") for tag, *_ in self.open)
+            self.blocks.append((text, heading, self._in_article(), within))
         self.text.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -86,13 +125,20 @@ class _Page(HTMLParser):
         if tag in ("article", "main"):  # a page's head parts end where its article begins, closed or not
             while self.open and self.open[-1][0] in ("head", "nav", "header", "title"):
                 self.open.pop()
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v.lower())}
-        self.open.append((tag, tag in ASIDE or tag not in ("html", "body", "article", "main") and not named.isdisjoint(ASIDE_NAMES)))
-        self.framed |= tag == "html"
+        named = {k: v for k, v in attrs if k in ("class", "id", "role") and v}
+        in_article = self._in_article()
+        aside = tag in ASIDE and not (tag == "header" and in_article)  # an article's header is its title
+        aside |= tag not in ("html", "body", "article", "main") and any(map(_set_aside, named.values()))
+        path = (self.open[-1][2] if self.open else "") + "/" + tag
+        if tag in HOLDERS:
+            path += re.sub(r"\d+", "", "".join(f" {k}={named[k]}" for k in ("class", "id") if k in named))
+            if not in_article:
+                self.holders[_mark(path)] += 1
+        self.open.append((tag, aside, path))
 
     def _end_paragraph(self) -> None:
         """A block cannot stand inside a paragraph, so it ends one that was left open."""
-        names = [n for n, _ in self.open]
+        names = [n for n, *_ in self.open]
         if "p" in names:
             at = len(names) - 1 - names[::-1].index("p")
             if not BLOCKS.intersection(names[at + 1 :]):
@@ -101,7 +147,7 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.cut()
-        names = [n for n, _ in self.open]
+        names = [n for n, *_ in self.open]
         if tag in names:
             del self.open[len(names) - 1 - names[::-1].index(tag) :]
 
@@ -113,112 +159,94 @@ class _Page(HTMLParser):
         self.cut()
 
 
-def _parsed(html: str | None) -> _Page:
-    page = _Page()
-    page.feed(html or "")
-    page.close()
-    return page
-
-
-def article_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
-    """The article's blocks, parted by an empty line; ``template`` holds marks of texts that are not its own.
-
-    Without an article element all blocks count that are not set aside. A template never
-    takes all of an article: then its texts stay.
-    """
-    blocks = [b for b in _parsed(html).blocks if not b[1]]
-    if any(b[0] for b in blocks):
-        blocks = [b for b in blocks if b[0]]
-    own = [text for *_, text in blocks if not template or _mark(text) not in template]
-    return "\n\n".join(own or [text for *_, text in blocks])
-
-
-def _mark(token: str) -> int:
-    """A token as a signed 64-bit number."""
-    return xxhash.xxh64_intdigest(token.encode("utf-8", "surrogatepass")) - (1 << 63)
-
-
-#: The token of the page frame.
-_FRAME = _mark("<html")
-
-
-def _tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for the frame and for each different text of a page, with its first place and all its characters."""
+def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for host, page, html in zip(batch["host"], batch["page"], batch["html"], strict=True):
-            parsed = _parsed(html)
-            texts = [text for _, aside, _, text in parsed.blocks if not aside]
-            place = {text: at for at, text in reversed([*enumerate(texts)])}
-            if parsed.framed:
-                rows.append((host, page, _FRAME, 1, -1, 0))
-            rows += [(host, page, _mark(text), n, place[text], n * len(text)) for text, n in Counter(texts).items()]
-        yield pd.DataFrame(rows, columns=["host", "page", "token", "n", "place", "size"])
+        for at in range(0, len(batch), 500):
+            part = batch.iloc[at : at + 500]
+            rows = []
+            for html in part["html"]:
+                page = _Page()
+                page.feed(html or "")
+                page.close()
+                left = Counter(text for text, *_ in page.blocks)
+                # A text's first place on the page carries how often it stands there.
+                marks = [
+                    {"mark": _mark(text), "n": left.pop(text, 0), "size": len(text), "heading": heading, "article": article, "within": within}
+                    for text, heading, article, within in page.blocks
+                ]
+                rows.append(([text for text, *_ in page.blocks], marks, [{"mark": m, "n": n} for m, n in page.holders.items()]))
+            texts, marks, holders = zip(*rows, strict=True)
+            yield part[["page_id", "url", "host", "page"]].assign(texts=texts, marks=marks, holders=holders)
+
+
+def _vector() -> Column:
+    return F.sum(F.shiftright(F.xxhash64("page", "n"), 24)).alias("vector")
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``[host, page, texts]``: marks of the template's texts on each page that has any.
+    """``[host, slots]``: marks of the elements that hold the articles of a host, innermost first.
 
-    ``pages`` holds ``host``, ``page`` (a hash of the page) and ``html``. Pages delivered
-    twice count once. A host needs ``MIN_PAGES`` different pages to have a template, and a
-    text that is not on all of them ``MIN_NESTED_PAGES``.
+    ``pages`` holds parsed pages. Pages delivered twice count once; a host needs
+    ``MIN_PAGES`` different pages to have a template.
     """
-    named = pages.filter("host is not null and html is not null").select("host", "page", "html")
-    kind = "host string, page long, token long, n int, place int, size long"
-    tokens = materialize(named.mapInPandas(_tokens, kind).distinct(), "page-tokens")
-    classes = tokens.groupBy("host", "token").agg(
-        F.sum(F.shiftright(F.xxhash64("page", "n"), 24)).alias("vector"),
-        F.count(F.lit(1)).alias("on_pages"),
-        F.min("place").alias("first_place"),
-        F.max("place").alias("last_place"),
+    named = pages.filter("host is not null").select("host", "page", "marks", "holders")
+    holders = named.select("host", "page", F.explode("holders").alias("h")).select("host", "page", "h.*")
+    frame = holders.groupBy("host", "mark").agg(_vector(), F.count_distinct("page").alias("on_pages"), F.max("n").alias("most"))
+    frame = materialize(frame.filter(f"on_pages >= {MIN_PAGES} and most = 1"), "template-elements")
+    texts = named.select("host", "page", F.explode("marks").alias("m")).select("host", "page", "m.mark", "m.n").filter("n > 0")
+    classes = texts.groupBy("host", "mark").agg(_vector(), F.count(F.lit(1)).alias("on_pages")).filter(f"on_pages >= {MIN_PAGES}")
+    fixed = classes.join(frame.select("host", "vector"), ["host", "vector"], "left_semi")
+    fixed = materialize(fixed.groupBy("host").agg(F.collect_set("mark").alias("fixed")), "template-texts")
+
+    known = named.join(fixed, "host", "left")
+    own = F.filter("marks", lambda m: ~F.coalesce(F.array_contains("fixed", m["mark"]), F.lit(False)))
+
+    def size(blocks: Column) -> Column:
+        return F.aggregate(blocks, F.lit(0).cast("long"), lambda total, m: total + m["size"])
+
+    def headings(blocks: Column) -> Column:
+        return F.filter(blocks, lambda m: m["heading"])
+
+    held = known.select("host", own.alias("own"), F.explode("holders.mark").alias("mark"))
+    inside = F.filter("own", lambda m: F.array_contains(m["within"], F.col("mark")))
+    held = held.select("host", "mark", "own", inside.alias("inside")).groupBy("host", "mark").agg(
+        F.sum(size(F.col("own"))).alias("text"),
+        F.sum(size(F.col("inside"))).alias("text_inside"),
+        F.sum(size(headings(F.col("own")))).alias("titles"),
+        F.sum(size(headings(F.col("inside")))).alias("titles_inside"),
+        F.max(F.array_max(F.transform("inside", lambda m: F.array_position(m["within"], F.col("mark"))))).alias("depth"),
     )
-    classes = materialize(classes.filter(f"on_pages >= {MIN_PAGES}"), "token-classes")
-    frame = classes.filter(F.col("token") == _FRAME).select("host", F.struct("vector", "on_pages").alias("frame"))
-    # If one text of a class always stands before another, both its first and its last
-    # place on any page come first.
-    in_order = Window.partitionBy("host", "vector", "on_pages").orderBy("first_place", "last_place")
-    valid = classes.filter("first_place >= 0").withColumn("before", F.lag("last_place").over(in_order))
-    valid = valid.filter("before is null or before <= last_place").join(frame, "host", "left")
-    in_frame = F.coalesce(F.col("frame") == F.struct("vector", "on_pages"), F.lit(False))
-    valid = valid.select("host", "token", "on_pages", in_frame.alias("in_frame")).filter(f"in_frame or on_pages >= {MIN_NESTED_PAGES}")
-
-    # Each page's texts, with the slot they stand in and the characters of its own and of nested texts.
-    texts = tokens.filter("place >= 0").join(valid.drop("on_pages"), ["host", "token"], "left")
-    page = Window.partitionBy("host", "page")
-    own = F.sum(F.when(F.col("in_frame").isNull(), F.col("size")).otherwise(0)).over(page)
-    nested = F.sum(F.when(~F.col("in_frame"), F.col("size")).otherwise(0)).over(page)
-    slot = F.sum(F.when(F.col("in_frame"), 1).otherwise(0)).over(page.orderBy("place"))
-    texts = texts.select("host", "page", "token", "in_frame", slot.alias("slot"), (own >= nested).alias("differs"))
-    texts = materialize(texts.filter("in_frame is not null"), "repeated-texts")
-    shown = texts.filter("not in_frame and differs").groupBy("host", "token", "slot").count()
-    shown = shown.filter(f"count >= {MIN_NESTED_PAGES}")
-    nested_texts = texts.filter("not in_frame").join(shown, ["host", "token", "slot"], "left_semi")
-    fixed = texts.filter("in_frame").select("host", "page", "token").union(nested_texts.select("host", "page", "token"))
-    return fixed.groupBy("host", "page").agg(F.collect_set("token").alias("texts"))
+    slots = held.filter(f"text_inside > 0 and text_inside >= {SLOT_SHARE} * text and titles_inside >= {SLOT_SHARE} * titles")
+    slots = slots.join(frame.select("host", "mark"), ["host", "mark"], "left_semi")
+    innermost_first = F.sort_array(F.collect_list(F.struct("depth", "mark")), asc=False)
+    return slots.groupBy("host").agg(innermost_first["mark"].alias("slots"))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """``[page_id, url, text]``, one row per page.
 
-    The text of the article without menus, headers, footers, sidebars, notices, adverts,
-    forms, reader comments and texts of the site's template. Character references are
-    decoded, white space within a block becomes one space, and blocks are joined in page
-    order by an empty line. A null or empty page has an empty text; a page without a
-    readable host is read without a template. Other columns are ignored.
+    The text of the article without menus, page headers, footers, sidebars, notices, adverts,
+    forms and reader comments. Character references are decoded, white space within a block
+    becomes one space, and blocks are joined in page order by an empty line. A null or empty
+    page has an empty text. A page of no readable or too small a host, or without text in its
+    template's slot, gives its ``article`` or ``main`` element, else all blocks that are not
+    set aside. Other columns are ignored.
     """
-    rows = pages.select("page_id", "url", "html", F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1)).alias("host"))
-    rows = rows.withColumn("host", F.when(F.col("host") != "", F.col("host"))).withColumn("page", F.xxhash64("html"))
-    templates = materialize(site_templates(rows), "site-templates")
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [
-                article_text(html, frozenset(() if fixed is None else fixed))
-                for html, fixed in zip(batch["html"], batch["texts"], strict=True)
-            ]
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
-
     kind = pages.schema["page_id"].dataType.simpleString()
-    return rows.join(templates, ["host", "page"], "left").select("page_id", "url", "html", "texts").mapInPandas(
-        extract, f"page_id {kind}, url string, text string"
+    host = F.lower(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1))
+    rows = pages.select("page_id", "url", F.when(host != "", host).alias("host"), F.xxhash64("html").alias("page"), "html")
+    mark = "struct<mark: long, n: int, size: int, heading: boolean, article: boolean, within: array<long>>"
+    schema = f"page_id {kind}, url string, host string, page long, texts array<string>, marks array<{mark}>, holders array<struct<mark: long, n: int>>"
+    parsed = materialize(rows.mapInPandas(_parsed, schema), "parsed-pages")
+    templates = materialize(site_templates(parsed), "site-templates")
+
+    def text_of(chosen) -> Column:
+        blocks = F.filter(F.arrays_zip("texts", "marks"), lambda b: chosen(b["marks"]))
+        return F.when(F.size(blocks) > 0, F.array_join(blocks["texts"], "\n\n"))
+
+    slot = F.get(F.array_intersect("slots", "holders.mark"), F.lit(0))
+    found = parsed.join(templates, "host", "left").withColumn("slot", slot)
+    text = F.coalesce(
+        text_of(lambda m: F.array_contains(m["within"], F.col("slot"))), text_of(lambda m: m["article"]), F.array_join("texts", "\n\n")
     )
+    return found.select("page_id", "url", text.alias("text"))

@@ -21,7 +21,7 @@ def test_languages_of_held_out_and_mixed_documents(make_docs, odd, no_docs):
     rnd = random.Random(1)
     rows = [(i, _prose(rnd, lang, rnd.randint(5, 80)), "s", lang) for i, lang in enumerate(["aa", "bb", "cc"] * 40)]
     mixed = _prose(rnd, "aa", 300) + "\n" + _prose(rnd, "bb", 100)
-    docs = make_docs([*rows, (500, mixed, "s", None), (501, "123 ...", "s", "aa")])
+    docs = make_docs([*rows, (500, mixed, "s", None), (501, "123 ... ½ ² Ⅷ", "s", "aa")])
     model = language_mix.fit_languages(docs, training=F.col("doc_id") % 4 != 0)
     found = {r.doc_id: r for r in language_mix.language_mixtures(docs, model).collect()}
     held_out = [(i, lang) for i, _, _, lang in rows if i % 4 == 0]
@@ -144,39 +144,48 @@ PAGE = """<html><head><title>t</title><script>var a="</p>";</script></head><body
 <section id="comments"><p>Nice!</p></section></article><footer>&copy; foot</footer>"""
 
 
-def test_page_text_without_template(spark):
-    rows = [(i, f"http://site.example/{i}", PAGE.format(i)) for i in range(12)]
-    rows += [(i, "http://four.example/a", PAGE.format(i)) for i in range(30, 34)]
-    rows += [(20, "http://small.example/a", PAGE.format(20)), (21, None, None), (22, "no address", ""), (23, "http://s.example", "<p>a<p>b")]
-    found = {r.page_id: r.text for r in page_template.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    for i in [*range(12), *range(30, 34)]:
-        # The line that stands on every page of the site belongs to its template.
-        assert found[i] == f"Title {i}\n\nFirst & bold text {i}\n\nSecond {i}"
-    assert found[20].endswith("Share this story") and (found[21], found[22], found[23]) == ("", "", "a\n\nb")
-
-
-def test_texts_of_nested_templates_are_left_out(spark):
-    """A line that one page lacks, one that stands twice and one of a single type of page; all made up."""
-    story = "<html><body><article><p>Follow us</p><p>{own}</p>{lines}<p>Follow us</p></article></body></html>"
-    rows, want = [], {}
-    for i in range(24):
-        own = f"Story number {i} tells at some length what happened on day {i}"
-        lines = "<p>Share this story</p>" * (i > 0) + "<p>Recipe of the week</p>" * (i % 2)
-        rows.append((i, f"http://site.example/{i}", story.format(own=own, lines=lines)))
-        want[i] = own
-    # An article published ten times, each time with another last line, keeps its texts.
-    copied = ["The council met on Monday and spoke about the bridge", "It will be closed until the end of the year"]
-    for i in range(30, 40):
-        own = "</p><p>".join([*copied, f"Edition {i}"])
-        rows.append((i, f"http://site.example/{i}", story.format(own=own, lines="<p>Share this story</p>")))
-        want[i] = "\n\n".join([*copied, f"Edition {i}"])
-    # One page delivered again and again tells nothing about a template.
-    again = story.format(own="Only page", lines="<p>Second line</p>")
-    rows += [(i, "http://again.example/", again) for i in range(50, 60)]
-    want |= dict.fromkeys(range(50, 60), "Follow us\n\nOnly page\n\nSecond line\n\nFollow us")
+def _articles(spark, rows):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    assert {r.page_id: r.text for r in page_template.extract_articles(pages).collect()} == want
+    return {r.page_id: r.text for r in page_template.extract_articles(pages).collect()}
 
 
-def test_template_never_takes_the_whole_article():
-    assert page_template.article_text("<article><p>Same</p></article>", frozenset([page_template._mark("Same")])) == "Same"
+def test_text_of_article_elements(spark):
+    rows = [(i, f"http://site.example/{i}", PAGE.format(i)) for i in range(12)]
+    rows += [(20, "http://small.example/a", PAGE.format(20)), (21, None, None), (22, "no address", ""), (23, "http://s.example", "<p>a<p>b")]
+    found = _articles(spark, rows)
+    for i in [*range(12), 20]:
+        # All text of the article stays, also a line that every page repeats.
+        assert found[i] == f"Title {i}\n\nFirst & bold text {i}\n\nSecond {i}\n\nShare this story"
+    assert (found[21], found[22], found[23]) == ("", "", "a\n\nb")
+
+
+def test_slots_of_pages_without_article_element(spark):
+    """Two types of page, told apart by their elements only; all made up."""
+    frame = """<html><body><div class="top"><p>The Daily Example, since 1900</p></div><div class="date"><p>Day {i}</p></div>
+    {body}<div class="legal"><p>{legal}</p></div></body></html>"""
+    story = '<div id="post-{i}" class="story"><h1>Title {i}</h1><p>What happened on day {i} is told here at some length.</p>{copy}</div>'
+    recipe = '<section class="recipe"><h2>Dish {i}</h2><p>Take {i} eggs and stir them well until they are done.</p></section>'
+    copy = "<p>The same sentence is printed in all stories.</p>"
+    rows, want = [], {}
+    for i in range(40):
+        body = (recipe if i % 4 == 0 else story).format(i=i, copy=copy)
+        rows.append((i, f"http://site.example/{i}", frame.format(i=i, body=body, legal="All rights reserved. " * 30)))
+        want[i] = (
+            f"Dish {i}\n\nTake {i} eggs and stir them well until they are done." if i % 4 == 0 else
+            f"Title {i}\n\nWhat happened on day {i} is told here at some length.\n\nThe same sentence is printed in all stories."
+        )
+    assert _articles(spark, rows) == want
+    # Pages that are not in the table, or come twice, change nothing.
+    fewer = rows[:20] + rows[:3] * 2
+    assert _articles(spark, fewer) == {i: want[i] for i in range(20)}
+
+
+def test_elements_are_set_aside_by_what_they_are(spark):
+    names = ["notice-of-meeting", "social-history", "cookie-notice", "comments-area", "widget_search widget", "entry"]
+    body = "".join(f'<div class="{n}"><p>{n}</p></div>' for n in names)
+    page = f"<html><body><header>Site</header><article><header><h1>Title</h1></header>{body}<footer>By me</footer></article></body></html>"
+    assert _articles(spark, [(1, "http://a.example", page)]) == {1: "Title\n\nnotice-of-meeting\n\nsocial-history\n\nentry"}
+
+
+def test_no_pages(spark):
+    assert _articles(spark, []) == {}
