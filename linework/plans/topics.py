@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.operators import learn, near_copies, text
-from linework.plans.corpus import corpus_files, unique_lines
+from linework.operators import learn, near_copies, similarity, text
+from linework.plans.corpus import TERM_FREQUENCY_SQL, corpus_files, term_frequency, unique_lines
 from linework.plans.corpus import corpus_lines as corpus_lines_all
 from linework.session import checkpoint_root, materialize
 
@@ -62,3 +62,19 @@ def near_duplicate_files(spark: SparkSession, root: str, width: int = 3, bands:
     lines = corpus_lines_all(spark, root)
     sh = near_copies.shingles(lines, "path", "line", width)
     return near_copies.near_copies(sh, bands, rows, min_similarity)
+
+
+def file_similarity(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The ``k`` files most like each file by cosine of word counts: ``[doc, rank, other_doc, cosine]``."""
+    return similarity.most_similar(term_frequency(spark, root), k)
+
+
+FILE_SIMILARITY_SQL = f"""
+WITH tf AS ({TERM_FREQUENCY_SQL}), size AS (SELECT doc, sqrt(sum(tf * tf)) AS norm FROM tf GROUP BY doc),
+     dots AS (SELECT a.doc, b.doc AS other_doc, sum(a.tf * b.tf) AS dot FROM tf a JOIN tf b USING (word) WHERE a.doc <> b.doc GROUP BY ALL)
+SELECT doc, CAST(rank AS INT) AS rank, other_doc, cosine
+FROM (SELECT *, row_number() OVER (PARTITION BY doc ORDER BY cosine DESC, other_doc) AS rank
+      FROM (SELECT doc, other_doc, dot / (a.norm * b.norm) AS cosine
+            FROM dots JOIN size a USING (doc) JOIN size b ON b.doc = other_doc))
+WHERE rank <= 3
+"""
