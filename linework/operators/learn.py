@@ -8,6 +8,8 @@ by document, and no vector is gathered into one place.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,22 +61,23 @@ def unit_vectors(tf: DataFrame, idf: bool = True, log_tf: bool = True) -> DataFr
     )
 
 
-def kmeans(vectors: DataFrame, k: int, iterations: int = 10, seed: int = 7) -> DataFrame:
+def kmeans(vectors: DataFrame, k: int, max_rounds: int = 200, seed: int = 7) -> DataFrame:
     """Spherical k-means on unit vectors ``[doc, word, w]``: ``[doc, cluster]``.
 
     Start: farthest-point seeds (the first is the document with the smallest
     seeded hash; each next one is the document least similar to the seeds
     so far). Each round joins documents to centroids on ``word``, gives each
     document the centroid with the largest dot product, and averages each
-    cluster's vectors into the new centroid (scaled to unit length). Rounds stop when
-    no document moves or after ``iterations``; each round's assignment is
-    written out. Documents sharing no word with any centroid go to cluster 0.
+    cluster's vectors into the new centroid (scaled to unit length). Rounds go on until
+    no document moves; should some still move after ``max_rounds``, a warning says so.
+    Each round's assignment is written out. Documents sharing no word with any centroid
+    go to cluster 0.
     """
     vec = materialize(vectors, "kmeans-vectors")
     docs = vec.select("doc").distinct()
     centroids = _farthest_seeds(vec, docs, k, seed)
     assign = None
-    for _ in range(max(1, iterations)):
+    for _ in range(max_rounds):
         dots = vec.join(centroids.withColumnRenamed("w", "cw"), "word").groupBy("doc", "cluster").agg(
             F.sum(F.col("w") * F.col("cw")).alias("dot")
         )
@@ -94,6 +97,8 @@ def kmeans(vectors: DataFrame, k: int, iterations: int = 10, seed: int = 7) -> D
         centroids = sums.join(F.broadcast(lengths), "cluster").select(
             "cluster", "word", (F.col("w") / F.col("len")).alias("w")
         )
+    else:
+        warnings.warn(f"some documents still change clusters after {max_rounds} rounds", stacklevel=2)
     return assign
 
 

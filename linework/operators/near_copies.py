@@ -65,7 +65,7 @@ def bucket_links(sig: DataFrame, bands: int, rows: int) -> DataFrame:
     return links.select("doc", "copy_of").distinct()
 
 
-def near_copies(sh: DataFrame, bands: int = 16, rows: int = 4, min_similarity: float = 0.5,
+def near_copies(sh: DataFrame, bands: int = 21, rows: int = 3, min_similarity: float = 0.5,
                 seed: int = 11) -> DataFrame:
     """``[doc, copy_of, similarity]``: files that are near copies of another, with the one they most resemble."""
     sig = materialize(signatures(sh, bands * rows, seed), "minhash")

@@ -50,6 +50,8 @@ def most_similar(tf: DataFrame, k: int = 3, cells: int | None = None) -> DataFra
     docs = vectors.select("doc").distinct()
     cells = cells or min(MAX_CELLS, math.ceil(math.sqrt(docs.count())))
     centres = [r["doc"] for r in docs.orderBy(F.xxhash64("doc"), "doc").limit(max(1, cells)).collect()]
+    if not centres:
+        return tf.sparkSession.createDataFrame([], "doc string, rank int, other_doc string, cosine double")
 
     others = vectors.select("word", *[F.col(c).alias(f"other_{c}") for c in ("doc", "tf", "norm")])
     to_centres = _cosines(vectors, others.filter(F.col("other_doc").isin(centres)))
@@ -60,7 +62,7 @@ def most_similar(tf: DataFrame, k: int = 3, cells: int | None = None) -> DataFra
         F.min(F.struct("angle", "cell")).alias("home"),
     )
     # A document that shares no word with any centre is at right angles to all.
-    nowhere = F.struct(F.lit(RIGHT).alias("angle"), F.lit(centres[0] if centres else None).alias("cell"))
+    nowhere = F.struct(F.lit(RIGHT).alias("angle"), F.lit(centres[0]).alias("cell"))
     members = docs.join(known, "doc", "left").select("doc", "angles", F.coalesce("home", nowhere).alias("home"))
     members = materialize(members.select("doc", "angles", F.col("home.cell").alias("cell"), F.col("home.angle").alias("turn")), "cell-members")
 

@@ -246,6 +246,24 @@ def line_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: in
     return sketches.bernoulli_by_key(lines, "line_id", fraction, seed).distinct()
 
 
+def word_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Words by language, topic and day of writing, with all subtotals.
+
+    ``[lang, topic, day, all_langs, all_topics, all_days, words, distinct_words]``. Each word
+    is counted once per language, topic and day before the subtotals are formed, so they add
+    up counts, not word occurrences.
+    """
+    lines = unique_lines(spark, root, ("path", "line", "written_at"))
+    about = lines.join(corpus_files(spark, root).select("path", "lang", "topic"), "path", "left")
+    by = ["lang", "topic", "day"]
+    counts = about.select("lang", "topic", utc_day("written_at").alias("day"), F.explode(words("line")).alias("word"))
+    counts = counts.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
+    sets = [[*(c for i, c in enumerate(by) if chosen >> i & 1), "word"] for chosen in range(1 << len(by))]
+    whole = {"lang": "all_langs", "topic": "all_topics", "day": "all_days"}
+    totals = counts.groupingSets(sets, *by, "word").agg(F.sum("n").alias("n"), *[(F.grouping(c) == 1).alias(a) for c, a in whole.items()])
+    return totals.groupBy(*by, *whole.values()).agg(F.sum("n").alias("words"), F.count(F.lit(1)).alias("distinct_words"))
+
+
 # ------------------------------------------------------------------ DuckDB statements of the results
 # Each states, over views named like the tables, what a query above returns.
 
@@ -381,3 +399,11 @@ HEAVY_WORDS_SQL = f"""
 WITH c AS ({WORD_COUNT_SQL})
 SELECT word, n FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
 """
+
+WORD_SUBTOTALS_SQL = f"""
+SELECT lang, topic, day, grouping(lang) = 1 AS all_langs, grouping(topic) = 1 AS all_topics, grouping(day) = 1 AS all_days,
+       count(*) AS words, count(DISTINCT word) AS distinct_words
+FROM (SELECT lang, topic, CAST(timezone('UTC', written_at) AS DATE) AS day, unnest(regexp_extract_all(line, {WORD_SQL})) AS word
+      FROM {UNIQUE_LINES_SQL} LEFT JOIN corpus_files USING (path))
+GROUP BY CUBE (lang, topic, day)
+"""

@@ -43,14 +43,14 @@ def file_topic_classifier(spark: SparkSession, root: str) -> DataFrame:
     return pred.select(F.col("doc").alias("path"), F.col("label").alias("topic"))
 
 
-def file_clusters(spark: SparkSession, root: str, k: int = 6, iterations: int = 20) -> DataFrame:
+def file_clusters(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
     """Files grouped by vocabulary with spherical k-means on TF-IDF: ``[path, cluster]``."""
     tf = file_term_frequency(spark, root)
-    assign = learn.kmeans(learn.unit_vectors(tf), k, iterations)
+    assign = learn.kmeans(learn.unit_vectors(tf), k)
     return assign.select(F.col("doc").alias("path"), F.col("cluster").cast("int").alias("cluster"))
 
 
-def near_duplicate_files(spark: SparkSession, root: str, width: int = 3, bands: int = 16, rows: int = 4,
+def near_duplicate_files(spark: SparkSession, root: str, width: int = 3, bands: int = 21, rows: int = 3,
                          min_similarity: float = 0.5) -> DataFrame:
     """Files that are near copies, each against the file it most resembles.
 

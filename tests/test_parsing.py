@@ -1,9 +1,14 @@
 """Word splitting, strict integers and the line loaders, on rows built here."""
 
+import os
+from collections import Counter
+
+import duckdb
 import pytest
 
 from linework.functions.text import words
 from linework.operators import ingest
+from linework.plans import kin, loaders, numbers, scores
 from tests.conftest import lines_df
 
 
@@ -81,3 +86,39 @@ def test_drop_header_rows(spark):
     df2 = spark.createDataFrame([(s,) for s in ["factoryname id", "Unaddressed Mail 3", "addressID addressname", "A 1"]], "line string")
     kept2 = [r["line"] for r in ingest.drop_header_rows(df2, contains=ingest.SITE_HEADER_MARKERS).collect()]
     assert sorted(kept2) == sorted(["addressID addressname", "A 1"])
+
+
+def test_load_scores_fail_and_drop(spark):
+    df = lines_df(spark, ["ana 90", "", "bo 7 late", "cy x", "dee"])
+    with pytest.raises(Exception, match="malformed line"):
+        ingest.load_scores(df).collect()
+    rows = ingest.load_scores(df, keep=["line_id"], on_error="drop").collect()
+    assert sorted(map(tuple, rows)) == [(1, "ana", 90), (3, "bo", 7)]
+    assert sorted(map(tuple, ingest.load_scores(df.filter("line_id <= 3")).collect())) == [("ana", 90), ("bo", 7)]
+
+
+def test_load_edges_fail_and_drop(spark):
+    df = lines_df(spark, ["child parent", "ana bo", "ana bo", "bo\tcy", "child", "one", "a b c"])
+    with pytest.raises(Exception, match="malformed line"):
+        ingest.load_edges(df).collect()
+    rows = ingest.load_edges(df, keep=["line_id"], on_error="drop").collect()
+    assert sorted(map(tuple, rows)) == [(2, "ana", "bo"), (3, "ana", "bo"), (4, "bo", "cy")]
+    assert ingest.load_edges(df.filter("line_id <= 5")).count() == 3
+
+
+@pytest.mark.parametrize(("load", "table", "rejects"), [
+    (loaders.parse_integer_lines, numbers.VALID_VALUES_SQL, numbers.INTEGER_LINE_REJECTS_SQL),
+    (loaders.parse_score_lines, scores.VALID_SCORES_SQL, scores.SCORE_LINE_REJECTS_SQL),
+    (loaders.parse_edge_lines, kin.PARSED_EDGES_SQL, kin.EDGE_LINE_REJECTS_SQL),
+])
+def test_typed_table_and_quarantine(spark, data_dir, tmp_path, load, table, rejects):
+    root = os.path.join(data_dir, "sf0.01")
+    con = duckdb.connect()
+    for name in ("number_lines", "score_lines", "kin_lines"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    typed = load(spark, root, str(tmp_path / "out"))
+    for found, sql in ((typed, table), (spark.read.parquet(str(tmp_path / "out" / "quarantine")), rejects)):
+        want = con.sql(sql)
+        assert Counter(map(tuple, found.select(*want.columns).collect())) == Counter(want.fetchall())
+    with pytest.raises(FileExistsError):
+        load(spark, root, str(tmp_path / "out"))

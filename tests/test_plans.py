@@ -48,9 +48,13 @@ def test_word_count_reads_two_columns_and_pushes_the_null_filter(spark, data_dir
 
 
 def test_numbering_moves_no_rows_into_one_partition(spark, data_dir):
-    plan = _plan(numbers.sorted_numbers(spark, os.path.join(data_dir, "sf0.01")))
-    # One one-partition exchange, and it carries only the per-bucket totals.
-    assert plan.count("Exchange SinglePartition") == 1
-    single = plan[plan.index("Exchange SinglePartition"):]
+    root = os.path.join(data_dir, "sf0.01")
+    # The step that places the values has one one-partition exchange, of the per-bucket totals.
+    placed = _plan(numbers.value_positions(spark, root))
+    assert placed.count("Exchange SinglePartition") == 1
+    single = placed[placed.index("Exchange SinglePartition"):]
     assert "HashAggregate(keys=[_bucket" in single.splitlines()[1]
-    assert "rangepartitioning(_start" in plan
+    # The step that writes the numbers sends each piece to the partition of its numbers.
+    written = _plan(numbers.sorted_numbers(spark, root))
+    assert "SinglePartition" not in written and "Sort [_start" in written
+    assert written.count("Exchange") == 1

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from linework.plans import corpus, index, kin, line_store, lines, names, numbers, scores, search, sites
+from linework.plans import corpus, index, kin, line_store, lines, names, numbers, passages, scores, search, sites, substrings, topics, writing
 
 CASES = {
     "tokenize_lines": (corpus.tokenize_lines, corpus.TOKENIZE_LINES_SQL),
@@ -62,6 +62,17 @@ CASES = {
     "phrase_search": (search.phrase_search, search.PHRASE_SEARCH_SQL),
     "name_spelling_map": (names.name_spelling_map, names.NAME_SPELLING_MAP_SQL),
     "corpus_table_job": (line_store.corpus_table_job, line_store.CORPUS_TABLE_SQL),
+    "ancestor_counts": (kin.ancestor_counts, kin.ANCESTOR_COUNTS_SQL),
+    "descendant_counts": (kin.descendant_counts, kin.DESCENDANT_COUNTS_SQL),
+    "loaded_scores": (scores.loaded_scores, scores.VALID_SCORES_SQL),
+    "loaded_edges": (kin.loaded_edges, kin.PARSED_EDGES_SQL),
+    "word_subtotals": (corpus.word_subtotals, corpus.WORD_SUBTOTALS_SQL),
+    "file_similarity": (topics.file_similarity, topics.FILE_SIMILARITY_SQL),
+    "shared_passages": (passages.shared_passages, passages.SHARED_PASSAGES_SQL),
+    "substring_search": (substrings.substring_search, substrings.SUBSTRING_SEARCH_SQL),
+    "writing_time_fill": (writing.writing_time_fill, writing.WRITING_TIME_FILL_SQL),
+    "writing_sessions": (writing.writing_sessions, writing.WRITING_SESSIONS_SQL),
+    "files_at_once": (writing.files_at_once, writing.FILES_AT_ONCE_SQL),
     "index_expiry_job": (index.index_expiry_job, index.INDEX_EXPIRY_SQL),
 }
 
