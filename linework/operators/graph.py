@@ -43,9 +43,11 @@ _PAIRS = "person string, ancestor string, depth int"
 _REACHED = "person string, depth int"
 
 
-def ancestor_closure(edges: DataFrame) -> DataFrame:
+def ancestor_closure(edges: DataFrame, of: DataFrame | None = None) -> DataFrame:
     """Every (person, ancestor) pair joined by a path, with the fewest steps.
 
+    With ``of`` (``[person]``), only the ancestors of these people are looked for.
+
     Breadth-first and semi-naive, two levels per round: round ``k`` extends
     the pairs first found at depth ``d = 2k - 1`` by one edge (depth
     ``d + 1``) and those by another (depth ``d + 2``), and keeps, per pair,
@@ -63,6 +65,8 @@ def ancestor_closure(edges: DataFrame) -> DataFrame:
     step = e.select(F.col("child").alias("ancestor"), F.col("parent").alias("next"))
     known = f"{base}/known"
     first = e.select(F.col("child").alias("person"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
+    if of is not None:
+        first = first.join(of, "person", "left_semi")
     first.write.partitionBy("depth").parquet(known)
     depth = 1
     frontier = spark.read.parquet(f"{known}/depth=1") if path_exists(spark, f"{known}/depth=1") else None
@@ -197,6 +201,21 @@ def components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select("person", F.col("label").alias("family"), "size")
 
 
+def nearest_common_ancestors(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The common ancestor that two people reach in the fewest steps together: ``[a, b, ancestor, steps]``.
+
+    ``pairs`` holds ``[a, b]``, each pair once; those without a common ancestor give no row.
+    Everyone is their own ancestor in no steps. Ties go to the smallest name.
+    """
+    of = pairs.select(F.explode(F.array("a", "b")).alias("person")).distinct()
+    above = ancestor_closure(edges, of).filter("person != ancestor")
+    above = above.unionByName(of.select("person", F.col("person").alias("ancestor"), F.lit(0).alias("depth")))
+    of_a, of_b = (above.select(F.col("person").alias(x), "ancestor", F.col("depth").alias(f"steps_{x}")) for x in "ab")
+    common = pairs.join(of_a, "a").join(of_b, ["b", "ancestor"])
+    nearest = F.min(F.struct((F.col("steps_a") + F.col("steps_b")).alias("steps"), "ancestor"))
+    return common.groupBy("a", "b").agg(nearest.alias("nearest")).select("a", "b", "nearest.ancestor", "nearest.steps")
+
+
 def three_hop_join(edges: DataFrame) -> DataFrame:
     """One row per three-step path: ``[great_grandchild, great_grandparent]``."""
     a = edges.select(F.col("child").alias("great_grandchild"), F.col("parent").alias("m1"))

@@ -37,6 +37,49 @@ def centroid_predict(vectors: DataFrame, centroids: DataFrame, fallback: str) ->
     return docs.join(best, "doc", "left").select("doc", F.coalesce("label", F.lit(fallback)).alias("label"))
 
 
+# ------------------------------------------------------------------ wrong labels
+
+def telling_words(vectors: DataFrame, labels: DataFrame) -> DataFrame:
+    """Unit vectors in which a word weighs the less, the more evenly labels use it: ``[doc, word, w]``.
+
+    Only documents of ``labels`` (``[doc, label]``) are returned. Words that all labels use
+    alike, such as the common ones of a language, weigh nothing.
+    """
+    n_labels = labels.select("label").distinct().count()
+    known = vectors.join(labels, "doc")
+    used = known.groupBy("word", "label").agg(F.sum("w").alias("s")).groupBy("word").agg(
+        (F.log(F.sum("s")) - F.sum(F.col("s") * F.log("s")) / F.sum("s")).alias("entropy")
+    )
+    evenness = F.least(F.col("entropy") / F.log(F.lit(float(max(n_labels, 2)))), F.lit(1.0))
+    weighted = known.join(used, "word").select("doc", "word", (F.col("w") * F.sqrt(1 - evenness)).alias("w"))
+    lengths = weighted.groupBy("doc").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("len")).filter("len > 0")
+    return weighted.filter("w > 0").join(lengths, "doc").select("doc", "word", (F.col("w") / F.col("len")).alias("w"))
+
+
+def doubtful_labels(vectors: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents more like those of another label than like the others of their own: ``[doc, label, likely]``.
+
+    Each document is taken out of its label's centroid before it is compared with it. The
+    only document of a label has nothing to be compared with and is never doubted.
+    """
+    vec = materialize(telling_words(vectors.filter("w > 0"), labels), "telling-words")
+    sums = materialize(vec.join(labels, "doc").groupBy("label", "word").agg(F.sum("w").alias("s")), "label-words")
+    squares = sums.groupBy("label").agg(F.sum(F.col("s") * F.col("s")).alias("square"))
+    dots = vec.join(sums, "word").groupBy("doc", "label").agg(F.sum(F.col("w") * F.col("s")).alias("dot"))
+    shared = labels.groupBy("label").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
+    own = labels.join(shared, "label").select("doc", F.col("label").alias("given"))
+    scored = dots.join(squares, "label").join(own, "doc")
+    self_dot = F.when(F.col("label") == F.col("given"), 1.0).otherwise(0.0)
+    length = F.sqrt(F.greatest(F.col("square") - 2 * self_dot * F.col("dot") + self_dot, F.lit(1e-9)))
+    scored = scored.withColumn("score", (F.col("dot") - self_dot) / length)
+    is_own = F.col("label") == F.col("given")
+    judged = scored.groupBy("doc", "given").agg(
+        F.max(F.when(is_own, F.col("score"))).alias("own"), F.max(F.when(~is_own, F.struct("score", "label"))).alias("other")
+    )
+    doubted = judged.filter(F.col("other.score") > F.greatest(F.coalesce("own", F.lit(0.0)), F.lit(1e-9)))
+    return doubted.select("doc", F.col("given").alias("label"), F.col("other.label").alias("likely"))
+
+
 # ------------------------------------------------------------------ spherical k-means
 
 def unit_vectors(tf: DataFrame, idf: bool = True, log_tf: bool = True) -> DataFrame:

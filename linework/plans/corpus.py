@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.functions.dates import utc_day
 from linework.functions.text import doc_name, has_word, words
 from linework.operators import ordering, sketches, text
 from linework.sources.tables import read_table, unique_by_id
-from linework.session import checkpoint_root
+from linework.session import checkpoint_root, materialize
 
 
 def corpus_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -264,6 +264,27 @@ def word_subtotals(spark: SparkSession, root: str) -> DataFrame:
     return totals.groupBy(*by, *whole.values()).agg(F.sum("n").alias("words"), F.count(F.lit(1)).alias("distinct_words"))
 
 
+def rising_words(spark: SparkSession, root: str, min_strength: float = 10.83) -> DataFrame:
+    """Words used more in a week than in all weeks before: ``[week, word, n, before, strength]``.
+
+    ``strength`` is the log-likelihood ratio of the two shares of the word; chance alone
+    exceeds 10.83 less than once in a thousand words. Weeks start on Monday, in UTC.
+    """
+    lines = unique_lines(spark, root, ("line", "written_at")).filter("written_at is not null")
+    weekly = lines.select(F.trunc(utc_day("written_at"), "week").alias("week"), F.explode(words("line")).alias("word"))
+    weekly = materialize(weekly.groupBy("week", "word").agg(F.count(F.lit(1)).alias("n")), "weekly-words")
+    earlier = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = weekly.groupBy("week").agg(F.sum("n").alias("all_n")).withColumn("all_before", F.sum("all_n").over(earlier))
+    of_word = Window.partitionBy("word").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    counts = weekly.withColumn("before", F.coalesce(F.sum("n").over(of_word), F.lit(0)))
+    counts = counts.join(F.broadcast(weeks.filter("all_before > 0")), "week")  # one row per week
+    share = (F.col("n") + F.col("before")) / (F.col("all_n") + F.col("all_before"))
+    now = F.col("n") * F.log(F.col("n") / (F.col("all_n") * share))
+    then = F.when(F.col("before") > 0, F.col("before") * F.log(F.col("before") / (F.col("all_before") * share))).otherwise(0.0)
+    rising = counts.filter(F.col("n") / F.col("all_n") > F.col("before") / F.col("all_before"))
+    return rising.select("week", "word", "n", "before", (2 * (now + then)).alias("strength")).filter(F.col("strength") >= min_strength)
+
+
 # ------------------------------------------------------------------ DuckDB statements of the results
 # Each states, over views named like the tables, what a query above returns.
 
@@ -337,6 +358,17 @@ FROM (SELECT written_at, unnest(regexp_extract_all(line, {WORD_SQL})) AS word FR
 GROUP BY day, word
 """
 
+RISING_WORDS_SQL = f"""
+WITH c AS (SELECT CAST(date_trunc('week', day) AS DATE) AS week, word, sum(n) AS b
+           FROM ({WORD_COUNT_BY_DAY_SQL}) WHERE day IS NOT NULL GROUP BY ALL),
+     t AS (SELECT week, sum(b) AS bb, sum(sum(b)) OVER (ORDER BY week) - sum(b) AS aa FROM c GROUP BY week),
+     x AS (SELECT *, sum(b) OVER (PARTITION BY word ORDER BY week) - b AS a FROM c JOIN t USING (week))
+SELECT week, word, CAST(b AS BIGINT) AS n, CAST(a AS BIGINT) AS before, strength
+FROM (SELECT *, 2 * (CASE WHEN a = 0 THEN 0 ELSE a * ln(a * (aa + bb) / (aa * (a + b))) END + b * ln(b * (aa + bb) / (bb * (a + b)))) AS strength
+      FROM x WHERE aa > 0 AND b * aa > a * bb)
+WHERE strength >= 10.83
+"""
+
 BIGRAM_COUNT_SQL = f"""
 SELECT w[i] AS first, w[i + 1] AS second, count(*) AS n
 FROM (SELECT w, unnest(generate_series(1, len(w) - 1)) AS i

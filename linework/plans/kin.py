@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linework.operators import graph, ingest
 from linework.operators.relational import two_hop_join
+from linework.session import materialize
 from linework.sources.tables import read_table
 
 
@@ -130,6 +131,18 @@ def family_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.components(edges(spark, root))
 
 
+def related_parents(spark: SparkSession, root: str) -> DataFrame:
+    """Children whose parents have an ancestor in common: ``[child, parent_a, parent_b, ancestor, steps]``.
+
+    The ancestor is the one nearest to both parents together, who may be one of them.
+    """
+    e = materialize(graph.distinct_edges(edges(spark, root)), "edges")
+    a, b = (e.select("child", F.col("parent").alias(x)) for x in "ab")
+    couples = materialize(a.join(b, "child").filter("a < b"), "couples")
+    related = graph.nearest_common_ancestors(e, couples.select("a", "b").distinct())
+    return couples.join(related, ["a", "b"]).select("child", F.col("a").alias("parent_a"), F.col("b").alias("parent_b"), "ancestor", "steps")
+
+
 # ------------------------------------------------------------------ DuckDB statements of the results
 
 _EDGES = r"""(SELECT line_id, w[1] AS child, w[2] AS parent
@@ -216,3 +229,14 @@ p AS (SELECT a AS person FROM u),
 reach(a, b) AS (SELECT person, person FROM p UNION SELECT reach.a, u.b FROM reach JOIN u ON u.a = reach.b)
 SELECT a AS person, min(b) AS family, count(*) AS size FROM reach GROUP BY a
 """
+
+RELATED_PARENTS_SQL = f"""
+WITH e AS (SELECT DISTINCT child, parent FROM {_EDGES}),
+     above AS (SELECT person, ancestor, depth FROM ({ANCESTOR_CLOSURE_SQL}) WHERE person <> ancestor
+               UNION ALL SELECT person, person, 0 FROM {_PEOPLE})
+SELECT a.child, a.parent AS parent_a, b.parent AS parent_b,
+       first(x.ancestor ORDER BY x.depth + y.depth, x.ancestor) AS ancestor, min(x.depth + y.depth) AS steps
+FROM e a JOIN e b ON a.child = b.child AND a.parent < b.parent
+JOIN above x ON x.person = a.parent JOIN above y ON y.person = b.parent AND y.ancestor = x.ancestor
+GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -18,13 +18,16 @@ def folded(names: pd.Series) -> pd.Series:
     return names.map(lambda name: unicodedata.normalize("NFC", name).lower())
 
 
-def main_spellings(names: DataFrame) -> DataFrame:
-    """``[name, n, main_name]`` for each spelling in ``names`` (``[name]``, a row per occurrence).
+def main_spellings(names: DataFrame, occurrences: Column | None = None) -> DataFrame:
+    """``[name, n, main_name]`` for each spelling in ``names``.
+
+    ``names`` has a row per occurrence, or ``occurrences`` adds up the rows of a name.
 
     Spellings that differ only in case or in how accents are composed belong together;
     the most frequent one stands for all, of equally frequent ones the first by bytes.
     """
-    spellings = names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).withColumn("same", folded("name"))
+    n = F.count(F.lit(1)) if occurrences is None else occurrences
+    spellings = names.groupBy("name").agg(n.alias("n")).withColumn("same", folded("name"))
     main = spellings.groupBy("same").agg(F.min(F.struct(-F.col("n"), "name"))["name"].alias("main_name"))
     return spellings.join(main, "same").select("name", "n", "main_name")
 

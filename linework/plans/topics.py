@@ -43,6 +43,15 @@ def file_topic_classifier(spark: SparkSession, root: str) -> DataFrame:
     return pred.select(F.col("doc").alias("path"), F.col("label").alias("topic"))
 
 
+def mislabelled_files(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled files whose words speak for another topic: ``[path, topic, likely_topic]``."""
+    vectors = materialize(learn.unit_vectors(file_term_frequency(spark, root)), "file-vectors")
+    labels = corpus_files(spark, root).filter("topic is not null").select(F.col("path").alias("doc"), F.col("topic").alias("label"))
+    labels = labels.join(vectors, "doc", "left_semi").distinct()
+    doubted = learn.doubtful_labels(vectors, labels)
+    return doubted.select(F.col("doc").alias("path"), F.col("label").alias("topic"), F.col("likely").alias("likely_topic"))
+
+
 def file_clusters(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
     """Files grouped by vocabulary with spherical k-means on TF-IDF: ``[path, cluster]``."""
     tf = file_term_frequency(spark, root)

@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from linework.plans import jobs
+from linework.plans import gradebook, jobs, load_audit
 from linework.sources.sinks import kv_text_sink, read_kv_text
 from linework.sources.text_files import text_scan, text_scan_with_file
 
@@ -133,3 +133,52 @@ def test_title_line_stays_apart_from_data(spark, tmp_path):
         kv_text_sink(df, f"{tmp_path}/{name}", "k", "v", header=("a", "b"))
         assert sorted(map(tuple, read_kv_text(spark, f"{tmp_path}/{name}", skip_header=True).collect())) == sorted(rows)
         assert spark.read.text(f"{tmp_path}/{name}").count() == len(rows) + 1
+
+
+def test_gradebook_merges_spellings(spark, tmp_path):
+    lines = [("/s/art_1", "Ana 5"), ("/s/art_1", "ana 6 late"), ("/s/art_2", "ana -20"), ("/s/art_2", "x y"), ("/s/zoo", "ANA 7"),
+             ("/s/zoo", "Jose\u0301 2147483647"), ("/s/zoo", "Jos\u00e9 2147483647"), ("/s/zoo", ""), ("/s/Bio_a_b", "ana 1")]
+    _tables(spark, str(tmp_path), score_lines=(LINE_SCHEMA, [(i, p, i, text) for i, (p, text) in enumerate(lines)]))
+    book = gradebook.run_gradebook_job(spark, str(tmp_path), f"{tmp_path}/book", f"{tmp_path}/rejects")
+    assert {tuple(r) for r in book.collect()} == {
+        ("ana", "art", 3, -3), ("ana", "zoo", 1, 7), ("ana", "Bio", 1, 1), ("Jose\u0301", "zoo", 2, 2147483647)}
+    assert _read_parts(f"{tmp_path}/book") == "Jose\u0301\tzoo:2147483647;\nana\tBio:1;art:-3;zoo:7;\n"
+    assert [(r.line_id, r.line) for r in spark.read.parquet(f"{tmp_path}/rejects").collect()] == [(3, "x y")]
+    with pytest.raises(FileExistsError):
+        gradebook.run_gradebook_job(spark, str(tmp_path), f"{tmp_path}/book", f"{tmp_path}/other")
+
+
+def test_load_audit_finds_every_gap(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(4)
+    moment, hour = load_audit.DEFAULT_MOMENT, dt.timedelta(hours=1)
+    rows = []
+    for i in range(400):
+        text = None if rnd.random() < 0.2 else "é" * rnd.randint(0, 6)
+        arrived = moment + rnd.choice([-hour, -hour, -hour, 0 * hour])
+        rows.append((i, rnd.choice("aaab") if i else "late", rnd.randint(-9, 2500), text, None, arrived if i else moment))
+    rows += rows[:50]
+    schema = LINE_SCHEMA + ", written_at timestamp, arrived_at timestamp"
+    _tables(spark, str(tmp_path), corpus_lines=(schema, rows))
+    files = {}
+    for i, path, start, text, _, arrived in sorted(set(rows), key=str):
+        if arrived < moment:
+            files.setdefault(path, []).append((start, text))
+    want, gaps = set(), set()
+    for path, lines in files.items():
+        times = {}
+        for start, text in lines:
+            after = min((s for s, _ in lines if s > start), default=start + 1) if text is None else start + len(text.encode()) + 1
+            for byte in range(max(start, 0), after):
+                times[byte] = times.get(byte, 0) + 1
+        missing = {b for b in range(max(times) + 1) if b not in times}
+        want.add((path, len(lines), len(missing), sum(n > 1 for n in times.values())))
+        gaps |= {(path, b) for b in missing}
+    found = load_audit.run_load_audit_job(spark, str(tmp_path), f"{tmp_path}/missing")
+    assert {tuple(r) for r in found.collect()} == want
+    ranges = spark.read.parquet(f"{tmp_path}/missing").collect()
+    bytes_ = [(r.path, b) for r in ranges for b in range(r.first_byte, r.last_byte + 1)]
+    assert len(bytes_) == len(gaps) and set(bytes_) == gaps
+    assert not {(r.path, r.last_byte + 1) for r in ranges} & {(r.path, r.first_byte) for r in ranges}

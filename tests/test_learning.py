@@ -159,3 +159,39 @@ def test_file_of_common_words_only_keeps_a_vector(spark):
     vectors = learn.unit_vectors(tf)
     assert {r["doc"] for r in vectors.collect()} == {"a", "b"}
     assert learn.kmeans(vectors, 2).count() == 2
+
+
+def test_replaced_labels_are_found(spark, data_dir):
+    """A random tenth of the labels is replaced; most of them are named, and few others."""
+    root = os.path.join(data_dir, "sf0.1")
+    vectors = learn.unit_vectors(topics.file_term_frequency(spark, root)).checkpoint()
+    files = corpus.corpus_files(spark, root).filter("topic is not null").select("path", "topic")
+    given = {r.path: r.topic for r in files.join(vectors.select(F.col("doc").alias("path")), "path", "left_semi").collect()}
+    assert len(given) >= 100
+    found = wrong = replaced = 0
+    for seed in range(3):
+        rnd = random.Random(seed)
+        changed = rnd.sample(sorted(given), len(given) // 10)
+        labels = given | {p: rnd.choice(sorted(set(given.values()) - {given[p]})) for p in changed}
+        table = spark.createDataFrame(list(labels.items()), "doc string, label string")
+        doubted = {r.doc: r for r in learn.doubtful_labels(vectors, table).collect()}
+        assert all(r.label == labels[d] != r.likely for d, r in doubted.items())
+        found += sum(p in doubted and doubted[p].likely == given[p] for p in changed)
+        wrong += len(set(doubted) - set(changed))
+        replaced += len(changed)
+    assert found >= 0.8 * replaced
+    assert wrong <= 0.1 * (3 * len(given) - replaced)
+
+
+def test_labels_without_company_are_not_doubted(spark):
+    rows = [("a", "wave", 3), ("a", "salt", 2), ("b", "wave", 1), ("b", "salt", 1), ("c", "wave", 1), ("c", "salt", 5),
+            ("d", "kiln", 2), ("e", "kiln", 2), ("e", "ash", 2), ("f", "ash", 1), ("f", "moon", 9)]
+    vectors = learn.unit_vectors(spark.createDataFrame(rows, "doc string, word string, tf long"))
+    labels = {"a": "sea", "b": "sea", "c": "fire", "d": "fire", "e": "fire", "f": "alone"}
+
+    def doubted(labels):
+        table = spark.createDataFrame(list(labels.items()), "doc string, label string")
+        return {tuple(r) for r in learn.doubtful_labels(vectors, table).collect()}
+
+    assert doubted(labels) == {("c", "fire", "sea")}
+    assert doubted(dict.fromkeys(labels, "sea")) == doubted({}) == set()

@@ -9,7 +9,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from linework.plans import corpus, index, kin, line_store, lines, names, numbers, passages, scores, search, sites, substrings, topics, writing
+from linework.plans import (
+    corpus, gradebook, index, kin, line_store, lines, load_audit, names, numbers, passages, scores, search, sites,
+    substrings, topics, writing,
+)
 
 CASES = {
     "tokenize_lines": (corpus.tokenize_lines, corpus.TOKENIZE_LINES_SQL),
@@ -73,6 +76,10 @@ CASES = {
     "writing_time_fill": (writing.writing_time_fill, writing.WRITING_TIME_FILL_SQL),
     "writing_sessions": (writing.writing_sessions, writing.WRITING_SESSIONS_SQL),
     "files_at_once": (writing.files_at_once, writing.FILES_AT_ONCE_SQL),
+    "gradebook_job": (gradebook.gradebook_job, gradebook.GRADEBOOK_SQL),
+    "load_audit_job": (load_audit.load_audit_job, load_audit.LOAD_AUDIT_SQL),
+    "related_parents": (kin.related_parents, kin.RELATED_PARENTS_SQL),
+    "rising_words": (corpus.rising_words, corpus.RISING_WORDS_SQL),
     "index_expiry_job": (index.index_expiry_job, index.INDEX_EXPIRY_SQL),
 }
 
