@@ -90,7 +90,7 @@ def sort_and_number(df: DataFrame, value: str, out: str = "row_num") -> DataFram
 def global_sort(df: DataFrame, value: str) -> DataFrame:
     """All values in ascending order (strings by UTF-8 bytes), duplicates kept: ``[value]``.
 
-    Unlike ``orderBy``, which keeps equal values together, a frequent value is spread
-    over as many partitions as its rows fill.
+    Rows are sorted by a number of their own after the value, so that a frequent value is
+    spread over as many partitions as its rows fill; a plain ``orderBy`` keeps it in one.
     """
-    return sort_and_number(df, value).select(value)
+    return df.select(value, F.monotonically_increasing_id().alias("_row")).orderBy(value, "_row").select(value)

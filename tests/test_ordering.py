@@ -61,3 +61,14 @@ def test_frequent_value_is_spread_evenly_and_stays_in_order(spark):
         parts = rows.rdd.map(lambda r: r["value"]).glom().collect()
         assert [v for part in parts for v in part] == sorted(vals)
         assert max(map(len, parts)) <= 1.05 * len(vals) / len(parts)
+
+
+def test_sorting_alone_parts_a_frequent_value(spark):
+    df = spark.createDataFrame([(7 if i % 2 else i,) for i in range(40_000)], "value int").repartition(5)
+    # Keep the sort's partitions apart: these few rows would fit in one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parts = [len(p) for p in ordering.global_sort(df, "value").rdd.glom().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(parts) == 4 and max(parts) <= 0.35 * 40_000
