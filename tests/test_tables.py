@@ -138,3 +138,11 @@ def test_corpus_report_laws(spark, data_dir):
     wc = {r["word"]: r["n"] for r in corpus.word_count(spark, root).collect()}
     sums = {r["word"]: r["s"] for r in tf.groupBy("word").agg(F.sum("tf").alias("s")).collect()}
     assert sums == wc
+
+
+def test_reports_of_empty_tables_are_empty(spark, data_dir, tmp_path):
+    for table in TABLES:
+        rows = spark.read.parquet(os.path.join(data_dir, "sf0.01", f"{table}.parquet"))
+        rows.limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    reports = (gradebook.gradebook_job, load_audit.load_audit_job, kin.related_parents, corpus.rising_words, topics.mislabelled_files)
+    assert [report(spark, str(tmp_path)).count() for report in reports] == [0] * len(reports)
