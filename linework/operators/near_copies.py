@@ -1,29 +1,29 @@
-"""Near-copy detection with MinHash signatures and banded locality-sensitive hashing.
-
-A file is the set of its word shingles (runs of ``width`` adjacent words in a
-line). Its signature holds, for each of ``bands * rows`` seeded hashes, the
-smallest hash over its shingles: one aggregation per file, with partial
-minima per task, so a very large file costs no more shuffle than a small
-one. Two files agree on a signature position with probability equal to the
-Jaccard similarity of their shingle sets.
-
-Files whose signatures agree on every position of some band land in the same
-bucket. Each bucket links its members to its smallest member (a star, never
-all pairs), and each file is reported against the linked file it most
-resembles, with the share of agreeing signature positions as the estimated
-similarity. In a chain of near copies each file is thus paired with a neighbour.
+"""Near copies among files: an exact join of similar sets.
+
+A file is the set of its word shingles (runs of ``width`` adjacent words in a line), and two
+files are as similar as their sets: common shingles over all shingles of both (Jaccard).
+Files with equal sets are told by one digest each and stand behind the first of them.
+
+Shingles are ordered from rare to common. All shingles that two similar files share come at
+or after the first one they share, so that one still has enough of either file's shingles
+after it. Only the shingles for which this holds are joined, mostly rare ones, and a match
+becomes a candidate only if enough could follow in both files. Candidates are then counted
+in full. No pair is lost, and a passage that most files repeat pairs none of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.functions.text import has_word, words
 from linework.session import materialize
 
+#: Room for rounding where sizes are compared with shares of sizes.
+SLACK = 1e-6
 
-def shingles(lines: DataFrame, doc: str = "doc", text: str = "line", width: int = 3) -> DataFrame:
+
+def shingles(lines: DataFrame, doc: str = "doc", text: str = "line", width: int = 5) -> DataFrame:
     """``[doc, shingle]``: each run of ``width`` words in a line (shorter lines whole).
 
     The runs come from zipping the word array with itself shifted by
@@ -40,42 +40,53 @@ def shingles(lines: DataFrame, doc: str = "doc", text: str = "line", width: int
     return split.select("doc", F.explode(F.when(n >= width, grams).otherwise(whole)).alias("shingle"))
 
 
-def signatures(sh: DataFrame, hashes: int, seed: int = 11) -> DataFrame:
-    """``[doc, sig]`` where ``sig[i]`` is the minimum of hash ``i`` over the file's shingles.
+def _equal_sets(items: DataFrame) -> DataFrame:
+    """``[doc, n, first]``: each file's number of shingles and the first file with the same ones."""
+    digest = ["n", "mixed", "mixed_again"]
+    sets = items.groupBy("doc").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor("item").alias("mixed"),
+        F.bit_xor(F.xxhash64("item")).alias("mixed_again"),
+    )
+    sets = materialize(sets, "shingle-sets")
+    first = sets.groupBy(*digest).agg(F.min("doc").alias("first"))
+    return materialize(sets.join(first, digest).select("doc", "n", "first"), "equal-sets")
+
+
+def _candidates(shared: DataFrame, min_similarity: float) -> DataFrame:
+    """``[doc, copy_of]``: pairs that can be similar, from ``[doc, n, item, files, slot]``."""
+    slots = shared.groupBy("doc", "n", "files", "slot").agg(F.count(F.lit(1)).alias("here"))
+    from_here = Window.partitionBy("doc").orderBy(F.desc("files"), F.desc("slot"))
+    slots = slots.withColumn("left", F.sum("here").over(from_here))
+    early = slots.filter(F.col("left") >= min_similarity * F.col("n") - SLACK).select("doc", "files", "slot", "left")
+    early = shared.join(early, ["doc", "files", "slot"]).select("doc", "n", "item", "left")
+    others = early.select("item", *[F.col(c).alias(f"other_{c}") for c in ("doc", "n", "left")])
+    needed = min_similarity / (1 + min_similarity) * (F.col("n") + F.col("other_n")) - SLACK
+    enough = (F.col("doc") > F.col("other_doc")) & (F.least("left", "other_left") >= needed)
+    return early.join(others, "item").filter(enough).select("doc", F.col("other_doc").alias("copy_of")).distinct()
+
 
-    Each shingle's text is hashed once; the ``hashes`` functions then hash
-    that 64-bit value with different seeds, which is far cheaper than
-    hashing the text again.
+def near_copies(sh: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """``[doc, copy_of, similarity]``: all pairs of files at least ``min_similarity`` alike.
+
+    ``sh`` holds ``[doc, shingle]``; repeated rows change nothing. A file with the same
+    shingles as earlier ones (by name) is paired with the first of them only, at 1.0, and that one
+    stands for them all in the other pairs, so many equal files stay as many rows. In each
+    pair ``copy_of`` is the earlier name. Shingles are compared by 64-bit hashes. An empty
+    table gives an empty result.
     """
-    base = sh.select("doc", F.xxhash64("shingle", F.lit(seed)).alias("_h"))
-    mins = [F.min(F.xxhash64(F.col("_h"), F.lit(seed + 1 + i))).alias(f"h{i}") for i in range(hashes)]
-    return base.groupBy("doc").agg(*mins).select("doc", F.array(*[F.col(f"h{i}") for i in range(hashes)]).alias("sig"))
-
-
-def bucket_links(sig: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``[doc, copy_of]``: each file with the smallest file of every band bucket it shares."""
-    keyed = sig.select(
-        "doc",
-        F.posexplode(F.array(*[
-            F.xxhash64(F.slice("sig", b * rows + 1, rows)) for b in range(bands)
-        ])).alias("band", "key"),
-    )
-    heads = keyed.groupBy("band", "key").agg(F.min("doc").alias("copy_of"), F.count(F.lit(1)).alias("size"))
-    links = keyed.join(heads.filter(F.col("size") > 1), ["band", "key"]).filter(F.col("doc") != F.col("copy_of"))
-    return links.select("doc", "copy_of").distinct()
-
-
-def near_copies(sh: DataFrame, bands: int = 21, rows: int = 3, min_similarity: float = 0.5,
-                seed: int = 11) -> DataFrame:
-    """``[doc, copy_of, similarity]``: files that are near copies of another, with the one they most resemble."""
-    sig = materialize(signatures(sh, bands * rows, seed), "minhash")
-    a = bucket_links(sig, bands, rows).join(sig, "doc")
-    b = sig.select(F.col("doc").alias("copy_of"), F.col("sig").alias("sig_b"))
-    agree = F.aggregate(
-        F.zip_with("sig", "sig_b", lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda acc, v: acc + v
-    )
-    scored = a.join(b, "copy_of").select("doc", "copy_of", (agree / F.lit(float(bands * rows))).alias("similarity"))
-    best = scored.filter(F.col("similarity") >= min_similarity).groupBy("doc").agg(
-        F.min_by(F.struct("copy_of", "similarity"), F.struct(-F.col("similarity"), "copy_of")).alias("best")
-    )
-    return best.select("doc", "best.copy_of", "best.similarity")
+    items = materialize(sh.select("doc", F.xxhash64("shingle").alias("item")).distinct(), "file-shingles")
+    sets = _equal_sets(items)
+    same = sets.filter("doc != first").select("doc", F.col("first").alias("copy_of"), F.lit(1.0).alias("similarity"))
+
+    held = items.join(sets.filter("doc = first").select("doc", "n"), "doc")
+    held = held.withColumn("files", F.count(F.lit(1)).over(Window.partitionBy("item"))).filter("files > 1")
+    # Equally common shingles are told apart by the top bits of their hash, the same in all files.
+    shared = materialize(held.withColumn("slot", F.shiftrightunsigned("item", 58)), "shared-shingles")
+    pairs = materialize(_candidates(shared, min_similarity), "candidate-pairs")
+
+    theirs = shared.select(F.col("doc").alias("copy_of"), "item", F.col("n").alias("other_n"))
+    common = pairs.join(shared.select("doc", "item", "n"), "doc").join(theirs, ["copy_of", "item"])
+    common = common.groupBy("doc", "copy_of", "n", "other_n").agg(F.count(F.lit(1)).alias("both"))
+    alike = common.select("doc", "copy_of", (F.col("both") / (F.col("n") + F.col("other_n") - F.col("both"))).alias("similarity"))
+    return same.unionByName(alike.filter(F.col("similarity") >= min_similarity))

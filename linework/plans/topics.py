@@ -59,18 +59,15 @@ def file_clusters(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
     return assign.select(F.col("doc").alias("path"), F.col("cluster").cast("int").alias("cluster"))
 
 
-def near_duplicate_files(spark: SparkSession, root: str, width: int = 3, bands: int = 21, rows: int = 3,
-                         min_similarity: float = 0.5) -> DataFrame:
-    """Files that are near copies, each against the file it most resembles.
+def near_duplicate_files(spark: SparkSession, root: str, width: int = 5, min_similarity: float = 0.8) -> DataFrame:
+    """Pairs of files that are near copies: ``[doc, copy_of, similarity]`` (paths).
 
-    Returns ``[doc, copy_of, similarity]`` (paths; similarity estimates the
-    Jaccard similarity of their word-shingle sets). Copies of a line change
-    no minimum, so no per-id step is needed.
+    Similarity is the share of common runs of ``width`` words. Files with equal runs are
+    paired with the first of them only. Copies of a line add no run, so no per-id step is needed.
     """
     checkpoint_root(spark)
     lines = corpus_lines_all(spark, root)
-    sh = near_copies.shingles(lines, "path", "line", width)
-    return near_copies.near_copies(sh, bands, rows, min_similarity)
+    return near_copies.near_copies(near_copies.shingles(lines, "path", "line", width), min_similarity)
 
 
 def file_similarity(spark: SparkSession, root: str, k: int = 3) -> DataFrame:

@@ -54,12 +54,45 @@ def test_no_documents_are_similar_to_none(spark):
     assert similarity.most_similar(spark.createDataFrame([], "doc string, word string, tf long")).count() == 0
 
 
-def test_most_near_copies_are_found(spark):
+def _pairs(spark, rows, **options):
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc string, shingle string"), **options).collect()
+    pairs = {(r.doc, r.copy_of): r.similarity for r in found}
+    assert len(pairs) == len(found)
+    return pairs
+
+
+def test_all_near_copies_are_found(spark):
     """Pairs of documents that share 60% of their words."""
     rows = [(f"{side}{i}", f"w{i}-{j}") for i in range(150) for side, first in (("a", 0), ("b", 50)) for j in range(first, first + 200)]
-    found = near_copies.near_copies(spark.createDataFrame(rows, "doc string, shingle string")).collect()
-    pairs = {tuple(sorted((r.doc, r.copy_of))) for r in found}
-    assert len(pairs & {(f"a{i}", f"b{i}") for i in range(150)}) >= 0.9 * 150
+    assert _pairs(spark, rows, min_similarity=0.5) == {(f"b{i}", f"a{i}"): 0.6 for i in range(150)}
+
+
+@pytest.mark.parametrize("least", [0.5, 0.8, 1.0])
+def test_near_copies_are_those_of_all_pairs(spark, least):
+    rnd = random.Random(8)
+    docs = {}
+    for i in range(150):  # edited copies of earlier documents, whole copies, and short ones of common words
+        kind = rnd.random()
+        old = set(rnd.choice(list(docs.values()))) if docs and kind < 0.7 else set()
+        if not old or 0.2 < kind < 0.7:
+            old = set(rnd.sample(sorted(old), len(old) * 9 // 10)) | {f"w{rnd.randint(0, 30 if kind > 0.9 else 3000)}" for _ in range(rnd.randint(1, 9 if old else 60))}
+        docs[f"d{i:03}"] = old
+    first = {}
+    for name, words in docs.items():
+        first.setdefault(frozenset(words), name)
+    want = {(name, first[frozenset(words)]): 1.0 for name, words in docs.items() if first[frozenset(words)] != name}
+    for words, name in first.items():
+        for others, other in first.items():
+            alike = len(words & others) / len(words | others)
+            if other < name and alike >= least:
+                want[name, other] = alike
+    rows = [(name, w) for name, words in docs.items() for w in words]
+    assert len(want) > 20
+    assert _pairs(spark, rows + rows[::5], min_similarity=least) == want
+
+
+def test_no_files_have_no_near_copies(spark):
+    assert _pairs(spark, []) == {}
 
 
 def _one_error(a, b):
