@@ -79,14 +79,14 @@ def near_copies(sh: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     sets = _equal_sets(items)
     same = sets.filter("doc != first").select("doc", F.col("first").alias("copy_of"), F.lit(1.0).alias("similarity"))
 
-    held = items.join(sets.filter("doc = first").select("doc", "n"), "doc")
-    held = held.withColumn("files", F.count(F.lit(1)).over(Window.partitionBy("item"))).filter("files > 1")
+    common = items.groupBy("item").agg(F.count(F.lit(1)).alias("files")).filter("files > 1")
+    held = items.join(common, "item").join(sets.filter("doc = first").select("doc", "n"), "doc")
     # Equally common shingles are told apart by the top bits of their hash, the same in all files.
     shared = materialize(held.withColumn("slot", F.shiftrightunsigned("item", 58)), "shared-shingles")
     pairs = materialize(_candidates(shared, min_similarity), "candidate-pairs")
 
     theirs = shared.select(F.col("doc").alias("copy_of"), "item", F.col("n").alias("other_n"))
-    common = pairs.join(shared.select("doc", "item", "n"), "doc").join(theirs, ["copy_of", "item"])
-    common = common.groupBy("doc", "copy_of", "n", "other_n").agg(F.count(F.lit(1)).alias("both"))
-    alike = common.select("doc", "copy_of", (F.col("both") / (F.col("n") + F.col("other_n") - F.col("both"))).alias("similarity"))
+    both = pairs.join(shared.select("doc", "item", "n"), "doc").join(theirs, ["copy_of", "item"])
+    both = both.groupBy("doc", "copy_of", "n", "other_n").agg(F.count(F.lit(1)).alias("both"))
+    alike = both.select("doc", "copy_of", (F.col("both") / (F.col("n") + F.col("other_n") - F.col("both"))).alias("similarity"))
     return same.unionByName(alike.filter(F.col("similarity") >= min_similarity))
