@@ -89,7 +89,8 @@ def links(marks: DataFrame, max_distance: int) -> DataFrame:
         ]
     left = marks.select(F.col("fingerprint").alias("a"), F.inline(F.array(*keys)))
     right = marks.select(F.col("fingerprint").alias("b"), F.inline(F.array(*near_keys)))
-    found = left.join(right, ["start", "key"]).filter("a < b")
+    # Each fingerprint gives dozens of keys, of which its table's size tells nothing: they are never broadcast.
+    found = left.join(right.hint("merge"), ["start", "key"]).filter("a < b")
     differing = F.col("a").bitwiseXOR(F.col("b"))
     for n in range(2, max_distance + 1):
         chain = F.element_at(F.array(*[F.lit(_signed(m[n])) for m in masks]), F.col("start") + 1)

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from linework.llm import exact_dedup, simhash
 
@@ -92,6 +93,12 @@ def test_links_find_every_close_pair_of_bits(spark, distance):
     assert {tuple(r) for r in simhash.links(df, distance).collect()} == want
 
 
+def test_keys_of_fingerprints_are_shuffled_however_small_their_table(spark, capsys):
+    simhash.links(spark.range(9).select(F.xxhash64("id").alias("fingerprint")), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_odd_rows_of_near_copies(odd, no_docs):
     found = {r.doc_id: r.component_id for r in simhash.near_copies(odd).collect()}
     assert found[2] == 1 and found[4] == found[5] == 3 and found[None] is None
