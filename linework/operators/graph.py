@@ -39,57 +39,63 @@ def _levels(spark: SparkSession, base: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("basePath", base).parquet(base)
 
 
-_PAIRS = "person string, ancestor string, depth int"
+_PAIRS = "person bigint, ancestor bigint, depth int"
 _REACHED = "person string, depth int"
+#: Steps after which pairs met before are first left out; this is done again whenever the steps have doubled.
+FIRST_CHECK = 8
 
 
-def ancestor_closure(edges: DataFrame, of: DataFrame | None = None) -> DataFrame:
-    """Every (person, ancestor) pair joined by a path, with the fewest steps.
-
-    With ``of`` (``[person]``), only the ancestors of these people are looked for.
-
-    Breadth-first and semi-naive, two levels per round: round ``k`` extends
-    the pairs first found at depth ``d = 2k - 1`` by one edge (depth
-    ``d + 1``) and those by another (depth ``d + 2``), and keeps, per pair,
-    the smallest depth among the pairs not seen before. A pair at depth
-    ``d + 2`` has a prefix at depth ``d + 1``, which the first step finds,
-    so nothing is missed, and each pair is kept once, at its shortest depth.
-    A person on a cycle is their own ancestor at the length of the shortest
-    cycle through them. Each round's pairs are appended to one table
-    partitioned by depth, so the pairs seen so far are that table.
-    Returns ``[person, ancestor, depth]``.
+def numbered_closure(edges: DataFrame, of: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Every (person, ancestor) pair joined by a path, with the fewest steps, by numbers.
+
+    Returns ``[person, ancestor, depth]`` and the names of the numbers, ``[id, name]``. With
+    ``of`` (``[person]``, names), only the ancestors of these people are looked for.
+
+    The walk goes up by one edge at a time, and each level of pairs is stored. A pair
+    may be met again later over a longer path, without end if the path is a cycle, so
+    after 8, 16, 32, ... levels only pairs that are new go on. All pairs found so far are
+    therefore shuffled a few times, not once a level. A person on a cycle is their
+    own ancestor at the length of the shortest cycle through them.
     """
     spark = edges.sparkSession
     base = scratch_path(spark, "closure")
     e = _save(distinct_edges(edges), f"{base}/edges")
-    step = e.select(F.col("child").alias("ancestor"), F.col("parent").alias("next"))
-    known = f"{base}/known"
-    first = e.select(F.col("child").alias("person"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
+    names = people(e).filter("person is not null")
+    names = _save(names.select(F.monotonically_increasing_id().alias("id"), F.col("person").alias("name")), f"{base}/people")
+    child, parent = (names.select(F.col("name").alias(x), F.col("id").alias(f"{x}_id")) for x in ("child", "parent"))
+    numbered = e.join(child, "child", "left").join(parent, "parent", "left")
+    numbered = _save(numbered.select(F.col("child_id").alias("child"), F.col("parent_id").alias("parent")), f"{base}/numbered")
+    step = numbered.select(F.col("child").alias("ancestor"), F.col("parent").alias("next"))
+    first = numbered.select(F.col("child").alias("person"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"))
     if of is not None:
-        first = first.join(of, "person", "left_semi")
-    first.write.partitionBy("depth").parquet(known)
-    depth = 1
-    frontier = spark.read.parquet(f"{known}/depth=1") if path_exists(spark, f"{known}/depth=1") else None
-    while frontier is not None:
-        seen = _levels(spark, known, _PAIRS).select("person", "ancestor", F.lit(0).alias("depth"))
-        one = frontier.join(step, "ancestor").select("person", F.col("next").alias("ancestor"))
-        two = one.join(step.withColumnRenamed("ancestor", "mid"), one["ancestor"] == F.col("mid")).select(
-            "person", F.col("next").alias("ancestor")
-        )
-        candidates = one.withColumn("depth", F.lit(depth + 1)).unionByName(two.withColumn("depth", F.lit(depth + 2)))
-        # One aggregation drops repeats and pairs already seen (depth 0 marks them).
-        grown = (
-            candidates.unionByName(seen)
-            .groupBy("person", "ancestor")
-            .agg(F.min("depth").alias("depth"))
-            .filter(F.col("depth") > 0)
-        )
-        grown.write.mode("append").partitionBy("depth").parquet(known)
-        depth += 2
-        # Only non-empty depths get a folder, so a missing one ends the walk.
-        deepest = f"{known}/depth={depth}"
-        frontier = spark.read.parquet(deepest) if path_exists(spark, deepest) else None
-    return _levels(spark, known, _PAIRS).select("person", "ancestor", F.col("depth").cast("int").alias("depth"))
+        wanted = names.join(of.select(F.col("person").alias("name")), "name", "left_semi")
+        first = first.join(wanted.select(F.col("id").alias("person")), "person", "left_semi")
+    walked = f"{base}/walked"
+    first.write.partitionBy("depth").parquet(walked)
+
+    def fewest_steps() -> DataFrame:
+        return _levels(spark, walked, _PAIRS).groupBy("person", "ancestor").agg(F.min("depth").alias("depth"))
+
+    depth, check = 1, FIRST_CHECK
+    # Only non-empty depths get a folder, so a missing one ends the walk.
+    while path_exists(spark, f"{walked}/depth={depth}"):
+        frontier = spark.read.parquet(f"{walked}/depth={depth}")
+        if depth == check:
+            frontier = _save(fewest_steps().filter(F.col("depth") == depth).drop("depth"), f"{base}/new-at-{depth}")
+            check *= 2
+        depth += 1
+        above = frontier.join(step, "ancestor").select("person", F.col("next").alias("ancestor")).distinct()
+        above.withColumn("depth", F.lit(depth)).write.mode("append").partitionBy("depth").parquet(walked)
+    return fewest_steps(), names
+
+
+def ancestor_closure(edges: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """The pairs of :func:`numbered_closure` by name: ``[person, ancestor, depth]``."""
+    pairs, names = numbered_closure(edges, of)
+    person, ancestor = (names.select(F.col("id").alias(x), F.col("name").alias(f"{x}_name")) for x in ("person", "ancestor"))
+    return pairs.join(person, "person", "left").join(ancestor, "ancestor", "left").select(
+        F.col("person_name").alias("person"), F.col("ancestor_name").alias("ancestor"), "depth"
+    )
 
 
 def cyclic_core(edges: DataFrame) -> DataFrame:
@@ -128,8 +134,8 @@ def generation_depth(edges: DataFrame) -> DataFrame:
     """Fewest child -> parent steps from each person to a root: ``[person, depth]``.
 
     Roots are names never seen as a child (depth 0). A breadth-first search
-    walks from all roots down the edges at once, two levels per round as in
-    :func:`ancestor_closure`; people who reach no root get null.
+    walks from all roots down the edges at once, two levels per round; people
+    who reach no root get null.
     """
     spark = edges.sparkSession
     base = scratch_path(spark, "generations")

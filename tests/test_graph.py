@@ -92,5 +92,15 @@ def test_cycle_members_from_the_core_match_bfs(spark):
         assert got == want
 
 
+def test_closure_by_numbers_over_long_paths_and_cycles(spark):
+    # A chain of 20 that ends in a cycle of 11, with a short cut, so pairs are met again between the checks.
+    pairs = [(f"p{i}", f"p{i + 1}") for i in range(30)] + [("p30", "p20"), ("p3", "p12")]
+    found, names = graph.numbered_closure(_edges(spark, pairs))
+    assert dict(found.dtypes) == {"person": "bigint", "ancestor": "bigint", "depth": "int"}
+    name = {r["id"]: r["name"] for r in names.collect()}
+    rows = [((name[r["person"]], name[r["ancestor"]]), r["depth"]) for r in found.collect()]
+    assert len(rows) == len(dict(rows)) and dict(rows) == _bfs_closure(pairs)
+
+
 def test_closure_of_no_edges(spark):
     assert graph.ancestor_closure(_edges(spark, [])).collect() == []
