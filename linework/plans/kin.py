@@ -89,14 +89,16 @@ def ancestor_closure(spark: SparkSession, root: str) -> DataFrame:
     return graph.ancestor_closure(edges(spark, root))
 
 
+def _pairs_per_person(spark: SparkSession, root: str, side: str, count: str) -> DataFrame:
+    """Per person, the ancestor pairs that have them on ``side``: ``[person, <count>]``."""
+    pairs, names = graph.numbered_closure(edges(spark, root))
+    counts = pairs.groupBy(F.col(side).alias("id")).agg(F.count(F.lit(1)).alias(count))
+    return names.join(counts, "id", "left").select(F.col("name").alias("person"), F.coalesce(count, F.lit(0)).cast("bigint").alias(count))
+
+
 def ancestor_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per person, the number of distinct ancestors: ``[person, ancestors]``."""
-    e = edges(spark, root)
-    closure = graph.ancestor_closure(e)
-    counts = closure.groupBy("person").agg(F.count(F.lit(1)).alias("ancestors"))
-    return graph.people(graph.distinct_edges(e)).join(counts, "person", "left").select(
-        "person", F.coalesce("ancestors", F.lit(0)).cast("bigint").alias("ancestors")
-    )
+    return _pairs_per_person(spark, root, "person", "ancestors")
 
 
 def descendant_counts(spark: SparkSession, root: str) -> DataFrame:
