@@ -103,12 +103,7 @@ def ancestor_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def descendant_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per person, the number of distinct descendants: ``[person, descendants]``."""
-    e = edges(spark, root)
-    closure = graph.ancestor_closure(e)
-    counts = closure.groupBy(F.col("ancestor").alias("person")).agg(F.count(F.lit(1)).alias("descendants"))
-    return graph.people(graph.distinct_edges(e)).join(counts, "person", "left").select(
-        "person", F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants")
-    )
+    return _pairs_per_person(spark, root, "ancestor", "descendants")
 
 
 def cycle_members(spark: SparkSession, root: str) -> DataFrame:
