@@ -177,14 +177,13 @@ def components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     base = scratch_path(spark, "components")
     e = distinct_edges(edges)
-    links = _save(
-        e.filter(F.col("child") != F.col("parent")).select(F.col("child").alias("a"), F.col("parent").alias("b"))
-        .union(e.select(F.col("parent").alias("a"), F.col("child").alias("b")))
-        .filter(F.col("a") != F.col("b"))
-        .distinct(),
-        f"{base}/links",
-    )
-    labels = _save(people(e).select("person", F.col("person").alias("label")), f"{base}/round=0")
+    # Until the end, numbers in the order of the names stand for them.
+    names = people(e).filter("person is not null").orderBy("person")
+    names = _save(names.select(F.monotonically_increasing_id().alias("id"), F.col("person").alias("name")), f"{base}/people")
+    child, parent = (names.select(F.col("name").alias(x), F.col("id").alias(y)) for x, y in (("child", "a"), ("parent", "b")))
+    numbered = _save(e.filter("child != parent").join(child, "child").join(parent, "parent").select("a", "b"), f"{base}/numbered")
+    links = _save(numbered.union(numbered.select("b", "a")).distinct(), f"{base}/links")
+    labels = _save(names.select(F.col("id").alias("person"), F.col("id").alias("label")), f"{base}/round=0")
     rnd = 0
     while True:
         rnd += 1
@@ -204,7 +203,9 @@ def components(edges: DataFrame) -> DataFrame:
         if saved.filter(F.col("_changed")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("person", F.col("label").alias("family"), "size")
+    families = sizes.join(names, F.col("label") == F.col("id")).select("label", F.col("name").alias("family"), "size")
+    members = labels.join(families, "label").join(names, F.col("person") == F.col("id"))
+    return members.select(F.col("name").alias("person"), "family", "size")
 
 
 def nearest_common_ancestors(edges: DataFrame, pairs: DataFrame) -> DataFrame:
