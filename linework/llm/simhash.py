@@ -109,11 +109,13 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     pairs = links(marks.filter("first is not null"), max_distance)
     edges = materialize(pairs.select(F.col("a").alias("child"), F.col("b").alias("parent")), "near-copy-links")
     linked = components(edges).select(F.col("person").alias("fingerprint"), "family")
-    heads = linked.join(marks, "fingerprint").groupBy("family").agg(F.min("first").alias("head"))
-    of_mark = marks.join(linked.join(heads, "family"), "fingerprint", "left").select(
+    # These tables grow with the documents, so none of them is sent through the driver.
+    heads = linked.join(marks.hint("merge"), "fingerprint").groupBy("family").agg(F.min("first").alias("head"))
+    of_linked = linked.join(heads.hint("merge"), "family")
+    of_mark = marks.join(of_linked.hint("merge"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("head", "first").alias("first")
     )
-    return rows.join(of_mark, "fingerprint")
+    return rows.join(of_mark.hint("merge"), "fingerprint")
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

@@ -99,6 +99,13 @@ def test_keys_of_fingerprints_are_shuffled_however_small_their_table(spark, caps
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_of_near_copies_reach_their_documents_by_a_shuffle(spark, capsys):
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(9)], "doc_id long, text string")
+    simhash.near_copies(docs).explain()
+    last_join = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
+    assert "SortMergeJoin [fingerprint" in last_join
+
+
 def test_odd_rows_of_near_copies(odd, no_docs):
     found = {r.doc_id: r.component_id for r in simhash.near_copies(odd).collect()}
     assert found[2] == 1 and found[4] == found[5] == 3 and found[None] is None
