@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from linework.functions.text import doc_name
 from linework.operators import text
-from linework.plans.corpus import UNIQUE_LINES_SQL, WORD_SQL, corpus_lines
+from linework.plans.corpus import UNIQUE_LINES_SQL, WORD_SQL, corpus_lines, lines_to_index
 from linework.session import materialize, scratch_path
 from linework.sources.fs import names_in, path_exists
 
@@ -137,7 +137,7 @@ def index_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_C
                  folder: str | None = None) -> DataFrame:
     """Build the index from lines arrived before ``cutoff``, merge the rest: ``[word, doc, tf]``."""
     idx = TermIndex(spark, folder or scratch_path(spark, "term-index"))
-    lines = corpus_lines(spark, root).select("line_id", "path", "line", "arrived_at")
+    lines = lines_to_index(spark, root, ("arrived_at",))
     c = F.lit(cutoff).cast("timestamp")
     idx.build(lines.filter(F.col("arrived_at") < c).drop("arrived_at"))
     idx.merge(lines.filter(F.col("arrived_at") >= c).drop("arrived_at"))
@@ -150,7 +150,7 @@ def index_expiry_job(spark: SparkSession, root: str, before: dt.datetime = DEFAU
     lines = corpus_lines(spark, root)
     idx = TermIndex(spark, folder or scratch_path(spark, "path-index"), by_path=True)
     if not idx.version:
-        idx.build(lines.select("line_id", "path", "line"))
+        idx.build(lines_to_index(spark, root))
     last = lines.groupBy(F.col("path").alias("doc")).agg(F.max("arrived_at").alias("last"))
     idx.remove(last.filter(F.col("last") < F.lit(before).cast("timestamp")))
     return idx.table().select("word", F.col("doc").alias("path"), "tf")

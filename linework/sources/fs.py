@@ -22,6 +22,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files in a folder."""
+    fs, p = _located(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def move(spark: SparkSession, path: str, target: str) -> None:
     """Give a file a new path in the same file system."""
     fs, p = _located(spark, path)

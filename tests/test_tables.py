@@ -13,6 +13,7 @@ from linework.plans import (
     corpus, gradebook, index, kin, line_store, lines, load_audit, names, numbers, passages, scores, search, sites,
     substrings, topics, writing,
 )
+from linework.sources import tables as line_tables
 
 CASES = {
     "tokenize_lines": (corpus.tokenize_lines, corpus.TOKENIZE_LINES_SQL),
@@ -146,3 +147,15 @@ def test_reports_of_empty_tables_are_empty(spark, data_dir, tmp_path):
         rows.limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     reports = (gradebook.gradebook_job, load_audit.load_audit_job, kin.related_parents, corpus.rising_words, topics.mislabelled_files)
     assert [report(spark, str(tmp_path)).count() for report in reports] == [0] * len(reports)
+
+
+def test_a_large_corpus_is_dealt_out_in_bounded_shares(spark, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    want = sorted(corpus.unique_lines(spark, root).collect())
+    indexed = corpus.lines_to_index(spark, root).count()
+    size = os.path.getsize(os.path.join(root, "corpus_lines.parquet"))
+    monkeypatch.setattr(line_tables, "TASK_BYTES", size // 40)
+    assert corpus.unique_lines(spark, root).rdd.getNumPartitions() >= 40
+    assert corpus.lines_to_index(spark, root).rdd.getNumPartitions() >= 40
+    assert sorted(corpus.unique_lines(spark, root).collect()) == want
+    assert corpus.lines_to_index(spark, root).count() == indexed
