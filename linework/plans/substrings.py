@@ -7,12 +7,13 @@ stored in blocks, of which only those with such lines are read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.plans.corpus import UNIQUE_LINES_SQL, WORD_COUNT_SQL, unique_lines, word_count
 from linework.session import scratch_path
 from linework.sources.fs import path_exists
+from linework.sources.tables import dealt_by, tasks_for
 
 RUN = 3
 #: Runs of a long text that are looked up; the lines found are checked for all of it anyway.
@@ -32,14 +33,18 @@ class SubstringIndex:
 
     def build(self, lines: DataFrame) -> None:
         """Store ``lines`` (``[line_id, path, line]``, one row per id, no null line)."""
-        block = F.pmod(F.xxhash64("line_id"), F.lit(self.blocks)).cast("int")
-        stored = lines.select("line_id", "path", "line", block.alias("block"))
+        stored = lines.select("line_id", "path", "line", self._block().alias("block"))
         stored.repartition("block").write.partitionBy("block").parquet(f"{self.folder}/lines")
         # Shorter runs stand at the end of a line, so that every character begins one.
         runs = F.array_distinct(F.regexp_extract_all("line", F.lit(f"(?s)(?=(.{{1,{RUN}}}))"), F.lit(1)))
-        listed = self._lines().select(F.explode(runs).alias("run"), "line_id", "block")
-        # In order of the runs, a search skips all parts of the files but those with its own.
-        listed.repartitionByRange("run", "line_id").sortWithinPartitions("run").write.parquet(f"{self.folder}/runs")
+        # The lines are dealt out, not their runs, which take many times the room.
+        dealt = dealt_by(self._lines(), "line_id", tasks_for(self.spark, f"{self.folder}/lines"))
+        listed = dealt.select(F.explode(runs).alias("run"), "line_id")
+        # In order of the runs, a search skips all parts of each file but those with its own.
+        listed.sortWithinPartitions("run", "line_id").write.parquet(f"{self.folder}/runs")
+
+    def _block(self) -> Column:
+        return F.pmod(F.xxhash64("line_id"), F.lit(self.blocks)).cast("int")
 
     def _lines(self) -> DataFrame:
         return self.spark.read.schema("line_id bigint, path string, line string, block int").parquet(f"{self.folder}/lines")
@@ -50,13 +55,13 @@ class SubstringIndex:
             raise ValueError("there is nothing to search for")
         listed = self.spark.read.parquet(f"{self.folder}/runs")
         if len(text) < RUN:
-            found = listed.filter(F.col("run").startswith(text)).select("block", "line_id").distinct()
+            found = listed.filter(F.col("run").startswith(text)).select("line_id").distinct()
         else:
             runs = sorted({text[i : i + RUN] for i in range(len(text) - RUN + 1)})[:MAX_RUNS]
-            found = listed.filter(F.col("run").isin(runs)).groupBy("block", "line_id").count()
+            found = listed.filter(F.col("run").isin(runs)).groupBy("line_id").count()
             found = found.filter(F.col("count") == len(runs)).drop("count")
         quoted = "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
-        lines = self._lines().join(found, ["block", "line_id"]).filter(F.contains("line", F.lit(text)))
+        lines = self._lines().join(found.withColumn("block", self._block()), ["block", "line_id"]).filter(F.contains("line", F.lit(text)))
         return lines.select("line_id", "path", F.regexp_count("line", F.lit(f"(?={quoted})")).cast("bigint").alias("hits"))
 
 

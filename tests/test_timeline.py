@@ -7,11 +7,13 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from linework.operators import near_copies, similarity
 from linework.operators.timeline import carried, in_ranges, running_total
 from linework.plans import corpus, names, vocabulary
 from linework.plans.substrings import SubstringIndex
+from linework.sources import tables
 
 
 def test_values_are_carried_and_summed_across_ranges(spark):
@@ -116,6 +118,17 @@ def test_names_one_error_apart(spark):
     assert set(found) == want and len(found) == len(want)
 
 
+def test_all_runs_of_a_line_are_indexed_where_the_line_is(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_BYTES", 200)
+    texts = [(i, "f", f"line {i} of many") for i in range(60)]
+    index = SubstringIndex(spark, str(tmp_path))
+    index.build(spark.createDataFrame(texts, "line_id long, path string, line string"))
+    runs = spark.read.parquet(f"{tmp_path}/runs").withColumn("file", F.input_file_name())
+    files = runs.groupBy("line_id").agg(F.count_distinct("file").alias("n"))
+    assert {r.n for r in files.collect()} == {1} and len(list((tmp_path / "runs").glob("*.parquet"))) > 8
+    assert sorted(r.line_id for r in index.search("ne 1").collect()) == [1, *range(10, 20)]
+
+
 def test_a_stored_index_finds_any_text(spark, tmp_path):
     texts = {1: "aaaa", 2: "a.b\tc", 3: "ab\\Ec", 4: "", 5: "日本語 \U0001f600\U0001f600 aa", 6: "x" * 300}
     lines = spark.createDataFrame([(i, "f", t) for i, t in texts.items()], "line_id long, path string, line string")
