@@ -1,83 +1,89 @@
 """The most similar documents of every document, by cosine of their word counts.
 
-The answer is exact, but few pairs are scored. Some documents serve as centres, and each
-document joins the cell of the centre that it forms the smallest angle with. Its best
-matches within the cell set a limit that others have to beat. Angles obey the triangle
-inequality, so the angles to a centre bound the angle between two documents from below:
-whole cells, and documents of the cells still visited, are passed over when their bound
-is beyond the limit.
+The answer is exact: every two documents are compared, as blocks of documents meet block by
+block. Words that many documents of both blocks hold are multiplied as matrices, the others
+match by match.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.operators.blocks import Block, blocks_for, common_features, matches, meetings, met, stored_blocks
 from linework.session import materialize
 
-#: Most centres; more cells are tighter, but each document is compared with every centre.
-MAX_CELLS = 256
-#: Angles are compared with this tolerance, as the arc cosine is inexact near 0.
-SLACK = 1e-6
-RIGHT = math.pi / 2
-
-
-def _cosines(vectors: DataFrame, others: DataFrame, *on: str) -> DataFrame:
-    """``[doc, other_doc, cosine]`` of documents that share a word and the columns ``on``."""
-    pairs = vectors.join(others, ["word", *on]).filter("doc != other_doc")
-    dots = pairs.groupBy("doc", "other_doc", "norm", "other_norm").agg(F.sum(F.col("tf") * F.col("other_tf")).alias("dot"))
-    return dots.select("doc", "other_doc", (F.col("dot") / (F.col("norm") * F.col("other_norm"))).alias("cosine"))
-
-
-def _best(cosines: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("doc").orderBy(F.desc("cosine"), "other_doc")
-    return cosines.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-
-
-def _angle(cosine: Column) -> Column:
-    return F.acos(F.least(cosine, F.lit(1.0)))
-
-
-def most_similar(tf: DataFrame, k: int = 3, cells: int | None = None) -> DataFrame:
+#: Most documents of a block on average; two blocks need a number for each pair.
+BLOCK_DOCS = 2000
+#: Numbers of a matrix of frequent words.
+MATRIX_CELLS = 4_000_000
+#: Products of two matrices that take as long as one match.
+PRODUCTS_PER_MATCH = 200
+
+
+def _counts(block: Block, features: np.ndarray) -> np.ndarray:
+    """A matrix of the documents of ``block`` by ``features``."""
+    sizes = block.starts[features + 1] - block.starts[features]
+    entries = np.repeat(block.starts[features] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    counts = np.zeros((len(block.names), len(features)))
+    counts[block.items[entries], np.repeat(np.arange(len(features)), sizes)] = block.amounts[entries]
+    return counts
+
+
+def _dots(a: Block, b: Block) -> np.ndarray:
+    """The sum of products of word counts for each document of ``a`` and of ``b``."""
+    in_a, in_b = common_features(a, b)
+    shape = len(a.names), len(b.names)
+    met_by = (a.starts[in_a + 1] - a.starts[in_a]) * (b.starts[in_b + 1] - b.starts[in_b])
+    frequent = met_by * PRODUCTS_PER_MATCH > shape[0] * shape[1]
+    dots = np.zeros(shape)
+    for left, right in matches(a, b, in_a[~frequent], in_b[~frequent]):
+        pair = a.items[left].astype(np.int64) * shape[1] + b.items[right]
+        dots += np.bincount(pair, a.amounts[left] * b.amounts[right], dots.size).reshape(shape)
+    in_a, in_b = in_a[frequent], in_b[frequent]
+    step = max(1, MATRIX_CELLS // max(shape))
+    for at in range(0, len(in_a), step):
+        dots += _counts(a, in_a[at : at + step]) @ _counts(b, in_b[at : at + step]).T
+    return dots
+
+
+def _best_of(cosines: np.ndarray, docs: pa.Array, others: pa.Array, k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best columns of each row; of equal ones the first, as names are in order."""
+    left, rows = cosines.copy(), np.arange(len(docs))
+    for _ in range(min(k, len(others))):
+        best = left.argmax(axis=1)
+        cosine = left[rows, best]
+        left[rows, best] = 0
+        found = np.flatnonzero(cosine > 0)
+        columns = [docs.take(pa.array(found)), others.take(pa.array(best[found])), pa.array(cosine[found])]
+        yield pa.RecordBatch.from_arrays(columns, ["doc", "other_doc", "cosine"])
+
+
+def most_similar(tf: DataFrame, k: int = 3, blocks: int | None = None) -> DataFrame:
     """``[doc, rank, other_doc, cosine]``: up to ``k`` others for each document of ``tf`` (``[doc, word, tf]``).
 
-    Documents without a common word are no match; equally similar ones rank by name.
+    Documents without a common word are no match; equally similar ones rank by name. The
+    work grows with the square of the documents, what is stored and shuffled hardly does.
     """
-    norms = tf.groupBy("doc").agg(F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("norm"))
-    vectors = materialize(tf.join(norms, "doc").select("doc", "word", "tf", "norm"), "count-vectors")
-    docs = vectors.select("doc").distinct()
-    cells = cells or min(MAX_CELLS, math.ceil(math.sqrt(docs.count())))
-    centres = [r["doc"] for r in docs.orderBy(F.xxhash64("doc"), "doc").limit(max(1, cells)).collect()]
-    if not centres:
-        return tf.sparkSession.createDataFrame([], "doc string, rank int, other_doc string, cosine double")
-
-    others = vectors.select("word", *[F.col(c).alias(f"other_{c}") for c in ("doc", "tf", "norm")])
-    to_centres = _cosines(vectors, others.filter(F.col("other_doc").isin(centres)))
-    angles = to_centres.select("doc", F.col("other_doc").alias("cell"), _angle(F.col("cosine")).alias("angle"))
-    own = docs.filter(F.col("doc").isin(centres)).select("doc", F.col("doc").alias("cell"), F.lit(0.0).alias("angle"))
-    known = angles.unionByName(own).groupBy("doc").agg(
-        F.map_from_entries(F.collect_list(F.struct("cell", "angle"))).alias("angles"),
-        F.min(F.struct("angle", "cell")).alias("home"),
-    )
-    # A document that shares no word with any centre is at right angles to all.
-    nowhere = F.struct(F.lit(RIGHT).alias("angle"), F.lit(centres[0]).alias("cell"))
-    members = docs.join(known, "doc", "left").select("doc", "angles", F.coalesce("home", nowhere).alias("home"))
-    members = materialize(members.select("doc", "angles", F.col("home.cell").alias("cell"), F.col("home.angle").alias("turn")), "cell-members")
-
-    housed = others.join(members.select(F.col("doc").alias("other_doc"), "cell", "turn"), "other_doc")
-    near = materialize(_best(_cosines(vectors.join(members.select("doc", "cell"), "doc"), housed, "cell"), k), "cell-matches")
-    limits = near.filter(F.col("rank") == k).select("doc", (_angle(F.col("cosine")) + SLACK).alias("limit"))
-    radii = members.groupBy("cell").agg(F.max("turn").alias("radius")).collect()  # at most one row per centre
-    all_cells = F.array(*[F.struct(F.lit(r["cell"]).alias("cell"), F.lit(r["radius"]).alias("radius")) for r in radii])
-    visits = members.join(limits, "doc", "left").select(
-        "doc", "angles", F.col("cell").alias("home"), F.coalesce("limit", F.lit(RIGHT)).alias("limit"), F.explode(all_cells).alias("to")
-    )
-    visits = visits.withColumn("angle", F.coalesce(F.element_at("angles", F.col("to.cell")), F.lit(RIGHT)))
-    visits = visits.filter("to.cell != home and angle - to.radius <= limit").select("doc", "to.cell", "angle", "limit")
-    # The bound is checked for each pair before its words are multiplied.
-    far = vectors.join(visits, "doc").join(housed, ["word", "cell"]).filter("abs(angle - turn) <= limit")
-    dots = far.groupBy("doc", "other_doc", "norm", "other_norm").agg(F.sum(F.col("tf") * F.col("other_tf")).alias("dot"))
-    far = dots.select("doc", "other_doc", (F.col("dot") / (F.col("norm") * F.col("other_norm"))).alias("cosine"))
-    return _best(near.drop("rank").unionByName(far), k).select("doc", "rank", "other_doc", "cosine")
+    tf = materialize(tf, "word-counts")
+    numbers = materialize(tf.select("word").distinct().withColumn("feature", F.monotonically_increasing_id()), "numbered-words")
+    entries = tf.join(numbers, "word").select(F.col("doc").alias("item"), "feature", F.col("tf").cast("double").alias("amount"))
+    blocks = blocks or max(blocks_for(tf.count()), -(-tf.select("doc").distinct().count() // BLOCK_DOCS))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for a, b, same in met(batches):
+            norms = [np.sqrt(np.bincount(x.items, x.amounts**2, len(x.names))) for x in (a, b)]
+            cosines = _dots(a, b) / np.outer(*norms)
+            if same:
+                np.fill_diagonal(cosines, 0)
+            else:
+                yield from _best_of(cosines.T, b.names, a.names, k)
+            yield from _best_of(cosines, a.names, b.names, k)
+
+    found = meetings(stored_blocks(entries, blocks)).mapInArrow(compare, "doc string, other_doc string, cosine double")
+    order = Window.partitionBy("doc").orderBy(F.desc("cosine"), "other_doc")
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("doc", "rank", "other_doc", "cosine")

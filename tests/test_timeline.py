@@ -52,6 +52,15 @@ def test_similar_documents_are_exact(spark, cells):
         assert found[d] == [(e, round(-x, 9)) for x, e in sorted(cosines)[:3] if x < 0]
 
 
+def test_similar_documents_are_shuffled_only_as_best_matches(spark):
+    """Documents that all share their words make many matches, none of which may be stored."""
+    rows = [(f"d{i:02}", f"w{j}", 1 + (i * j) % 7) for i in range(40) for j in range(50)]
+    found = similarity.most_similar(spark.createDataFrame(rows, "doc string, word string, tf long"), 3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+    assert found.count() == 120
+
+
 def test_no_documents_are_similar_to_none(spark):
     assert similarity.most_similar(spark.createDataFrame([], "doc string, word string, tf long")).count() == 0
 
