@@ -1,6 +1,10 @@
 """Searches on small texts, and stored tables that are opened and loaded again."""
 
 import datetime as dt
+import math
+import random
+from collections import Counter
+from itertools import combinations
 
 import duckdb
 import pytest
@@ -74,6 +78,20 @@ def test_cooccurrence_matches_statement(spark, tmp_path):
     assert [r[3] for r in got] == pytest.approx([r[3] for r in want])
 
 
+@pytest.mark.parametrize("block_entries", [20, 90, 1000])
+def test_pairs_are_counted_where_blocks_of_words_meet(spark, block_entries):
+    rnd = random.Random(3)
+    lines = [{f"{rnd.choice('aé')}{int(rnd.expovariate(0.15))}" for _ in range(8)} | {"all"} for _ in range(100)]
+    rows = [(i, w) for i, line in enumerate(lines) for w in line]
+    found = search.cooccurrence(spark.createDataFrame(rows, "line_id long, word string"), block_entries=block_entries)
+    held = Counter(w for _, w in rows)
+    both = Counter(pair for line in lines for pair in combinations(sorted(line), 2))
+    want = [(a, b, n, pytest.approx(math.log(n * 100 / (held[a] * held[b])))) for (a, b), n in sorted(both.items())]
+    assert _rows(found) == want
+    if block_entries == 1000:
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_spellings_join_by_case_and_composition(spark):
     names = ["José", "José", "José", "JOSÉ", "Jose", "Bo", "bo"]
     rows = _rows(main_spellings(spark.createDataFrame([(n,) for n in names], "name string")))
