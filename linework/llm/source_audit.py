@@ -12,7 +12,6 @@ Shares are whole billionths and every sum is one of integers, so results are exa
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -27,43 +26,66 @@ from linework.session import materialize
 #: Postings that a task holds before it hands on a run, some 60 MB.
 BLOCK_POSTINGS = 400_000
 #: Documents unpacked, rows handed on and pairs compared at once.
-SLICE, RUN_ROWS, PAIRS = 256, 50_000, 1_000_000
+SLICE, RUN_ROWS, PAIRS = 5000, 50_000, 1_000_000
+_POSTING = ["lang", "term", "source", "n", "docs"]
 
 #: Bytes of terms: ASCII letters in lower case and all of other signs; the rest parts terms.
 _TERM_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
 
-def _sorted_run(held: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-    """A block's postings by language, term and source; an empty term names each source seen."""
-    rows = [(lang, b"", source, 0, 0) for lang, source in held]
-    for (lang, source), (places, docs) in held.items():
-        rows += [(lang, term, source, n, docs[term]) for term, n in places.items()]
-    rows.sort()
-    for at in range(0, len(rows), RUN_ROWS):
-        lang, term, source, n, docs = zip(*rows[at : at + RUN_ROWS], strict=True)
-        terms = pa.array(term, pa.binary()).cast(pa.string())
-        columns = [pa.array(lang), terms, pa.array(source), pa.array(n, pa.int64()), pa.array(docs, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "source", "n", "docs"])
+def _terms(texts: pa.Array) -> pa.Array:
+    """The terms of each text, among empty ones where a text starts or ends with other signs."""
+    valid, offsets, signs = texts.buffers()
+    signs = pa.py_buffer(signs.to_pybytes().translate(_TERM_BYTES) if signs else b"")
+    return pc.ascii_split_whitespace(pa.Array.from_buffers(texts.type, len(texts), [valid, offsets, signs], offset=texts.offset))
+
+
+def _counted(docs: pa.RecordBatch) -> pa.Table:
+    """The postings of some documents by language, term and source; an empty term names each source seen."""
+    lists = _terms(docs["text"])
+    terms = lists.flatten().dictionary_encode()
+    order = pc.sort_indices(terms.dictionary).to_numpy()
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    langs, sources = (docs[c].dictionary_encode() for c in ("lang", "source"))
+    lang, source = (d.indices.to_numpy().astype(np.int64) for d in (langs, sources))
+    of_lang, of_source = len(order) + 1, len(sources.dictionary)  # term 0 is the empty one
+
+    in_doc, n = np.unique(pc.list_parent_indices(lists).to_numpy() * of_lang + place[terms.indices.to_numpy()] + 1, return_counts=True)
+    doc, term = np.divmod(in_doc, of_lang)
+    keys = np.concatenate([(lang[doc] * of_lang + term) * of_source + source[doc], lang * of_lang * of_source + source])
+    keys, at = np.unique(keys, return_inverse=True)
+    places, held_by = np.bincount(at[: len(n)], n, len(keys)).astype(np.int64), np.bincount(at[: len(n)], minlength=len(keys))
+    names = pa.concat_arrays([pa.array([""], terms.dictionary.type), terms.dictionary.take(pa.array(order))])
+    term = keys // of_source % of_lang
+    columns = [
+        langs.dictionary.take(pa.array(keys // of_source // of_lang)), names.take(pa.array(term)),
+        sources.dictionary.take(pa.array(keys % of_source)), pa.array(places), pa.array(held_by),
+    ]
+    found = pa.table(columns, _POSTING)
+    # Between two signs that part terms there is an empty one without meaning.
+    empty = len(order) and terms.dictionary[int(order[0])].as_py() == ""
+    return found.filter(pa.array(term != 1)) if empty else found
+
+
+def _merged(runs: list[pa.Table]) -> pa.Table:
+    if len(runs) == 1:
+        return runs[0]
+    merged = pa.concat_tables(runs).group_by(_POSTING[:3]).aggregate([("n", "sum"), ("docs", "sum")])
+    return merged.rename_columns(_POSTING).sort_by([(c, "ascending") for c in _POSTING[:3]])
 
 
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
-    size = 0
+    held: list[pa.Table] = []
     for batch in batches:
         for at in range(0, len(batch), SLICE):
-            part = batch.slice(at, SLICE)
-            texts = part["text"].cast(pa.binary()).to_pylist()
-            for lang, source, text in zip(part["lang"].to_pylist(), part["source"].to_pylist(), texts, strict=True):
-                places, docs = held.setdefault((lang, source), (Counter(), Counter()))
-                terms = text.translate(_TERM_BYTES).split()
-                size -= len(places)
-                places.update(terms)
-                docs.update(set(terms))
-                size += len(places)
-                if size >= BLOCK_POSTINGS:
-                    yield from _sorted_run(held)
-                    held, size = {}, 0
-    yield from _sorted_run(held)
+            held.append(_counted(batch.slice(at, SLICE)))
+            if sum(map(len, held)) >= BLOCK_POSTINGS:
+                held = [_merged(held)]
+                if len(held[0]) >= BLOCK_POSTINGS // 2:
+                    yield from held.pop().combine_chunks().to_batches(RUN_ROWS)
+    if held:
+        yield from _merged(held).combine_chunks().to_batches(RUN_ROWS)
 
 
 def term_frequencies(docs: DataFrame, min_docs: int) -> DataFrame:
