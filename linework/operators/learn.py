@@ -13,7 +13,10 @@ import warnings
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.session import materialize
+from linework.session import materialize, materialize_by
+
+#: Most rows of a share of the vectors, which holds all rows of its words.
+SHARE_ROWS = 4_000_000
 
 
 # ------------------------------------------------------------------ nearest centroid
@@ -115,8 +118,20 @@ def kmeans(vectors: DataFrame, k: int, max_rounds: int = 200, seed: int = 7) ->
     no document moves; should some still move after ``max_rounds``, a warning says so.
     Each round's assignment is written out. Documents sharing no word with any centroid
     go to cluster 0.
+
+    The vectors are stored by word once. Rounds read them there, so they shuffle one number
+    for each document, cluster and share of the words, but neither vectors nor centroids.
     """
-    vec = materialize(vectors, "kmeans-vectors")
+    vec = materialize(vectors, "kmeans-weights")
+    shares = max(vec.sparkSession.sparkContext.defaultParallelism, -(-vec.count() // SHARE_ROWS))
+    vec, table = materialize_by(vec, "kmeans-vectors", "word", shares)
+    try:
+        return _kmeans_rounds(vec, k, max_rounds, seed)
+    finally:
+        vec.sparkSession.sql(f"DROP TABLE {table}")
+
+
+def _kmeans_rounds(vec: DataFrame, k: int, max_rounds: int, seed: int) -> DataFrame:
     docs = vec.select("doc").distinct()
     centroids = _farthest_seeds(vec, docs, k, seed)
     assign = None
@@ -172,4 +187,4 @@ def _farthest_seeds(vec: DataFrame, docs: DataFrame, k: int, seed: int) -> DataF
             break
         chosen.append(far["doc"])
     pick = spark.createDataFrame([(d, i) for i, d in enumerate(chosen)], "doc string, cluster int")
-    return materialize(vec.join(F.broadcast(pick), "doc").select("cluster", "word", "w"), "kmeans-seeds")
+    return vec.join(F.broadcast(pick), "doc").select("cluster", "word", "w")

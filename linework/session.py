@@ -68,3 +68,16 @@ def materialize(df, name: str):
     path = scratch_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_by(df, name: str, column: str, parts: int):
+    """Like :func:`materialize`, in ``parts`` buckets of ``column``, so that joins and sums by it leave the rows where they are.
+
+    The table is listed in the session's catalog under the name that is returned second.
+    Dropping it there leaves the files.
+    """
+    path = scratch_path(df.sparkSession, name)
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    dealt = df.repartition(parts, column).write.format("parquet").bucketBy(parts, column)
+    dealt.option("path", path).saveAsTable(table)
+    return df.sparkSession.table(table), table

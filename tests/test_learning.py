@@ -3,11 +3,13 @@ the small scale with held-out labels."""
 
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from linework.operators import learn, near_copies, sketches
 from linework.plans import corpus, topics
+from linework.session import materialize
 
 
 def test_nearest_centroid_on_separable_topics(spark):
@@ -73,6 +75,22 @@ def test_kmeans_separates_two_vocabularies(spark):
     assert got["x0"] != got["y0"]
 
 
+def test_kmeans_shuffles_no_vectors_in_its_rounds(spark, monkeypatch, capsys):
+    rows = [(f"{w[0]}{d}", w, 1.0) for d in range(5) for w in ("alpha", "beta", "gamma")]
+
+    def explained(df, name):
+        if name == "kmeans-assign":
+            df.explain()
+        return materialize(df, name)
+
+    monkeypatch.setattr(learn, "materialize", explained)
+    found = learn.kmeans(spark.createDataFrame(rows, "doc string, word string, w double"), 3).collect()
+    plans = capsys.readouterr().out
+    assert len({r["cluster"] for r in found}) == 3 and len(found) == 15
+    assert re.search(r"hashpartitioning\(doc", plans) and not re.search(r"hashpartitioning\([^)]*word", plans)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("kmeans")]
+
+
 def test_approx_distinct_within_bounds(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     exact = corpus.word_count(spark, root).count()
