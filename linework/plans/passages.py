@@ -2,41 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.functions.text import has_word, words
-from linework.operators.timeline import carried, in_ranges, running_total
-from linework.plans.corpus import WORD_SQL, unique_lines
+from linework.operators.timeline import carried, in_ranges
+from linework.plans.corpus import WORD_SQL, corpus_lines
 from linework.session import materialize
+from linework.sources.tables import dealt_by, table_path, tasks_for
 
-#: Words of a file that are put together at once; a long file is many such pieces.
-PIECE_WORDS = 2048
+#: Bytes of a file in which lines begin that are put together at once; a long file is many such pieces.
+PIECE_BYTES = 1 << 16
 
 
-def word_runs(lines: DataFrame, length: int) -> DataFrame:
-    """``[path, pos, run, check]``: every run of ``length`` words of a file's text, as two 64-bit hashes.
+def file_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """``[path, piece, text]``: the lines of each piece of a file in order, each once, as one text with a word at least."""
+    piece = F.floor(F.col("byte_offset") / PIECE_BYTES).alias("piece")
+    lines = corpus_lines(spark, root).filter(has_word("line")).select("path", piece, "byte_offset", "line_id", "line")
+    dealt = dealt_by(lines, ["path", "piece"], tasks_for(spark, table_path(root, "corpus_lines"))).distinct()
+    ordered = F.sort_array(F.collect_list(F.struct("byte_offset", "line_id", "line")))["line"]
+    return dealt.groupBy("path", "piece").agg(F.array_join(ordered, " ").alias("text"))
 
-    ``lines`` holds ``[path, byte_offset, line_id, line]``; ``pos`` numbers the words of a
-    file from 1, over all its lines in order.
+
+def _runs(of: str, starts: Column, first: Column, length: int) -> Column:
+    """The runs that begin at the first ``starts`` words of the array ``of``, whose first word is at ``first``."""
+
+    def placed(i: Column) -> Column:
+        run = F.slice(of, i + 1, length)
+        return F.struct((first + i).alias("at"), F.xxhash64(run).alias("run"), F.xxhash64(F.lit("check"), run).alias("check"))
+
+    return F.transform(F.sequence(F.lit(0), starts - 1), placed)
+
+
+def word_runs(pieces: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Every run of ``length`` words of a file's text, and where the pieces of :func:`file_pieces` begin.
+
+    Runs are ``[path, piece, at, run, check]``: the place of the first word in its piece, from
+    0, and two 64-bit hashes. The second table is ``[path, piece, before]``, the file's words
+    before the piece. Only the words at the ends of pieces are brought together with others.
     """
-    split = lines.filter(has_word("line")).select("path", "byte_offset", "line_id", words("line").alias("words"))
-    ranged = in_ranges(split.withColumn("n", F.size("words")), "path", "byte_offset", "line_id")
-    placed = running_total(ranged, ["path"], ["byte_offset", "line_id"], "n", "upto")
-    each = placed.select("path", (F.col("upto") - F.col("n")).alias("before"), F.posexplode("words").alias("at", "word"))
-    each = each.select("path", (F.col("before") + F.col("at")).alias("at"), "word")
-    # The first words of a piece also end the runs that begin in the piece before.
-    piece = F.floor(F.col("at") / PIECE_WORDS)
-    last = F.floor((F.col("at") - (length - 1)) / PIECE_WORDS)
-    shared = each.select("path", "at", "word", F.explode(F.sequence(F.greatest(last, F.lit(0)), piece)).alias("piece"))
-    pieces = shared.groupBy("path", "piece").agg(F.sort_array(F.collect_list(F.struct("at", "word")))["word"].alias("words"))
-    starts = F.sequence(F.lit(1), F.least(F.size("words") - (length - 1), F.lit(PIECE_WORDS)))
-    runs = F.transform(starts, lambda i: F.struct(
-        (F.col("piece") * PIECE_WORDS + i).alias("pos"),
-        F.xxhash64(F.slice("words", i, length)).alias("run"),
-        F.xxhash64(F.lit("check"), F.slice("words", i, length)).alias("check"),
-    ))
-    return pieces.filter(F.size("words") >= length).select("path", F.inline(runs))
+    split = pieces.select("path", "piece", words("text").alias("words")).withColumn("n", F.size("words"))
+    within = split.filter(F.col("n") >= length).select("path", "piece", F.inline(_runs("words", F.col("n") - (length - 1), F.lit(0), length)))
+    last = F.least("n", F.lit(length - 1))
+    ends = split.select("path", "piece", "n", F.slice("words", 1, length - 1).alias("head"), F.slice("words", F.col("n") - last + 1, last).alias("tail"))
+    order = Window.partitionBy("path").orderBy("piece")
+    # Each piece has a word, so so many pieces have the words that are needed.
+    following = F.flatten(F.collect_list("head").over(order.rowsBetween(1, length - 1)))
+    before = F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ends = materialize(ends.select("path", "piece", "n", before.alias("before"), F.size("tail").alias("last"),
+                                   F.concat("tail", F.slice(following, 1, length - 1)).alias("words")), "piece-ends")
+    starts = F.least(F.col("last"), F.size("words") - (length - 1))
+    across = ends.filter(starts > 0).select("path", "piece", F.inline(_runs("words", starts, F.col("n") - F.col("last"), length)))
+    return within.unionByName(across), ends.select("path", "piece", "before")
 
 
 def shared_passages(spark: SparkSession, root: str, length: int = 8) -> DataFrame:
@@ -44,13 +61,13 @@ def shared_passages(spark: SparkSession, root: str, length: int = 8) -> DataFram
 
     ``also_in`` is the first other path that holds the passage's first ``length`` words.
     """
-    lines = unique_lines(spark, root, ("path", "byte_offset", "line"))
-    runs = materialize(word_runs(lines, length), "word-runs")
-    key = ["run", "check"]
-    held = runs.groupBy(*key).agg(F.min("path").alias("first"), F.max("path").alias("last")).filter("first < last").drop("last")
-    reused = materialize(runs.join(held, key), "reused-runs")
-    second = reused.filter("path != first").groupBy(*key).agg(F.min("path").alias("second"))
-    reused = reused.join(second, key).select("path", "pos", F.expr("if(path = first, second, first)").alias("other"))
+    runs, begins_at = word_runs(materialize(file_pieces(spark, root), "file-pieces"), length)
+    # Runs are shuffled once; those of one file only go no further.
+    same = Window.partitionBy("run", "check")
+    held = runs.withColumn("first", F.min("path").over(same))
+    held = held.withColumn("second", F.min(F.when(F.col("path") != F.col("first"), F.col("path"))).over(same)).filter("second is not null")
+    reused = materialize(held.select("path", "piece", "at", F.expr("if(path = first, second, first)").alias("other")), "reused-runs")
+    reused = reused.join(begins_at, ["path", "piece"]).select("path", (F.col("before") + F.col("at") + 1).alias("pos"), "other")
     reused = carried(in_ranges(reused, "path", "pos"), ["path"], ["pos"], "pos", "previous", current=False)
     begins = F.when(F.col("previous").isNull() | (F.col("previous") < F.col("pos") - 1), F.col("pos"))
     reused = carried(reused.withColumn("begins", begins), ["path"], ["pos"], "begins", "first_word")

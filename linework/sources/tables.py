@@ -8,6 +8,8 @@ share their ``line_id`` and all other values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +38,10 @@ def tasks_for(spark: SparkSession, path: str) -> int | None:
     return tasks if tasks > spark.sparkContext.defaultParallelism else None
 
 
-def dealt_by(df: DataFrame, column: str, tasks: int | None = None) -> DataFrame:
-    """The rows of ``df``, equal values of ``column`` in the same one of ``tasks`` tasks."""
-    return df.repartition(tasks, column) if tasks else df.repartition(column)
+def dealt_by(df: DataFrame, column: str | Sequence[str], tasks: int | None = None) -> DataFrame:
+    """The rows of ``df``, equal values of ``column`` (one or several) in the same one of ``tasks`` tasks."""
+    columns = [column] if isinstance(column, str) else column
+    return df.repartition(tasks, *columns) if tasks else df.repartition(*columns)
 
 
 def unique_by_id(df: DataFrame, id_col: str = "line_id", *, skip_null: str | None = None,

@@ -159,3 +159,20 @@ def test_a_large_corpus_is_dealt_out_in_bounded_shares(spark, data_dir, monkeypa
     assert corpus.lines_to_index(spark, root).rdd.getNumPartitions() >= 40
     assert sorted(corpus.unique_lines(spark, root).collect()) == want
     assert corpus.lines_to_index(spark, root).count() == indexed
+
+
+def test_passages_go_on_over_the_pieces_of_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(passages, "PIECE_BYTES", 12)
+    split = []
+    runs = passages.word_runs
+    monkeypatch.setattr(passages, "word_runs", lambda pieces, length: split.append(pieces.count()) or runs(pieces, length))
+    # Files made up for the test: b holds words 6 to 25 of a, in lines of other lengths.
+    words = [f"w{i}" for i in range(1, 31)]
+    rows = []
+    for path, text, width in (("a", words, 1), ("b", ["x", *words[5:25], "y"], 3), ("c", ["z"] * 7, 7)):
+        lines = [" ".join(text[i : i + width]) for i in range(0, len(text), width)]
+        rows += [(len(rows) + i, path, sum(len(x) + 1 for x in lines[:i]), line) for i, line in enumerate(lines)]
+    table = spark.createDataFrame(rows + rows[:4], "line_id long, path string, byte_offset long, line string")
+    table.write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    found = sorted(map(tuple, passages.shared_passages(spark, str(tmp_path)).collect()))
+    assert found == [("a", 6, 20, "b"), ("b", 2, 20, "a")] and split[0] > 10
